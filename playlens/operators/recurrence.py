@@ -4,40 +4,29 @@
 Exponential smoothing is this recurrence with ``w[1] = x[1]`` and
 ``w[t] = (1 - decay) * x[t]``.
 
-A window frame cannot read its own previous output, but the recurrence is linear:
-
-* inside a block of at most ``B`` consecutive months,
-  ``local[t] = d^r * sum_{j <= t} w[j] * d^-r_j`` (``r`` the offset in the block) is a
-  plain running sum; ``B`` is chosen from ``d`` so that ``d^-r`` stays far from overflow;
-* the value carried into block ``k`` is ``S[k-1]`` where ``S[k] = E[k] + d^B * S[k-1]``
-  and ``E[k]`` is the block's last local value - the same recurrence on a table ``B``
-  times smaller, solved recursively;
-* finally ``s[t] = local[t] + d^(r+1) * carry``.
-
-Every window is partitioned by ``(key, block)``, so a single very long series is spread
-over many tasks instead of being sorted in one, and there is no limit on series length.
+A window frame cannot read its own previous output, but the recurrence is linear, so a
+series is cut into blocks of ``BLOCK`` consecutive months:
+
+* each block's contribution from a zero start, ``E[k] = sum_j w[j] * d^(end_k - j)``, is
+  a plain aggregate (the exponents are never negative, so nothing overflows);
+* the state carried into block ``k`` is ``S[k-1]`` where ``S[k] = E[k] + d^BLOCK * S[k-1]``:
+  the same recurrence on a table ``BLOCK`` times smaller, solved recursively;
+* each block is then folded sequentially from its carried state with the higher-order
+  ``aggregate`` function, month by month, exactly as the recurrence is written.
+
+Groups are ``(key, block)``, so no task ever holds more than ``BLOCK`` months of one
+series, a single very long series is spread over many tasks, and series of any length
+work.  A series no longer than ``BLOCK`` is computed in exactly the sequential order.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BLOCK = 1024
-# Largest decimal exponent allowed for d^-r inside a block; leaves ~150 orders of
-# magnitude of headroom for the values themselves.
-SCALE_EXPONENT = 150.0
-
-
-def block_size(d: float) -> int:
-    """Block length for multiplier ``d``: long enough to be cheap, short enough that
-    ``d ** -(B - 1)`` stays below ``10 ** SCALE_EXPONENT``."""
-    if d <= 0.0 or d >= 1.0:
-        return MAX_BLOCK
-    return int(max(2, min(MAX_BLOCK, math.floor(SCALE_EXPONENT / -math.log10(d)))))
+BLOCK = 128
 
 
 def linear_scan(
@@ -52,48 +41,47 @@ def linear_scan(
     """Add column ``out`` = ``s[t]`` for ``s[t] = w[t] + d * s[t-1]``, ``s[0] = 0``.
 
     ``t`` must run 1..n without gaps or repeats within each key.  ``max_t`` (the longest
-    series) decides the number of levels; it is computed with one small aggregate when
-    not given.
+    series) decides whether carries between blocks are needed; it is computed with one
+    small aggregate when not given.
     """
     d = float(d)
     if not 0.0 <= d <= 1.0:
         raise ValueError("the multiplier must lie in [0, 1]")
-    if d == 0.0:
-        return df.withColumn(out, F.col(w).cast("double"))
     if max_t is None:
         max_t = int(df.agg(F.max(t)).first()[0] or 0)
     return _scan(df, list(keys), t, w, d, out, max_t, 0)
 
 
 def _scan(df: DataFrame, keys: list[str], t: str, w: str, d: float, out: str, max_t: int, level: int) -> DataFrame:
-    size = block_size(d)
-    blk, off, local_c, carry_c = f"__blk{level}", f"__off{level}", f"__local{level}", f"__carry{level}"
-    end_c, bt_c, s_c = f"__end{level}", f"__bt{level}", f"__s{level}"
-    staged = df.withColumn(blk, F.floor((F.col(t) - 1) / F.lit(size))).withColumn(
-        off, (F.col(t) - 1) - F.col(blk) * F.lit(size)
-    )
-    within = Window.partitionBy(*keys, blk).orderBy(t).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scaled = F.col(w) * F.pow(F.lit(d), -F.col(off))
-    local = F.pow(F.lit(d), F.col(off)) * F.sum(scaled).over(within)
-    staged = staged.withColumn(local_c, local)
-    if max_t <= size:
-        return staged.withColumn(out, F.col(local_c)).drop(blk, off, local_c)
-
-    # Block ends E[k]; the carry into block k is S[k-1] with S[k] = E[k] + d^size * S[k-1].
-    ends = staged.groupBy(*keys, blk).agg(F.max_by(local_c, F.col(t)).alias(end_c))
-    ends = ends.withColumn(bt_c, (F.col(blk) + 1).cast("int"))
-    big_d = d**size
-    n_blocks = -(-max_t // size)
-    if big_d == 0.0:
-        carried = ends.withColumn(s_c, F.col(end_c))
+    blk, carry_c = f"__blk{level}", f"__carry{level}"
+    others = [c for c in df.columns if c not in keys and c != t]
+    staged = df.withColumn(blk, F.floor((F.col(t) - 1) / F.lit(BLOCK)))
+    group_keys = [*keys, blk]
+    # Each month travels whole inside its block, so the result needs no join back.
+    item = F.struct(F.col(t).alias("t"), F.col(w).cast("double").alias("w"), F.struct(*others).alias("row"))
+    blocks = staged.groupBy(*group_keys).agg(F.collect_list(item).alias("items"))
+
+    if max_t > BLOCK and d > 0.0:
+        # Contribution of each full block from a zero start, then carries between blocks.
+        end = (F.col(blk) + 1) * F.lit(BLOCK)
+        ends = staged.groupBy(*group_keys).agg(F.sum(F.col(w) * F.pow(F.lit(d), end - F.col(t))).alias("__e"))
+        ends = ends.withColumn("__bt", (F.col(blk) + 1).cast("int"))
+        n_blocks = -(-max_t // BLOCK)
+        carried = _scan(ends.select(*keys, "__bt", "__e"), keys, "__bt", "__e", d**BLOCK, "__s", n_blocks, level + 1)
+        carry = carried.select(*keys, (F.col("__bt")).cast("long").alias(blk), F.col("__s").alias(carry_c))
+        blocks = blocks.join(carry, on=group_keys, how="left")
+        start = F.coalesce(F.col(carry_c), F.lit(0.0))
     else:
-        carried = _scan(ends, keys, bt_c, end_c, big_d, s_c, n_blocks, level + 1)
-    carry = carried.select(*keys, (F.col(blk) + 1).alias(blk), F.col(s_c).alias(carry_c))
-    return (
-        staged.join(carry, on=[*keys, blk], how="left")
-        .withColumn(
-            out,
-            F.col(local_c) + F.pow(F.lit(d), F.col(off) + 1) * F.coalesce(F.col(carry_c), F.lit(0.0)),
-        )
-        .drop(blk, off, local_c, carry_c)
-    )
+        start = F.lit(0.0)
+
+    dd = F.lit(d)
+    init = F.struct(start.cast("double").alias("s"), F.array().cast("array<double>").alias("o"))
+
+    def step(acc, e):
+        s = e["w"] + dd * acc["s"]
+        return F.struct(s.alias("s"), F.concat(acc["o"], F.array(s)).alias("o"))
+
+    ordered = blocks.withColumn("items", F.array_sort("items"))
+    folded = ordered.select(*keys, "items", F.aggregate("items", init, step, lambda acc: acc["o"]).alias("svals"))
+    pairs = folded.select(*keys, F.inline(F.arrays_zip("items", "svals")))
+    return pairs.select(*keys, F.col("items.t").alias(t), *[F.col(f"items.row.{c}").alias(c) for c in others], F.col("svals").alias(out))
