@@ -84,8 +84,8 @@ ranked AS (
 )
 SELECT file_no, label, CAST(r AS INTEGER) AS rank, id, name, star FROM ranked WHERE r <= 10"""
 
-CATALOG_REPORT_SQL = f"""WITH {GAMES_CTE},
-sizes AS (
+# The report over any ``games`` CTE with file_no, id, name, star, platforms and n_ratings.
+CATALOG_REPORT_BODY = """sizes AS (
   SELECT g.file_no, g.label, CAST(count(s.id) AS BIGINT) AS n,
          CAST(count(s.id) FILTER (WHERE s.n_ratings > 100) AS BIGINT) AS n_popular
   FROM genre_labels g LEFT JOIN games s ON s.file_no = g.file_no GROUP BY g.file_no, g.label
@@ -113,6 +113,9 @@ LEFT JOIN plat p ON p.file_no = s.file_no AND p.r = 1
 LEFT JOIN rated ra ON ra.file_no = s.file_no AND ra.r = 1
 LEFT JOIN starred st ON st.file_no = s.file_no AND st.r = 1"""
 
+CATALOG_REPORT_SQL = f"""WITH {GAMES_CTE},
+{CATALOG_REPORT_BODY}"""
+
 CATALOG_PARSE_ERRORS_SQL = f"""WITH {GAMES_CTE},
 cells AS (
   SELECT file_no, id, 'star' AS "column", star AS raw, {_double('star')} IS NULL AS bad FROM raw_games
