@@ -66,6 +66,14 @@ def choose_pages(parsed: DataFrame) -> DataFrame:
     )
 
 
+def latest_valid_bodies(parsed: DataFrame) -> DataFrame:
+    """``(genre_id, page_no, fetched_at, body)``: each page's latest valid fetch (ties:
+    greatest body), the raw form kept when fetches are merged batch by batch."""
+    latest = F.struct("fetched_at", "body")
+    chosen = parsed.where("valid").groupBy("genre_id", "page_no").agg(F.max(latest).alias("k"))
+    return chosen.select("genre_id", "page_no", "k.fetched_at", "k.body")
+
+
 def _string_field(g: Column, path: str) -> Column:
     field = F.variant_get(g, path, "variant")
     return F.when(F.schema_of_variant(field) == F.lit("STRING"), F.try_variant_get(field, "$", "string"))
