@@ -19,6 +19,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -122,12 +123,26 @@ def segmentation_pattern(words: list[str]) -> str:
     return pattern
 
 
+_EDGE_SPACE = regex.compile(r"^\p{White_Space}+|\p{White_Space}+$")
+
+
+def normalize_word(word: str) -> str:
+    """One word normalised as :func:`lexicon_words` does: NFKC, lower case, trimmed of
+    Unicode white space."""
+    return _EDGE_SPACE.sub("", unicodedata.normalize("NFKC", word).lower())
+
+
 def collect_lexicon(lexicon: DataFrame, col: str = "word") -> list[str]:
-    """The normalised lexicon as a sorted list, after checking it is within bounds."""
-    rows = lexicon_words(lexicon, col).limit(MAX_LEXICON_WORDS + 1).collect()
+    """The normalised lexicon as a sorted list, after checking it is within bounds.
+
+    The distinct raw words are collected (at most ``MAX_LEXICON_WORDS`` of them, else an
+    error) and normalised on the driver, which is the same rule as :func:`lexicon_words`
+    without starting a job with Python workers for a small dimension table.
+    """
+    rows = lexicon.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_LEXICON_WORDS + 1).collect()
     if len(rows) > MAX_LEXICON_WORDS:
         raise ValueError(f"lexicon has more than {MAX_LEXICON_WORDS} words")
-    return sorted(r.word for r in rows)
+    return sorted({w for w in (normalize_word(r[0]) for r in rows) if w})
 
 
 def segment(normalized: Column, pattern: str) -> Column:

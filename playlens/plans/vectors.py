@@ -20,13 +20,13 @@ from __future__ import annotations
 
 import itertools
 import math
-import unicodedata
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.functions.text import normalize_word
 from playlens.session import scratch_path
 
 SEED = 11
@@ -103,11 +103,6 @@ def embed(model: Word2VecModel | None, docs: DataFrame, keep: list[str], tokens:
     return out.select(*keep, vector_to_array("__vec").alias("vector"))
 
 
-def normalize_word(word: str) -> str:
-    """A query word as segmentation produces words: NFKC, lower case, trimmed."""
-    return unicodedata.normalize("NFKC", word).lower().strip()
-
-
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 

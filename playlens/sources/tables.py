@@ -45,10 +45,31 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry long text that the jobs parse or segment row by row.
+TEXT_TABLES = {"listing_pages", "user_reviews"}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, with the declared schema when there is one."""
+    """Read ``<folder>/<name>.parquet``, with the declared schema when there is one.
+
+    A text table whose scan yields fewer splits than the cluster has cores (a file with
+    few row groups) is spread round-robin over all cores, because parsing and
+    segmentation cost far more than the shuffle; a large table, already read in many
+    splits, is left as it is.
+    """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    if name in TEXT_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
