@@ -158,3 +158,15 @@ def segment_text(c: Column | str, pattern: str) -> Column:
 def tokenize_text(c: Column | str) -> Column:
     """Maximal runs of Unicode letters and digits of the normalised text (Han runs stay whole)."""
     return F.regexp_extract_all(normalize_text(c), F.lit(LETTER_DIGIT_RUN), 0)
+
+
+def explode_tokens(df: DataFrame, tokens: Column | str, keep: list[str] | None = None, out: str = "word") -> DataFrame:
+    """One row per token occurrence, with the ``keep`` columns.
+
+    A plain ``explode`` lets the optimizer infer a ``size(tokens) > 0`` filter and push it
+    below earlier shuffles and aggregates, where it would segment every row a second
+    time; ``explode_outer`` followed by a null check gives the same rows without that.
+    """
+    col = F.col(tokens) if isinstance(tokens, str) else tokens
+    return df.select(*(keep or []), F.explode_outer(col).alias(out)).where(F.col(out).isNotNull())
+

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.functions.text import collect_lexicon, segment_text, segmentation_pattern, tokenize_text
+from playlens.functions.text import collect_lexicon, explode_tokens, segment_text, segmentation_pattern, tokenize_text
 from playlens.operators.topk import top_k
 
 
@@ -34,7 +34,7 @@ def word_counts(tokens: DataFrame, by: list[str] | None = None, col: str = "toke
     """Occurrences of every token, optionally per ``by`` group."""
     keys = list(by or [])
     return (
-        tokens.select(*keys, F.explode(col).alias("word"))
+        explode_tokens(tokens, col, keys)
         .groupBy(*keys, "word")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )
@@ -94,7 +94,7 @@ def approx_vocabulary_size(corpus: DataFrame, pattern: str, rsd: float = 0.01) -
     HyperLogLog++ sketches (``approx_count_distinct``) merge across tasks in constant
     memory; one ``rollup`` produces the per-file rows and the corpus row together.
     """
-    words = corpus_tokens(corpus, pattern).select("file_no", F.explode("tokens").alias("word"))
+    words = explode_tokens(corpus_tokens(corpus, pattern), "tokens", ["file_no"])
     rolled = words.rollup("file_no").agg(
         F.approx_count_distinct("word", rsd).alias("n_words"),
         F.count(F.lit(1)).alias("n_tokens"),

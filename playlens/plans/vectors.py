@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.functions.text import normalize_word
+from playlens.functions.text import explode_tokens, normalize_word
 from playlens.session import scratch_path
 
 SEED = 11
@@ -61,7 +61,7 @@ def train_word2vec(
     is one sentence.  None when no token is that frequent (there is nothing to train)."""
     corpus = docs.select(F.col(tokens).alias("tokens")).persist()
     try:
-        frequent = corpus.select(F.explode("tokens").alias("w")).groupBy("w").count().where(F.col("count") >= min_count)
+        frequent = explode_tokens(corpus, "tokens", out="w").groupBy("w").count().where(F.col("count") >= min_count)
         if frequent.isEmpty():
             return None
         parts = num_partitions or training_partitions(corpus)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlens.functions.text import segment_text
+from playlens.functions.text import explode_tokens, segment_text
 from playlens.plans.reviews import type_reviews
 from playlens.sources.tables import USER_REVIEWS
 
@@ -79,7 +79,7 @@ def start_review_word_count(
     """Maintain word counts over the distinct review rows arriving in ``source``."""
     _use_disk_state(spark)
     reviews = _distinct_reviews(spark, source, max_files_per_trigger)
-    words = reviews.select(F.explode(segment_text("content", pattern)).alias("word"))
+    words = explode_tokens(reviews, segment_text("content", pattern))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
     def write_totals(batch: DataFrame, batch_id: int) -> None:
