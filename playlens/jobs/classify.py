@@ -20,6 +20,14 @@ def _pattern(spark: SparkSession, tables: str) -> str:
     return corpus_plan.lexicon_pattern(read_table(spark, tables, "lexicon"))
 
 
+def _materialized(docs: DataFrame, name: str) -> DataFrame:
+    """Segment once: the documents written to a scratch table under the checkpoint folder
+    and read back, so the fit's passes and the predictions all read tokens, not text."""
+    folder = scratch_path(docs.sparkSession, name)
+    docs.write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def genre_documents(spark: SparkSession, tables: str, pattern: str) -> DataFrame:
     """``(doc_id, label, tokens)``: every catalog game with a genre label, its review segmented."""
     games = catalog_plan.load_catalog(read_table(spark, tables, "catalog_rows"), read_table(spark, tables, "genre_labels"))
@@ -32,7 +40,8 @@ def genre_documents(spark: SparkSession, tables: str, pattern: str) -> DataFrame
 
 def fit_genre_classifier(spark: SparkSession, tables: str) -> tuple[PipelineModel, DataFrame]:
     """The genre model fitted on the training games, and its test-row predictions."""
-    return plan.train_and_predict(genre_documents(spark, tables, _pattern(spark, tables)), "doc_id")
+    docs = _materialized(genre_documents(spark, tables, _pattern(spark, tables)), "genre-documents")
+    return plan.train_and_predict(docs, "doc_id")
 
 
 def genre_review_classifier(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,4 +77,5 @@ def rating_documents(spark: SparkSession, tables: str, pattern: str) -> DataFram
 
 def review_rating_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted star rating and its probability for every held-out user review."""
-    return plan.train_and_predict(rating_documents(spark, tables, _pattern(spark, tables)), "content_id")[1]
+    docs = _materialized(rating_documents(spark, tables, _pattern(spark, tables)), "rating-documents")
+    return plan.train_and_predict(docs, "content_id")[1]
