@@ -1,10 +1,11 @@
 """Running totals and dense numbering without unbounded window partitions.
 
 A window partitioned only by a group key sorts the whole group in one task, and an
-unpartitioned window sorts the whole table in one task.  Both are avoided here with a
-two-level scheme: rows are cut into blocks of at most ``block`` consecutive order values;
-running totals are taken inside each block, block totals are accumulated over the (much
-smaller) block table, and the two are added back with an equi-join.
+unpartitioned window sorts the whole table in one task.  Both are avoided here.  Running
+totals cut rows into blocks of at most ``block`` consecutive order values: totals are taken
+inside each block, block totals are accumulated over the (much smaller) block table, and
+the two are added back with an equi-join.  Dense numbering ranks rows inside range
+partitions and adds the counts of the partitions before them.
 """
 
 from __future__ import annotations
@@ -47,24 +48,31 @@ def dense_index(
     group_col: str,
     order_col: str,
     out: str,
-    block: int = DEFAULT_BLOCK,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row in the order ``(group_col, order_col)``
-    over the whole table; the pair must be unique and ``order_col`` integral.
+    over the whole table; the pair must be unique.
 
-    Rows are counted per block ``(group_col, order_col div block)``; block offsets come
-    from a window over the block table only, and positions inside a block from a window
-    partitioned by block.  No task sorts more than one block of rows.
+    Rows are range-partitioned on the pair itself, so the partitions hold consecutive,
+    near-equal slices of the order however a group is skewed, and sorted within each
+    partition.  A row's position is the number of rows in earlier partitions - a window
+    over one count per partition, broadcast back - plus its rank inside its partition,
+    which is the row counter of ``monotonically_increasing_id`` (its low 33 bits).  One
+    shuffle, and no task ever sorts more than its own slice.
     """
-    blk = "__blk"
-    staged = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block)))
-    counts = staged.groupBy(group_col, blk).agg(F.count(F.lit(1)).alias("__n"))
-    every_block = Window.orderBy(group_col, blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group_col, blk, F.coalesce(F.sum("__n").over(every_block), F.lit(0)).alias("__offset"))
-    inside = Window.partitionBy(group_col, blk).orderBy(order_col)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group_col, order_col).sortWithinPartitions(group_col, order_col)
+    staged = ranged.select(
+        "*",
+        F.spark_partition_id().alias("__pid"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("__pos"),
+    )
+    counts = staged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     return (
-        staged.withColumn("__pos", F.row_number().over(inside) - 1)
-        .join(offsets, on=[group_col, blk], how="inner")
+        staged.join(F.broadcast(offsets), on="__pid", how="inner")
         .withColumn(out, (F.col("__offset") + F.col("__pos")).cast("bigint"))
-        .drop(blk, "__pos", "__offset")
+        .drop("__pid", "__pos", "__offset")
     )

@@ -99,7 +99,7 @@ def test_document_index_is_dense_across_blocks(spark):
     df = spark.createDataFrame([(f, i) for f in (2, 1, 5) for i in range(0, 37, 3)], "file_no int, id bigint")
     from playlens.operators.prefix import dense_index
 
-    got = dense_index(df, "file_no", "id", "doc_id", block=4).orderBy("doc_id").collect()
+    got = dense_index(df, "file_no", "id", "doc_id", partitions=7).orderBy("doc_id").collect()
     assert [r.doc_id for r in got] == list(range(len(got)))
     assert [(r.file_no, r.id) for r in got] == sorted((r.file_no, r.id) for r in got)
 
