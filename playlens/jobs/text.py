@@ -96,3 +96,13 @@ def load_user_reviews(spark: SparkSession, tables: str, output: str | None = Non
 def preview_reviews(spark: SparkSession, tables: str, n: int = 20, width: int = 30) -> DataFrame:
     """The first reviews by id, cut to a preview width."""
     return review_plan.preview_reviews(read_table(spark, tables, "user_reviews"), n, width)
+
+
+def review_month_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews, reviewers and mean rating per posting month of the typed reviews."""
+    return review_plan.review_month_profile(review_plan.load_user_reviews(read_table(spark, tables, "user_reviews")))
+
+
+def reviewer_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per account activity and share of all typed reviews."""
+    return review_plan.reviewer_activity(review_plan.load_user_reviews(read_table(spark, tables, "user_reviews")))

@@ -201,3 +201,31 @@ def test_preview(spark):
     raw = spark.createDataFrame(rows, "content string, content_id string")
     got = [(r.rank, r.content_id, r.preview) for r in review_plan.preview_reviews(raw, n=3).orderBy("rank").collect()]
     assert got == [(1, "1", "ok"), (2, "2", "b" * 30), (3, "3", "a" * 27 + "...")]
+
+
+def test_review_month_profile_and_reviewer_activity_match_python(spark, sf001):
+    typed = review_plan.load_user_reviews(spark.read.parquet(f"{sf001}/user_reviews.parquet")).collect()
+    months = collections.defaultdict(list)
+    users = collections.defaultdict(list)
+    for r in typed:
+        key = None if r.posted_at is None else (r.posted_at.year, r.posted_at.month)
+        months[key].append(r)
+        users[r.user_id].append(r)
+    got = {
+        (None if r.month is None else (r.month.year, r.month.month)): r
+        for r in jobs.review_month_profile(spark, sf001).collect()
+    }
+    assert got.keys() == months.keys()
+    for key, rows in months.items():
+        rated = [x.rating for x in rows if x.rating is not None]
+        g = got[key]
+        assert (g.n_reviews, g.n_reviewers, g.n_rated) == (len(rows), len({x.user_id for x in rows}), len(rated))
+        assert g.mean_rating == (pytest.approx(sum(rated) / len(rated)) if rated else None)
+    activity = {r.user_id: r for r in jobs.reviewer_activity(spark, sf001).collect()}
+    assert activity.keys() == users.keys()
+    for user, rows in users.items():
+        times = [x.posted_at for x in rows if x.posted_at is not None]
+        a = activity[user]
+        assert a.n_reviews == len(rows) and a.share == pytest.approx(len(rows) / len(typed))
+        assert a.first_posted == (min(times) if times else None) and a.last_posted == (max(times) if times else None)
+    assert sum(a.share for a in activity.values()) == pytest.approx(1.0)
