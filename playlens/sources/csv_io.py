@@ -104,3 +104,22 @@ def write_partitioned_csv(df: DataFrame, path: str, by: str) -> None:
         .partitionBy(by)
         .csv(path)
     )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path`` (a folder or a glob of folders) as ``value``."""
+    return spark.read.text(path)
+
+
+# A count line as :func:`write_text_lines` writes word counts: ``(word,n)``.
+COUNT_LINE = r"^\((.*),(\d+)\)$"
+
+
+def read_count_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts read back from ``(word,n)`` text lines as ``(word, n)``; the count is the
+    digits after the last comma, so a word may itself hold commas."""
+    lines = read_text_lines(spark, path)
+    return lines.select(
+        F.regexp_extract("value", COUNT_LINE, 1).alias("word"),
+        F.regexp_extract("value", COUNT_LINE, 2).cast("bigint").alias("n"),
+    )

@@ -14,7 +14,7 @@ from playlens.functions.text import segmentation_pattern, segment_text, tokenize
 from playlens.jobs import text as jobs
 from playlens.plans import corpus as plan
 from playlens.plans import reviews as review_plan
-from playlens.sources.csv_io import read_review_corpus, write_review_corpus
+from playlens.sources.csv_io import read_count_lines, read_review_corpus, write_review_corpus, write_text_lines
 from playlens.session import scratch_path
 
 HAN = regex.compile(r"\p{Han}")
@@ -124,6 +124,15 @@ def test_review_word_count_lines_and_total(spark, sf001, sf_lexicon):
     assert {r.word: r.n for r in rows} == dict(want)
 
 
+def test_count_lines_round_trip(spark):
+    # Invented counts, one word holding a comma and a parenthesis.
+    counts = spark.createDataFrame([("游戏", 3), ("a,b", 12), ("x)", 1)], "word string, n bigint")
+    folder = scratch_path(spark, "count-lines-test")
+    write_text_lines(plan.with_count_line(counts), "line", folder)
+    back = read_count_lines(spark, f"{folder}*")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in counts.collect())
+
+
 def test_corpus_round_trip_keeps_newlines_quotes_nulls_and_blanks(spark):
     # Invented review texts with CSV-hostile content.
     corpus = spark.createDataFrame(
