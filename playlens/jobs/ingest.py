@@ -27,7 +27,7 @@ def write_ingested(games: DataFrame, folder: str, prefix: str = CATEGORY_PREFIX)
     """Write the typed games as a parquet table and as CSV with a header, one folder per
     genre named ``prefix`` + label without ``/``; returns the parquet path."""
     table = f"{folder}/games"
-    games.write.mode("overwrite").parquet(table)
+    games.write.parquet(table)
     stored = games.sparkSession.read.parquet(table)
     write_partitioned_csv(stored.withColumn("category", plan.category_slug(stored["type"], prefix)), f"{folder}/csv", "category")
     return table

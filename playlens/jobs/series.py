@@ -20,8 +20,8 @@ def _valid(spark: SparkSession, tables: str) -> DataFrame:
 def write_series_tables(valid: DataFrame, quarantine: DataFrame, folder: str) -> tuple[str, str]:
     """Write the valid series and the quarantine as parquet tables under ``folder``."""
     valid_path, quarantine_path = f"{folder}/valid", f"{folder}/quarantine"
-    valid.write.mode("overwrite").parquet(valid_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    valid.write.parquet(valid_path)
+    quarantine.write.parquet(quarantine_path)
     return valid_path, quarantine_path
 
 

@@ -52,7 +52,7 @@ def review_word_count(spark: SparkSession, tables: str, output: str | None = Non
     folder = output or scratch_path(spark, "review-word-count")
     corpus = export_review_corpus(spark, tables, f"{folder}/corpus")
     counts = plan.review_word_count(corpus, _pattern(spark, tables))
-    counts.write.mode("overwrite").parquet(f"{folder}/counts")
+    counts.write.parquet(f"{folder}/counts")
     stored = spark.read.parquet(f"{folder}/counts")
     write_text_lines(stored, "line", f"{folder}/lines")
     return stored
@@ -89,7 +89,7 @@ def approx_top_words(spark: SparkSession, tables: str, k: int = 100) -> DataFram
 def load_user_reviews(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Type the raw reviews, write the typed table and return it as read back."""
     folder = output or scratch_path(spark, "user-reviews")
-    review_plan.load_user_reviews(read_table(spark, tables, "user_reviews")).write.mode("overwrite").parquet(folder)
+    review_plan.load_user_reviews(read_table(spark, tables, "user_reviews")).write.parquet(folder)
     return spark.read.parquet(folder)
 
 

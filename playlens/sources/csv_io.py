@@ -5,7 +5,7 @@ doubled quotes (``escape='"'``), without white-space trimming, and read back wit
 ``multiLine=True``.  A multi-line file cannot be split, so read parallelism comes from
 the number of files.  Line endings inside quoted text are read back as ``\n`` (the CSV
 parser normalises ``\r\n``).  Writers never repartition by the folder key: every task writes
-its own file into each folder it holds rows for, so a large genre is written in parallel.
+its own file into each folder it holds rows for, so a large genre is written in parallel.  Writers never replace an existing folder: they fail if the path exists.
 """
 
 from __future__ import annotations
@@ -63,8 +63,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_catalog_files(rows: DataFrame, path: str) -> None:
     """Write raw catalog rows as one headerless CSV folder per ``file_no``."""
     (
-        rows.write.mode("overwrite")
-        .options(**CSV_OPTIONS)
+        rows.write.options(**CSV_OPTIONS)
         .option("header", "false")
         .partitionBy("file_no")
         .csv(path)
@@ -76,8 +75,7 @@ def write_review_corpus(corpus: DataFrame, path: str) -> None:
     with ``id`` beside the text so the pair survives the hand-off."""
     (
         corpus.select("file_no", "id", "content")
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
+        .write.options(**CSV_OPTIONS)
         .option("header", "false")
         .partitionBy("file_no")
         .csv(path)
@@ -92,14 +90,13 @@ def read_review_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 def write_text_lines(df: DataFrame, col: str, path: str) -> None:
     """Write one text line per row from a string column."""
-    df.select(F.col(col).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col(col).alias("value")).write.text(path)
 
 
 def write_partitioned_csv(df: DataFrame, path: str, by: str) -> None:
     """Write ``df`` as CSV with a header, one folder per value of ``by``."""
     (
-        df.write.mode("overwrite")
-        .options(**CSV_OPTIONS)
+        df.write.options(**CSV_OPTIONS)
         .option("header", "true")
         .partitionBy(by)
         .csv(path)
