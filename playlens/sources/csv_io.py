@@ -5,7 +5,8 @@ doubled quotes (``escape='"'``), without white-space trimming, and read back wit
 ``multiLine=True``.  A multi-line file cannot be split, so read parallelism comes from
 the number of files.  Line endings inside quoted text are read back as ``\n`` (the CSV
 parser normalises ``\r\n``).  Writers never repartition by the folder key: every task writes
-its own file into each folder it holds rows for, so a large genre is written in parallel.  Writers never replace an existing folder: they fail if the path exists.
+its own file into each folder it holds rows for, so a large genre is written in parallel.
+Writers never replace an existing folder: they fail if the path exists.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.sources.tables import CATALOG_CSV
+from playlens.sources.tables import CATALOG_CSV, USER_REVIEWS
 
 # A quoted empty field is read as this marker and mapped back to "", so empty text and
 # null (an unquoted empty field) stay distinct through a write and re-read.
@@ -60,6 +61,25 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     return _restore_empty(df.select(F.when(file_no != "", file_no.cast("int")).alias("file_no"), *df.columns))
 
 
+def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read catalog rows written by :func:`write_catalog_files` (``file_no=<n>`` folders)."""
+    df = _reader(spark, f"{CATALOG_CSV}, file_no int").csv(path)
+    return _restore_empty(df.select("file_no", *[c for c in df.columns if c != "file_no"]))
+
+
+def read_user_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless nine-column user-review CSV files, every cell as text."""
+    return _restore_empty(_reader(spark, USER_REVIEWS).csv(path))
+
+
+def read_series_csv(spark: SparkSession, path: str, key: str = "series") -> DataFrame:
+    """Read headerless ``period,value`` files as ``(key, t, x)``; a file's name without its
+    extension is the series key, so a folder of files is one long table of series."""
+    df = spark.read.schema("t int, x double").option("header", "false").csv(path)
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
+    return df.select(name.alias(key), "t", "x")
+
+
 def write_catalog_files(rows: DataFrame, path: str) -> None:
     """Write raw catalog rows as one headerless CSV folder per ``file_no``."""
     (

@@ -73,3 +73,11 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def bind_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Name the columns of ``df`` by position; the number of names must match."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
+    return df.toDF(*names)
+
