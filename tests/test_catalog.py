@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
 
 from playlens.jobs import catalog as jobs
 from playlens.plans import catalog as plan

@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from playlens.plans import corpus as corpus_plan
 from playlens.plans import ingest as ingest_plan

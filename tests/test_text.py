@@ -8,9 +8,8 @@ import unicodedata
 
 import pytest
 import regex
-from pyspark.sql import functions as F
 
-from playlens.functions.text import segmentation_pattern, segment_text, tokenize_text
+from playlens.functions.text import segmentation_pattern, segment_text
 from playlens.jobs import text as jobs
 from playlens.plans import corpus as plan
 from playlens.plans import reviews as review_plan
