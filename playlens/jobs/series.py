@@ -108,3 +108,10 @@ def labeled_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def brown_forecast(spark: SparkSession, tables: str, decay: float = 0.3, horizon: int = 14) -> DataFrame:
     """Brown's linear forecast from the last observed month."""
     return trend_forecast(spark, tables, decay, (1.0 - decay) / decay, horizon, 0)
+
+
+def forecast_holdout_error(spark: SparkSession, tables: str, decay: float = 0.3, holdback: int = 2) -> DataFrame:
+    """Out-of-sample error of the trend forecast on each series' last months, for the
+    original and Brown's slope factors."""
+    valid = _valid(spark, tables)
+    return plan.forecast_holdout_error(plan.double_exp_smooth(valid, decay), plan.series_lengths(valid), decay, holdback)

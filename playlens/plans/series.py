@@ -245,3 +245,40 @@ def labeled_forecast(forecast: DataFrame, first_step: int = 3, last_step: int =
 def series_lengths(series: DataFrame) -> DataFrame:
     """``(outlet_id, n)`` for valid series."""
     return series.groupBy(KEY).agg(F.max("t").cast("bigint").alias("n"))
+
+
+def forecast_holdout_error(
+    smoothed: DataFrame, lengths: DataFrame, decay: float = 0.3, holdback: int = 2
+) -> DataFrame:
+    """How well the trend forecast predicts each series' last ``holdback`` months.
+
+    From origin ``o = n - holdback`` the forecast ``a[o] + b[o] * h`` (``h = 1..holdback``)
+    is compared with the observed ``x[o + h]``, for the original slope factor 3/7 and for
+    Brown's ``(1 - decay) / decay``.  Smoothing at ``o`` uses months up to ``o`` only, so
+    this is a true out-of-sample error.  Per outlet and method: points, mean absolute
+    error, root mean squared error and mean bias (forecast minus observed).
+    """
+    if holdback < 1:
+        raise ValueError("holdback must be at least 1")
+    methods = F.array(
+        F.struct(F.lit("original").alias("method"), F.lit(3.0 / 7.0).alias("slope")),
+        F.struct(F.lit("brown").alias("method"), F.lit((1.0 - decay) / decay).alias("slope")),
+    )
+    origins = lengths.select(KEY, (F.col("n") - holdback).cast("int").alias("t")).where(F.col("t") >= 1)
+    at_origin = smoothed.join(origins, on=[KEY, "t"], how="inner").select(
+        KEY,
+        F.col("t").alias("o"),
+        (F.lit(2.0) * F.col("s1") - F.col("s2")).alias("a"),
+        (F.col("s1") - F.col("s2")).alias("gap"),
+        F.explode(methods).alias("m"),
+    )
+    steps = at_origin.select("*", F.explode(F.sequence(F.lit(1), F.lit(holdback))).alias("h"))
+    observed = smoothed.select(KEY, "t", "x")
+    paired = steps.withColumn("t", (F.col("o") + F.col("h")).cast("int")).join(observed, on=[KEY, "t"], how="inner")
+    err = F.col("a") + F.col("m.slope") * F.col("gap") * F.col("h") - F.col("x")
+    return paired.groupBy(KEY, F.col("m.method").alias("method")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_points"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("bias"),
+    )

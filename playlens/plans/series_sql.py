@@ -120,3 +120,19 @@ SELECT outlet_id, h, t, CAST((t - 1) % 12 + 1 AS INTEGER) AS month_no,
        ['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September',
         'October', 'November', 'December'][(t - 1) % 12 + 1] AS month, yhat
 FROM fc WHERE h BETWEEN 3 AND 14"""
+
+FORECAST_HOLDOUT_ERROR_SQL = f"""WITH {SMOOTH_CTE},
+origin AS (
+  SELECT c.* FROM coef c JOIN lengths l ON l.outlet_id = c.outlet_id AND c.t = l.n - 2 WHERE l.n - 2 >= 1
+),
+fc AS (
+  SELECT o.outlet_id, m.method, r.h,
+         o.a + (CASE m.method WHEN 'original' THEN o.b ELSE o.b_brown END) * r.h - v.x AS err
+  FROM origin o
+  CROSS JOIN (VALUES ('original'), ('brown')) m(method)
+  CROSS JOIN range(1, 3) r(h)
+  JOIN valid v ON v.outlet_id = o.outlet_id AND v.t = o.t + r.h
+)
+SELECT outlet_id, method, CAST(count(*) AS BIGINT) AS n_points, avg(abs(err)) AS mae,
+       sqrt(avg(err * err)) AS rmse, avg(err) AS bias
+FROM fc GROUP BY outlet_id, method"""
