@@ -80,3 +80,8 @@ def document_index(spark: SparkSession, tables: str) -> DataFrame:
 def split_train_test(spark: SparkSession, tables: str, seed: int = 11, train_share: int = 60) -> DataFrame:
     """Seeded, partition-independent train/test assignment of the review documents."""
     return plan.split_train_test(document_index(spark, tables), seed, train_share)
+
+
+def genre_rating_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Rating and star statistics per genre."""
+    return plan.genre_rating_summary(_games(spark, tables), read_table(spark, tables, "genre_labels"))

@@ -233,3 +233,33 @@ def hash_split(key: Column, seed: int = 11, train_share: int = 60) -> Column:
 def split_train_test(index: DataFrame, seed: int = 11, train_share: int = 60) -> DataFrame:
     """Assign every indexed document to ``train`` or ``test`` by a seeded hash of doc_id."""
     return index.select("doc_id", "file_no", "id", hash_split(F.col("doc_id"), seed, train_share).alias("split"))
+
+
+def genre_rating_summary(games: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre (all genres, empty ones included): games, rated games, and the mean,
+    smallest, largest and sample standard deviation of ``rating`` and of ``star``.
+
+    Every statistic is a combinable aggregate, partially aggregated before the shuffle.
+    """
+    stats = games.groupBy("file_no").agg(
+        F.count(F.lit(1)).alias("n_games"),
+        F.count("rating").alias("n_rated"),
+        F.avg("rating").alias("mean_rating"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+        F.stddev_samp("rating").alias("sd_rating"),
+        F.count("star").alias("n_starred"),
+        F.avg("star").alias("mean_star"),
+        F.min("star").alias("min_star"),
+        F.max("star").alias("max_star"),
+        F.stddev_samp("star").alias("sd_star"),
+    )
+    joined = genres.select("file_no", "label").join(stats, on="file_no", how="left")
+    counts = ["n_games", "n_rated", "n_starred"]
+    return joined.select(
+        "file_no",
+        "label",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        "mean_rating", "min_rating", "max_rating", "sd_rating",
+        "mean_star", "min_star", "max_star", "sd_star",
+    )

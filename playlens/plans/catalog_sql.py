@@ -141,3 +141,12 @@ SELECT doc_id, file_no, id,
        CASE WHEN ('0x' || substr(md5('11:' || CAST(doc_id AS VARCHAR)), 1, 8))::BIGINT % 100 < 60
             THEN 'train' ELSE 'test' END AS split
 FROM docs"""
+
+GENRE_RATING_SUMMARY_SQL = f"""WITH {GAMES_CTE}
+SELECT g.file_no, g.label, CAST(count(s.id) AS BIGINT) AS n_games,
+       CAST(count(s.rating) AS BIGINT) AS n_rated, CAST(count(s.star) AS BIGINT) AS n_starred,
+       avg(s.rating) AS mean_rating, min(s.rating) AS min_rating, max(s.rating) AS max_rating,
+       stddev_samp(s.rating) AS sd_rating,
+       avg(s.star) AS mean_star, min(s.star) AS min_star, max(s.star) AS max_star, stddev_samp(s.star) AS sd_star
+FROM genre_labels g LEFT JOIN games s ON s.file_no = g.file_no
+GROUP BY g.file_no, g.label"""

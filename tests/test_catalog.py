@@ -104,6 +104,7 @@ def test_document_index_is_dense_across_blocks(spark):
 
 
 CASES = [
+    ("genre_rating_summary", jobs.genre_rating_summary, sql.GENRE_RATING_SUMMARY_SQL),
     ("load_catalog_csv", jobs.load_catalog_csv, sql.LOAD_CATALOG_SQL),
     ("genre_sizes", jobs.genre_sizes, sql.GENRE_SIZES_SQL),
     ("rank_genres", jobs.rank_genres, sql.RANK_GENRES_SQL),
