@@ -83,15 +83,23 @@ def _text_field(g: Column, path: str) -> Column:
     return F.try_variant_get(g, path, "string")
 
 
-def ingest_games(chosen: DataFrame, genres: DataFrame) -> DataFrame:
-    """One typed row per listed game of the chosen pages, numbered within its genre."""
-    slim = chosen.select("genre_id", "page_no", "n_games")
-    offsets = exclusive_prefix_sum(slim, ["genre_id"], "page_no", "n_games", "first_id").select(
+def page_offsets(sizes: DataFrame) -> DataFrame:
+    """``(genre_id, page_no, first_id)``: a page's first game id is the number of games on
+    the genre's earlier pages (``sizes`` holds ``genre_id, page_no, n_games``)."""
+    slim = sizes.select("genre_id", "page_no", "n_games")
+    return exclusive_prefix_sum(slim, ["genre_id"], "page_no", "n_games", "first_id").select(
         "genre_id", "page_no", "first_id"
     )
-    games = chosen.join(offsets, on=["genre_id", "page_no"], how="inner").select(
-        "genre_id", "page_no", "first_id", F.posexplode("games").alias("pos", "g")
-    )
+
+
+def page_games(chosen: DataFrame, genres: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """One typed row per listed game of the chosen pages.  With ``offsets`` the games are
+    numbered within their genre (``id``); without, ``id`` is left null."""
+    if offsets is not None:
+        staged = chosen.join(offsets, on=["genre_id", "page_no"], how="inner")
+    else:
+        staged = chosen.withColumn("first_id", F.lit(None).cast("bigint"))
+    games = staged.select("genre_id", "page_no", "first_id", F.posexplode("games").alias("pos", "g"))
     g = F.col("g")
     typed = games.select(
         "genre_id",
@@ -110,6 +118,11 @@ def ingest_games(chosen: DataFrame, genres: DataFrame) -> DataFrame:
     return typed.join(labels, on="genre_id", how="left").select(*INGESTED_COLUMNS)
 
 
+def ingest_games(chosen: DataFrame, genres: DataFrame) -> DataFrame:
+    """One typed row per listed game of the chosen pages, numbered within its genre."""
+    return page_games(chosen, genres, page_offsets(chosen))
+
+
 def quarantine_bad_pages(parsed: DataFrame) -> DataFrame:
     """Every invalid fetch with its reason and whether another fetch of the same page
     was valid (``recovered``)."""

@@ -1,24 +1,27 @@
 """Listing-page ingestion as an upsert: fetches arrive in batches or as a stream, in any
-order, and the per-genre catalog always equals a one-shot ingestion of every fetch so far.
-
-A store folder holds three parquet tables:
-
-* ``page_log`` - per batch, each page's latest valid fetch in that batch (raw body kept),
-  partitioned by ``genre_id`` and ``batch``;
-* ``quarantine`` - the fetches of each batch whose body is not a usable listing page,
-  partitioned by ``batch``;
-* ``catalog`` - the typed games, partitioned by ``genre_id``.
-
-Merging a batch writes its own log and quarantine partitions, then recomputes the genres
-the batch touched from their whole log and replaces only those genres' catalog partitions
-(dynamic partition overwrite).  Every write replaces exactly the partitions the batch
-owns, so replaying a batch - after a failure or a restart - changes nothing, and the
-catalog never depends on its own previous contents.  A page's games always come from its
-latest valid fetch over all batches, so a late fetch with an older ``fetched_at`` never
-replaces a newer one, and game ids are renumbered along the genre.
-
-A touched genre that ends with no games keeps one marker row (``pos`` null) so that its
-partition is still replaced; :func:`read_catalog` leaves markers out.
+order, and the catalog always equals a one-shot ingestion of every fetch so far.
+
+Pages are grouped in blocks of ``PAGE_BLOCK`` consecutive page numbers per genre.  A store
+folder holds four parquet tables, all partitioned by ``genre_id`` and ``block``:
+
+* ``page_log`` - per batch (a further ``batch`` partition), each page's latest valid
+  fetch in that batch, raw body kept;
+* ``pages`` - per page, the game count of its latest valid fetch over all batches;
+* ``games`` - the typed games of those fetches, without ids;
+* ``quarantine`` - fetches whose body is not a usable listing page (by ``batch`` only).
+
+Merging a batch writes its own log partitions, then recomputes the blocks the batch
+touched from their log and replaces only those blocks in ``pages`` and ``games`` (dynamic
+partition overwrite).  So the work of a batch follows the pages it brings, not the size of
+their genre: a genre holding a third of all games is never rewritten for one changed page.
+Game ids - a page's position along its genre - are derived when the catalog is read
+(:func:`read_catalog`), from ``pages``, which has one row per page.
+
+Every write replaces exactly the partitions the batch owns and nothing reads a table it
+writes, so replaying a batch after a failure or a restart changes nothing.  A page's
+games always come from its latest valid fetch over all batches, so a late fetch with an
+older ``fetched_at`` never replaces a newer one.  A touched block that ends with no pages
+keeps one marker row (``page_no`` null) so that its partitions are still replaced.
 """
 
 from __future__ import annotations
@@ -30,8 +33,13 @@ from pyspark.sql.streaming import StreamingQuery
 from playlens.plans import ingest as plan
 from playlens.sources.tables import LISTING_PAGES
 
-# Most genres a batch may touch before partition pruning of the log gives way to a join.
-MAX_PRUNED_GENRES = 10_000
+PAGE_BLOCK = 64
+# Most blocks a batch may touch before partition pruning of the log gives way to a join.
+MAX_PRUNED_BLOCKS = 2_000
+
+
+def _block() -> F.Column:
+    return F.floor(F.col("page_no") / F.lit(PAGE_BLOCK)).cast("int")
 
 
 def _write_partitions(df: DataFrame, path: str, by: list[str]) -> None:
@@ -43,6 +51,14 @@ def _write_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     )
 
 
+def _with_markers(df: DataFrame, blocks: DataFrame) -> DataFrame:
+    keys = {"genre_id", "block"}
+    markers = blocks.select(
+        *[F.col(c) if c in keys else F.lit(None).cast(t).alias(c) for c, t in df.dtypes]
+    )
+    return df.unionByName(markers)
+
+
 def merge_fetch_batch(fetches: DataFrame, genres: DataFrame, store: str, batch_id: int) -> None:
     """Merge one batch of raw fetches (``listing_pages`` layout) into the store."""
     parsed = plan.parse_fetches(fetches.select("genre_id", "page_no", "fetched_at", "body")).persist()
@@ -57,32 +73,42 @@ def _merge_parsed(parsed: DataFrame, genres: DataFrame, store: str, batch_id: in
     bad = parsed.where(~F.col("valid")).select("genre_id", "page_no", "fetched_at", "body", "reason")
     _write_partitions(bad.withColumn("batch", F.lit(batch_id)), f"{store}/quarantine", ["batch"])
 
-    latest = plan.latest_valid_bodies(parsed).withColumn("batch", F.lit(batch_id))
-    _write_partitions(latest, f"{store}/page_log", ["genre_id", "batch"])
+    latest = plan.latest_valid_bodies(parsed).select("*", _block().alias("block"), F.lit(batch_id).alias("batch"))
+    _write_partitions(latest, f"{store}/page_log", ["genre_id", "block", "batch"])
     log = spark.read.parquet(f"{store}/page_log")
-    touched = log.where(F.col("batch") == batch_id).select("genre_id").distinct()
-    ids = [r.genre_id for r in touched.limit(MAX_PRUNED_GENRES + 1).collect()]
-    if not ids:
+    touched = log.where(F.col("batch") == batch_id).select("genre_id", "block").distinct()
+    blocks = [(r.genre_id, r.block) for r in touched.limit(MAX_PRUNED_BLOCKS + 1).collect()]
+    if not blocks:
         return
-    if len(ids) <= MAX_PRUNED_GENRES:
-        history = log.where(F.col("genre_id").isin(ids))
+    if len(blocks) <= MAX_PRUNED_BLOCKS:
+        names = sorted({f"{g}:{b}" for g, b in blocks})
+        block_name = F.concat_ws(":", F.col("genre_id").cast("string"), F.col("block").cast("string"))
+        history = log.where(F.col("genre_id").isin(sorted({g for g, _ in blocks})) & block_name.isin(names))
     else:
-        history = log.join(touched, "genre_id", "left_semi")
+        history = log.join(touched, ["genre_id", "block"], "left_semi")
 
     current = plan.latest_valid_bodies(
         history.select("genre_id", "page_no", "fetched_at", "body", F.lit(True).alias("valid"))
     )
-    games = plan.ingest_games(plan.choose_pages(plan.parse_fetches(current)), genres)
-    markers = history.select("genre_id").distinct().select(
-        *[F.col(c) if c == "genre_id" else F.lit(None).cast(t).alias(c) for c, t in games.dtypes]
-    )
-    _write_partitions(games.unionByName(markers), f"{store}/catalog", ["genre_id"])
+    chosen = plan.choose_pages(plan.parse_fetches(current)).withColumn("block", _block()).persist()
+    try:
+        sizes = chosen.select("genre_id", "block", "page_no", "n_games")
+        games = plan.page_games(chosen, genres).drop("id").withColumn("block", _block())
+        _write_partitions(_with_markers(sizes, touched), f"{store}/pages", ["genre_id", "block"])
+        _write_partitions(_with_markers(games, touched), f"{store}/games", ["genre_id", "block"])
+    finally:
+        chosen.unpersist()
 
 
 def read_catalog(spark: SparkSession, store: str) -> DataFrame:
-    """The merged catalog in the ingestion layout (markers left out)."""
-    catalog = spark.read.parquet(f"{store}/catalog").where(F.col("pos").isNotNull())
-    return catalog.select(*plan.INGESTED_COLUMNS)
+    """The merged catalog in the ingestion layout, games numbered along their genre."""
+    sizes = spark.read.parquet(f"{store}/pages").where(F.col("page_no").isNotNull())
+    games = spark.read.parquet(f"{store}/games").where(F.col("page_no").isNotNull())
+    offsets = plan.page_offsets(sizes)
+    numbered = games.join(offsets, on=["genre_id", "page_no"], how="inner")
+    return numbered.withColumn("id", (F.col("first_id") + F.col("pos")).cast("bigint")).select(
+        *plan.INGESTED_COLUMNS
+    )
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
