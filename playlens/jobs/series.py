@@ -101,7 +101,7 @@ def trend_forecast(
 
 
 def labeled_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """The original forecast: steps 3 to 14 from two months before the end, by month name."""
+    """The default forecast report: steps 3 to 14 from two months before the end, by month name."""
     return plan.labeled_forecast(trend_forecast(spark, tables))
 
 
@@ -112,6 +112,6 @@ def brown_forecast(spark: SparkSession, tables: str, decay: float = 0.3, horizon
 
 def forecast_holdout_error(spark: SparkSession, tables: str, decay: float = 0.3, holdback: int = 2) -> DataFrame:
     """Out-of-sample error of the trend forecast on each series' last months, for the
-    original and Brown's slope factors."""
+    default and Brown's slope factors."""
     valid = _valid(spark, tables)
     return plan.forecast_holdout_error(plan.double_exp_smooth(valid, decay), plan.series_lengths(valid), decay, holdback)

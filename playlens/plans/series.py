@@ -11,7 +11,7 @@ the long table ``(outlet_id, t, ...)`` so that thousands of outlets are one plan
   whose windows are partitioned by ``(outlet_id, block)``: a 10,000-month series works
   and a very long series is spread over many tasks.
 
-The defaults reproduce the original analysis (sum-basis seasonal index, ``decay = 0.3``
+The defaults keep the report's long-standing settings (sum-basis seasonal index, ``decay = 0.3``
 weighting the previous smoothed value, slope factor 3/7, forecast origin two months
 before the end); parameters give the textbook forms.
 """
@@ -127,7 +127,7 @@ def seasonal_index(summary: DataFrame, basis: str = "sum") -> DataFrame:
     """Each season's ratio sum (or mean) over the mean of the outlet's non-null sums
     (or means).
 
-    The original analysis uses the sum, which makes the months at the series ends -
+    The default uses the sum, which makes the months at the series ends -
     with one ratio fewer - come out low; ``basis="mean"`` is the unbiased form.  The
     window runs over the summary table: ``period`` rows per outlet.
     """
@@ -203,7 +203,7 @@ def trend_coefficients(smoothed: DataFrame, slope_factor: float = 3.0 / 7.0) ->
     """Level ``a = 2*s1 - s2`` and slope ``b = slope_factor * (s1 - s2)`` at every month.
 
     Brown's linear method uses ``slope_factor = (1 - decay) / decay`` under this
-    parameterisation; the default 3/7 is the original analysis' choice.
+    parameterisation; the default is 3/7.
     """
     return smoothed.select(
         KEY,
@@ -253,7 +253,7 @@ def forecast_holdout_error(
     """How well the trend forecast predicts each series' last ``holdback`` months.
 
     From origin ``o = n - holdback`` the forecast ``a[o] + b[o] * h`` (``h = 1..holdback``)
-    is compared with the observed ``x[o + h]``, for the original slope factor 3/7 and for
+    is compared with the observed ``x[o + h]``, for the default slope factor 3/7 and for
     Brown's ``(1 - decay) / decay``.  Smoothing at ``o`` uses months up to ``o`` only, so
     this is a true out-of-sample error.  Per outlet and method: points, mean absolute
     error, root mean squared error and mean bias (forecast minus observed).
@@ -261,7 +261,7 @@ def forecast_holdout_error(
     if holdback < 1:
         raise ValueError("holdback must be at least 1")
     methods = F.array(
-        F.struct(F.lit("original").alias("method"), F.lit(3.0 / 7.0).alias("slope")),
+        F.struct(F.lit("default").alias("method"), F.lit(3.0 / 7.0).alias("slope")),
         F.struct(F.lit("brown").alias("method"), F.lit((1.0 - decay) / decay).alias("slope")),
     )
     origins = lengths.select(KEY, (F.col("n") - holdback).cast("int").alias("t")).where(F.col("t") >= 1)

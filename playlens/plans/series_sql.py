@@ -127,9 +127,9 @@ origin AS (
 ),
 fc AS (
   SELECT o.outlet_id, m.method, r.h,
-         o.a + (CASE m.method WHEN 'original' THEN o.b ELSE o.b_brown END) * r.h - v.x AS err
+         o.a + (CASE m.method WHEN 'default' THEN o.b ELSE o.b_brown END) * r.h - v.x AS err
   FROM origin o
-  CROSS JOIN (VALUES ('original'), ('brown')) m(method)
+  CROSS JOIN (VALUES ('default'), ('brown')) m(method)
   CROSS JOIN range(1, 3) r(h)
   JOIN valid v ON v.outlet_id = o.outlet_id AND v.t = o.t + r.h
 )

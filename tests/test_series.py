@@ -69,8 +69,8 @@ def test_holdout_error_is_zero_for_a_constant_and_counts_points(spark):
     rows = [(2, t, 7.5) for t in range(1, 40)] + [(3, t, float(t % 5)) for t in range(1, 13)] + [(4, 1, 1.0)]
     df = spark.createDataFrame(rows, "outlet_id bigint, t int, x double")
     got = {(r.outlet_id, r.method): r for r in plan.forecast_holdout_error(plan.double_exp_smooth(df), plan.series_lengths(df), holdback=3).collect()}
-    assert sorted(got) == [(2, "brown"), (2, "original"), (3, "brown"), (3, "original")]
-    assert got[(2, "original")].mae == pytest.approx(0.0, abs=1e-9) and got[(2, "brown")].rmse == pytest.approx(0.0, abs=1e-9)
+    assert sorted(got) == [(2, "brown"), (2, "default"), (3, "brown"), (3, "default")]
+    assert got[(2, "default")].mae == pytest.approx(0.0, abs=1e-9) and got[(2, "brown")].rmse == pytest.approx(0.0, abs=1e-9)
     assert all(r.n_points == 3 for r in got.values()) and got[(3, "brown")].mae > 0
 
 

@@ -1,5 +1,5 @@
 """Readers and writers: exact round trips through CSV, and positional reads of files laid
-out as the original crawl and analysis produced them."""
+out as a crawler and a spreadsheet export write them."""
 
 from __future__ import annotations
 
