@@ -29,17 +29,31 @@ INGESTED_COLUMNS = [
 _NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
+# Declared layout of a listing page and of one listed game.  Leaves are variants because
+# the site types them differently from game to game (a count may be a number or a string);
+# each is typed by an explicit rule when the games are read.
+PAGE_SCHEMA = "struct<total: variant, more: variant, games: variant>"
+GAME_SCHEMA = (
+    "struct<title: variant, star: variant, rating: variant, platforms: variant, "
+    "n_ratings: variant, genres: variant, review: struct<content: variant>>"
+)
+
+
 def parse_fetches(pages: DataFrame) -> DataFrame:
     """Adds the parse of each fetch: ``valid``, ``reason`` (for invalid ones), the games
-    as ``array<variant>`` and the announced ``total``."""
-    is_object = F.col("body").rlike(r"^[ \t\n\r]*\{")
+    as ``array<variant>`` and the announced ``total``.
+
+    The body is parsed once (``try_parse_json``) and read with the declared page layout;
+    a body that is JSON but not an object has no page.
+    """
     parsed = pages.withColumn("__v", F.try_parse_json("body"))
     v = F.col("__v")
-    games_field = F.variant_get(v, "$.games", "variant")
-    games = F.try_variant_get(v, "$.games", "array<variant>")
+    page = F.try_variant_get(v, "$", PAGE_SCHEMA)
+    games_field = page["games"]
+    games = F.try_variant_get(games_field, "$", "array<variant>")
     games_ok = games_field.isNull() | F.is_variant_null(games_field) | games.isNotNull()
-    valid = v.isNotNull() & is_object & games_ok
-    total_field = F.variant_get(v, "$.total", "variant")
+    valid = v.isNotNull() & page.isNotNull() & games_ok
+    total_field = page["total"]
     total = F.when(
         F.schema_of_variant(total_field).rlike(_NUMERIC_TYPES), F.try_variant_get(total_field, "$", "bigint")
     )
@@ -74,13 +88,14 @@ def latest_valid_bodies(parsed: DataFrame) -> DataFrame:
     return chosen.select("genre_id", "page_no", "k.fetched_at", "k.body")
 
 
-def _string_field(g: Column, path: str) -> Column:
-    field = F.variant_get(g, path, "variant")
+def _string_field(field: Column) -> Column:
+    """A string leaf as it is; any other JSON type is null."""
     return F.when(F.schema_of_variant(field) == F.lit("STRING"), F.try_variant_get(field, "$", "string"))
 
 
-def _text_field(g: Column, path: str) -> Column:
-    return F.try_variant_get(g, path, "string")
+def _text_field(field: Column) -> Column:
+    """A leaf as text: strings as they are, numbers and booleans in their JSON form."""
+    return F.try_variant_get(field, "$", "string")
 
 
 def page_offsets(sizes: DataFrame) -> DataFrame:
@@ -100,19 +115,19 @@ def page_games(chosen: DataFrame, genres: DataFrame, offsets: DataFrame | None =
     else:
         staged = chosen.withColumn("first_id", F.lit(None).cast("bigint"))
     games = staged.select("genre_id", "page_no", "first_id", F.posexplode("games").alias("pos", "g"))
-    g = F.col("g")
+    g = F.try_variant_get("g", "$", GAME_SCHEMA)
     typed = games.select(
         "genre_id",
         "page_no",
         F.col("pos").cast("int").alias("pos"),
         (F.col("first_id") + F.col("pos")).cast("bigint").alias("id"),
-        _text_field(g, "$.title").alias("name"),
-        parse_double(_text_field(g, "$.star")).alias("star"),
-        parse_double(_text_field(g, "$.rating")).alias("rating"),
-        _string_field(g, "$.platforms").alias("platforms"),
-        parse_bigint(_text_field(g, "$.n_ratings")).alias("n_ratings"),
-        _string_field(g, "$.genres").alias("genres"),
-        _text_field(g, "$.review.content").alias("content"),
+        _text_field(g["title"]).alias("name"),
+        parse_double(_text_field(g["star"])).alias("star"),
+        parse_double(_text_field(g["rating"])).alias("rating"),
+        _string_field(g["platforms"]).alias("platforms"),
+        parse_bigint(_text_field(g["n_ratings"])).alias("n_ratings"),
+        _string_field(g["genres"]).alias("genres"),
+        _text_field(g["review"]["content"]).alias("content"),
     )
     labels = genres.select("genre_id", F.col("label").alias("type"))
     return typed.join(labels, on="genre_id", how="left").select(*INGESTED_COLUMNS)
