@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import math
+import os
 import unicodedata
 
 import pytest
@@ -13,8 +14,10 @@ from playlens.functions.text import segmentation_pattern, segment_text
 from playlens.jobs import text as jobs
 from playlens.plans import corpus as plan
 from playlens.plans import reviews as review_plan
+from playlens.plans import reviews_sql
 from playlens.sources.csv_io import read_count_lines, read_review_corpus, write_review_corpus, write_text_lines
 from playlens.session import scratch_path
+from tests.conftest import rows_of, sql_rows
 
 HAN = regex.compile(r"\p{Han}")
 LETTER_DIGIT = regex.compile(r"[\p{L}\p{N}]")
@@ -237,3 +240,10 @@ def test_review_month_profile_and_reviewer_activity_match_python(spark, sf001):
         assert a.n_reviews == len(rows) and a.share == pytest.approx(len(rows) / len(typed))
         assert a.first_posted == (min(times) if times else None) and a.last_posted == (max(times) if times else None)
     assert sum(a.share for a in activity.values()) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["load_user_reviews", "review_month_profile", "reviewer_activity", "preview_reviews"])
+def test_review_jobs_match_reference_sql(spark, data_root, folder, name):
+    tables = os.path.join(data_root, folder)
+    assert rows_of(getattr(jobs, name)(spark, tables)) == sql_rows(tables, getattr(reviews_sql, f"{name.upper()}_SQL"))
