@@ -74,7 +74,7 @@ def most_frequent_word(spark: SparkSession, tables: str, vectors: DataFrame, fil
 def word_synonyms(spark: SparkSession, tables: str, word: str | None = None, k: int = 10) -> DataFrame:
     """The ``k`` words closest by cosine to ``word`` (by default the corpus' most frequent
     word with a vector)."""
-    vectors = plan.vector_table(genre_vector_model(spark, tables), spark).persist()
+    vectors = plan.vector_table(genre_vector_model(spark, tables), spark)
     query = word if word is not None else most_frequent_word(spark, tables, vectors)
     return plan.synonyms(vectors, query, k)
 
