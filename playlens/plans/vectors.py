@@ -160,6 +160,11 @@ def _cell(level: int) -> Column:
     return F.transform("u", lambda x: F.floor(x / F.lit(h)))
 
 
+def _is_settled() -> Column:
+    # Partition values are read back as text.
+    return F.col("settled").cast("string") == F.lit("true")
+
+
 def nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
     """For every word, its ``k`` nearest other words by cosine: ``(word, rank, neighbour,
     similarity)``, ties by neighbour.  Words with a zero vector take no part."""
@@ -193,16 +198,17 @@ def nearest_words(vectors: DataFrame, k: int = 10) -> DataFrame:
         )
         order = Window.partitionBy("word").orderBy(F.col("similarity").desc(), F.col("neighbour").asc())
         top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        top.write.parquet(f"{base}/level{level - FINEST_LEVEL}")
-        top = spark.read.parquet(f"{base}/level{level - FINEST_LEVEL}")
-        stats = top.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.min("similarity").alias("worst"))
-        reach = F.sqrt(F.greatest(F.lit(0.0), F.lit(2.0) - F.lit(2.0) * F.col("worst")))
-        done = stats.where(F.lit(final) | ((F.col("n") == k) & (reach <= F.lit(h - MARGIN)))).select("word")
-        top.join(done, "word", "left_semi").write.parquet(f"{base}/done/level={level - FINEST_LEVEL}")
-        pending.join(done, "word", "left_anti").write.parquet(f"{base}/pending{level - FINEST_LEVEL}")
-        pending = spark.read.parquet(f"{base}/pending{level - FINEST_LEVEL}")
+        # A word is settled when it has k candidates and the k-th lies within the cube side.
+        per_word = Window.partitionBy("word")
+        worst = F.min("similarity").over(per_word)
+        reach = F.sqrt(F.greatest(F.lit(0.0), F.lit(2.0) - F.lit(2.0) * worst))
+        settled = F.lit(final) | ((F.count(F.lit(1)).over(per_word) == k) & (reach <= F.lit(h - MARGIN)))
+        path = f"{base}/levels/level={level - FINEST_LEVEL}"
+        top.select("word", "rank", "neighbour", "similarity", settled.alias("settled")).write.partitionBy("settled").parquet(path)
+        solved = spark.read.parquet(path).where(_is_settled()).select("word").distinct()
+        pending = pending.join(solved, "word", "left_anti")
         if final or pending.isEmpty():
             break
         level += 1
-    result = spark.read.parquet(f"{base}/done")
+    result = spark.read.parquet(f"{base}/levels").where(_is_settled())
     return result.select("word", F.col("rank").cast("int"), "neighbour", "similarity")
