@@ -141,13 +141,15 @@ def synonyms(vectors: DataFrame, word: str, k: int = 10) -> DataFrame:
 
 def _start_level(units: DataFrame, n_words: int, dim: int) -> int:
     """The finest grid level worth starting from: about ``CELL_TARGET`` words per cube on
-    the unit sphere, refined while some cube holds more than ``CELL_LIMIT`` words."""
+    the unit sphere, refined while some cube holds more than ``CELL_LIMIT`` directions."""
     if n_words <= CELL_TARGET or dim < 2:
         return 1
     side = (4.0 * math.pi * CELL_TARGET / n_words) ** (1.0 / (dim - 1))
     level = max(FINEST_LEVEL, min(1, math.floor(math.log2(side))))
     while level > FINEST_LEVEL:
-        busiest = units.groupBy(_cell(level).alias("cell")).count().agg(F.max("count")).first()[0]
+        # Distinct directions, not words: refining never separates identical vectors.
+        per_cube = units.groupBy(_cell(level).alias("cell")).agg(F.count_distinct("u").alias("n"))
+        busiest = per_cube.agg(F.max("n")).first()[0]
         if busiest <= CELL_LIMIT:
             break
         level -= 1
