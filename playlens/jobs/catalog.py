@@ -85,3 +85,8 @@ def split_train_test(spark: SparkSession, tables: str, seed: int = 11, train_sha
 def genre_rating_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Rating and star statistics per genre."""
     return plan.genre_rating_summary(_games(spark, tables), read_table(spark, tables, "genre_labels"))
+
+
+def genre_rating_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate rating and star quartiles per genre."""
+    return plan.genre_rating_quantiles(_games(spark, tables), read_table(spark, tables, "genre_labels"))

@@ -263,3 +263,24 @@ def genre_rating_summary(games: DataFrame, genres: DataFrame) -> DataFrame:
         "mean_rating", "min_rating", "max_rating", "sd_rating",
         "mean_star", "min_star", "max_star", "sd_star",
     )
+
+
+def genre_rating_quantiles(games: DataFrame, genres: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per genre, approximate quartiles (0.25, 0.5, 0.75) of ``rating`` and of ``star``.
+
+    ``percentile_approx`` keeps a bounded sketch per genre and merges sketches across
+    tasks, so a genre with a third of all games costs no more memory than a small one;
+    each returned value is an observed value whose rank is within ``n / accuracy`` of the
+    exact quantile's rank.  Genres without values get nulls.
+    """
+    probs = [0.25, 0.5, 0.75]
+    stats = games.groupBy("file_no").agg(
+        F.percentile_approx("rating", probs, accuracy).alias("rating_q"),
+        F.percentile_approx("star", probs, accuracy).alias("star_q"),
+    )
+    joined = genres.select("file_no", "label").join(stats, on="file_no", how="left")
+    return joined.select(
+        "file_no",
+        "label",
+        *[F.element_at(f"{c}_q", i + 1).alias(f"{c}_{name}") for c in ("rating", "star") for i, name in enumerate(("q1", "median", "q3"))],
+    )

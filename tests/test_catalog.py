@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from playlens.jobs import catalog as jobs
@@ -127,3 +129,24 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, name, job, query, scale):
     folder = f"{data_root}/{scale}"
     assert rows_of(job(spark, folder)) == sql_rows(folder, query)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rating_quantiles_are_observed_values_of_the_right_rank(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    games = jobs.load_catalog_csv(spark, tables).collect()
+    got = {r.file_no: r for r in jobs.genre_rating_quantiles(spark, tables).collect()}
+    for column in ("rating", "star"):
+        for file_no, row in got.items():
+            values = sorted(getattr(g, column) for g in games if g.file_no == file_no and getattr(g, column) is not None)
+            for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+                v = getattr(row, f"{column}_{name}")
+                if not values:
+                    assert v is None
+                    continue
+                assert v in values
+                below = sum(x < v for x in values)
+                at_most = sum(x <= v for x in values)
+                target = q * len(values)
+                slack = len(values) / 10_000 + 1
+                assert below - slack <= target <= at_most + slack
