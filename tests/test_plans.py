@@ -13,6 +13,11 @@ PARTITIONED = [
     catalog.top_platforms,
     catalog.popular_game_count,
     catalog.games_in_several_genres,
+    catalog.genre_rating_summary,
+    catalog.genre_rating_quantiles,
+    series.forecast_holdout_error,
+    text.reviewer_activity,
+    text.review_month_profile,
     text.user_review_word_count,
     text.genre_top_words,
     text.approx_vocabulary_size,
