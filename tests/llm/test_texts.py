@@ -98,6 +98,7 @@ def test_encoding_matches_the_tokenizer_on_whole_texts(sample, documents):
     whole = Tokenizer.from_str(definition)
     rng = random.Random(5)
     odd = ["", None, " \t\n", "a\x1cb\x85c　d", "ΑΣ ΟΔΟΣ İstanbul ﬁ été", "<|endoftext|>x<|startoftext|> <|endof", "'s DON'T we'll 12³½", "́ combining", "语言模型😀😀", "x" * 3000, "é" * 500]
+    odd += ["".join(f"a{chr(c)}b {chr(c)} " for c in range(0x320))]
     odd += ["".join(rng.choice("abé ñ'’.,\n\tß0٣字̈🙂<|>") for _ in range(300)) for _ in range(40)]
     tables = [*sample.values(), documents(odd), documents(odd[:3], [7, 7, 7]), documents([])]
     for docs in tables:
