@@ -6,8 +6,8 @@ sets save most comparisons, and none of them loses a link:
 
 * A list is sorted by set size, so each set skips to the block of the list whose sizes allow a link.
 * A short bitmap bounds how far two sets differ, so most other pairs end without reading the sets.
-* Sets that are linked share their answers: a first pass compares each set with one similar set per
-  list, and what a group has found holds for all of its members.  Only pairs between different groups
+* Sets that are linked share their answers: a first pass compares each set with the few that its
+  lists show as most alike, and what a group has found holds for all of its members.  Only pairs between different groups
   are left for the second pass, so a large group of near copies never costs all its pairs.
 """
 
@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from playlens.llm.components import components
 from playlens.llm.sketch import as_bytes, count_min
 from playlens.llm.texts import SequenceHasher, map_texts, mix, word_hashes
+from playlens.operators.topk import top_k
 from playlens.session import scratch_path
 
 SKETCH_BITS = 27
 BITMAP_WORDS = 16
 LIST_BLOCK = 2000
+MOST_ALIKE = 3
 
 
 class Shingler:
@@ -92,8 +94,9 @@ class _List:
         self.block = rows["block"].to_numpy()[order]
         self.bits = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)[order]
 
-    def pairs(self, every: bool) -> Iterator[tuple[int, int]]:
-        """Pairs of different groups that the bitmaps do not rule out: all of them, or one for each set."""
+    def pairs(self, every: bool) -> Iterator[tuple[int, int, int]]:
+        """Pairs of different groups that the bitmaps do not rule out, with the number of bits in which
+        they differ: all of them, or one for each set."""
         ends = np.searchsorted(self.size * self.percent, self.size * 100, side="right")
         two = self.block.min() != self.block.max()
         for i, end in enumerate(ends.tolist()):
@@ -109,7 +112,7 @@ class _List:
             if not every and len(found):
                 found = found[np.argmin(differ[found])][None]
             for j in found.tolist():
-                yield i, i + 1 + j
+                yield i, i + 1 + j, int(differ[j])
 
 
 def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
@@ -134,8 +137,9 @@ def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
             pairs = list(entries.pairs(every))
             if not pairs:
                 return None
-            a, b = (entries.sets.take(pa.array(x)).combine_chunks() for x in zip(*pairs))
-            return pa.RecordBatch.from_arrays([a, b], names=["x", "y"])
+            i, j, differ = zip(*pairs)
+            a, b = (entries.sets.take(pa.array(x)).combine_chunks() for x in (i, j))
+            return pa.RecordBatch.from_arrays([a, b, pa.array(differ, pa.int32())], names=["x", "y", "differ"])
 
         rest = None
         for batch in batches:
@@ -150,7 +154,9 @@ def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
         if rest is not None and (out := compare(rest)):
             yield out
 
-    found = rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "x binary, y binary")
+    found = rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "x binary, y binary, differ int")
+    if not every:  # what is left out here is compared in the second pass, unless its groups have met by then
+        found = top_k(found.distinct(), ["x"], [F.col("differ"), F.col("y")], MOST_ALIKE)
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 

@@ -58,7 +58,8 @@ class Windows:
 
 
 def _suspects(docs: DataFrame, sketch, size: int, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, at, window, part)`` of every window that the sketch takes for repeated."""
+    """``(key, at, window, part)`` of every window that the sketch takes for repeated.  ``part`` is half
+    of the hash of the sequence that stands for the window: with it, no two different windows are taken for one."""
 
     def task(batches: Iterator) -> Iterator[dict[str, pa.Array]]:
         windows = Windows(size)
@@ -70,11 +71,11 @@ def _suspects(docs: DataFrame, sketch, size: int, id_col: str, text_col: str) ->
                 found.append((at, window[at], least[at]))
                 lengths.append(len(at))
             row = pa.array(np.repeat(np.arange(len(texts)), lengths), pa.int64())
-            at, window, least = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
-            yield {"key": ids.take(row), "at": pa.array(at, pa.int32()), "window": pa.array(window.view(np.int64)), "part": pa.array(least.view(np.int64))}
+            at, window, least = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.uint64)] * 3
+            yield {"key": ids.take(row), "at": pa.array(at, pa.int32()), "window": pa.array(window.view(np.int64)), "part": pa.array((least >> np.uint64(32)).astype(np.uint32).view(np.int32))}
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, task, f"key {kind}, at int, window bigint, part bigint", id_col, text_col)
+    return map_texts(docs, task, f"key {kind}, at int, window bigint, part int", id_col, text_col)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text", sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -87,17 +88,18 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     spark = docs.sparkSession
     if not 2 <= window:
         raise ValueError("a window has at least two words")
-    version = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    keyed = docs.select(F.struct(F.col(id_col).alias("id"), version.alias("version")).alias("key"), F.col(text_col).alias("text"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col).cast("string"), text).alias("key"), text.alias("text"))
     sketch: CountMin = count_min(as_bytes(docs, text_col), lambda: Windows(window).places, sketch_bits)
     shared = spark.sparkContext.broadcast(sketch)
 
     # A window that was suspected and yet is alone is found by its count; its place comes with it.
     counts = _suspects(keyed, shared, window, "key", "text").groupBy("window", "part").agg(
-        F.count(F.lit(1)).alias("n"), F.first("key.id").alias("id"), F.first("key.version").alias("version"), F.first("at").alias("at")
+        F.count(F.lit(1)).alias("n"), F.first("key").alias("key"), F.first("at").alias("at")
     )
-    cleared = counts.where("n = 1").groupBy("id", "version").agg(F.collect_list("at").alias("cleared"))
-    joined = keyed.join(cleared, keyed["key.id"].eqNullSafe(cleared["id"]) & (keyed["key.version"] == cleared["version"]), "left")
+    cleared = counts.where("n = 1").groupBy("key").agg(F.collect_list("at").alias("cleared"))
+    # Cleared windows grow with the corpus: merged by key at every size, never sent to all executors.
+    joined = keyed.join(cleared.hint("merge"), "key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(window)
@@ -123,5 +125,4 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = F.coalesce(keyed["text"], F.lit("")).cast("binary").alias("text")
-    return joined.select(keyed["key.id"].alias("doc_id"), texts, "cleared").mapInArrow(run, f"doc_id {kind}, text string, n_words bigint, n_removed bigint")
+    return joined.select("doc_id", F.col("text").cast("binary"), "cleared").mapInArrow(run, f"doc_id {kind}, text string, n_words bigint, n_removed bigint")
