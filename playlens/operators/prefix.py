@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.session import scratch_path
+
 DEFAULT_BLOCK = 4096
 
 
@@ -58,7 +60,8 @@ def dense_index(
     partition.  A row's position is the number of rows in earlier partitions - a window
     over one count per partition, broadcast back - plus its rank inside its partition,
     which is the row counter of ``monotonically_increasing_id`` (its low 33 bits).  One
-    shuffle, and no task ever sorts more than its own slice.
+    shuffle, and no task ever sorts more than its own slice.  The ranked slices are written
+    before they are counted, so that counts and ranks speak of the same partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,6 +71,9 @@ def dense_index(
         F.spark_partition_id().alias("__pid"),
         (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).alias("__pos"),
     )
+    path = scratch_path(spark, "numbered")
+    staged.write.parquet(path)
+    staged = spark.read.parquet(path)
     counts = staged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

@@ -94,10 +94,11 @@ def approx_vocabulary_size(corpus: DataFrame, pattern: str, rsd: float = 0.01) -
     HyperLogLog++ sketches (``approx_count_distinct``) merge across tasks in constant
     memory; one ``rollup`` produces the per-file rows and the corpus row together.
     """
-    words = explode_tokens(corpus_tokens(corpus, pattern), "tokens", ["file_no"])
+    # An outer explode keeps documents without words, so that a genre of such documents has a row.
+    words = corpus_tokens(corpus, pattern).select("file_no", F.explode_outer("tokens").alias("word"))
     rolled = words.rollup("file_no").agg(
         F.approx_count_distinct("word", rsd).alias("n_words"),
-        F.count(F.lit(1)).alias("n_tokens"),
+        F.count("word").alias("n_tokens"),
         F.grouping_id().alias("g"),
     )
     return rolled.select("file_no", F.col("n_words").cast("bigint"), F.col("n_tokens").cast("bigint"))

@@ -44,9 +44,11 @@ def parse_fetches(pages: DataFrame) -> DataFrame:
     as ``array<variant>`` and the announced ``total``.
 
     The body is parsed once (``try_parse_json``) and read with the declared page layout;
-    a body that is JSON but not an object has no page.
+    a body that is JSON but not an object has no page.  The parser ignores what follows the
+    first JSON value, so the body is parsed as the first of exactly two list elements.
     """
-    parsed = pages.withColumn("__v", F.try_parse_json("body"))
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
+    parsed = pages.withColumn("__l", listed).withColumn("__v", F.when(F.size("__l") == 2, F.col("__l")[0]))
     v = F.col("__v")
     page = F.try_variant_get(v, "$", PAGE_SCHEMA)
     games_field = page["games"]
@@ -98,6 +100,19 @@ def _text_field(field: Column) -> Column:
     return F.try_variant_get(field, "$", "string")
 
 
+def _double_field(field: Column) -> Column:
+    """A JSON number in any notation, or a string that holds a plain number."""
+    number = F.schema_of_variant(field).rlike(_NUMERIC_TYPES)
+    return F.when(number, F.try_variant_get(field, "$", "double")).otherwise(parse_double(_text_field(field)))
+
+
+def _count_field(field: Column) -> Column:
+    """Like :func:`_double_field`, for whole numbers."""
+    number = F.when(F.schema_of_variant(field).rlike(_NUMERIC_TYPES), F.try_variant_get(field, "$", "double"))
+    whole = F.when(number == F.floor(number), F.try_variant_get(field, "$", "bigint"))
+    return F.when(number.isNotNull(), whole).otherwise(parse_bigint(_text_field(field)))
+
+
 def page_offsets(sizes: DataFrame) -> DataFrame:
     """``(genre_id, page_no, first_id)``: a page's first game id is the number of games on
     the genre's earlier pages (``sizes`` holds ``genre_id, page_no, n_games``)."""
@@ -122,10 +137,10 @@ def page_games(chosen: DataFrame, genres: DataFrame, offsets: DataFrame | None =
         F.col("pos").cast("int").alias("pos"),
         (F.col("first_id") + F.col("pos")).cast("bigint").alias("id"),
         _text_field(g["title"]).alias("name"),
-        parse_double(_text_field(g["star"])).alias("star"),
-        parse_double(_text_field(g["rating"])).alias("rating"),
+        _double_field(g["star"]).alias("star"),
+        _double_field(g["rating"]).alias("rating"),
         _string_field(g["platforms"]).alias("platforms"),
-        parse_bigint(_text_field(g["n_ratings"])).alias("n_ratings"),
+        _count_field(g["n_ratings"]).alias("n_ratings"),
         _string_field(g["genres"]).alias("genres"),
         _text_field(g["review"]["content"]).alias("content"),
     )

@@ -58,8 +58,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the shared checkpoint folder."""
+    """A new, unused folder path under the shared checkpoint folder; only a session that runs on one
+    machine may leave that folder unset."""
     base = checkpoint_dir(spark)
+    if not base and spark.sparkContext.master.startswith("local["):
+        base = ensure_checkpoint_dir(spark)  # one machine: its temporary folder reaches every task
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
