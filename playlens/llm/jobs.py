@@ -11,6 +11,7 @@ from playlens.llm import bpe, exact, jaccard, licenses, mixing, pseudonyms, qual
 from playlens.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
+TRAINING_DOCUMENTS = 3000  # the largest number of labelled documents that train the quality model
 SHARDS = {f"shard-{i:03}": 1 for i in range(256)}
 LANGUAGE_TARGETS = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
 TOKENIZER = "word_bpe_49k.json"
@@ -54,9 +55,11 @@ def _held_out() -> Column:
 
 def quality_model(spark: SparkSession, tables: str) -> quality.AttentionModel:
     """Trained on labelled documents outside the held-out quarter."""
-    labels = read_table(spark, tables, "labels").select("doc_id", F.col("quality").alias("label"))
+    labels = read_table(spark, tables, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+    # The sample is drawn before texts are looked up, so that only its texts move.
+    sample = labels.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     texts = _documents(spark, tables).select("doc_id", "text")
-    return quality.train(texts.where(~_held_out()).join(labels, "doc_id"))
+    return quality.train(texts.join(F.broadcast(sample), "doc_id"), TRAINING_DOCUMENTS)
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,8 +126,8 @@ def spot_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        F.array_join(own, "").alias("fingerprint"),
-        F.array_join(edited, "").alias("edited_fingerprint"),
+        spotsigs.as_text(own).alias("fingerprint"),
+        spotsigs.as_text(edited).alias("edited_fingerprint"),
         spotsigs.likeness(own, edited).alias("near_edited"),
         spotsigs.likeness(own, F.col("next_signatures")).alias("near_next"),
     )

@@ -8,11 +8,11 @@ their sets are by Jaccard similarity.  Everything here is column expressions and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.session import scratch_path
-
 # Common function words of English, French, German and Spanish.
 ANCHORS = (
     "a an and are as at be by for from has in is it of on or that the this to was with "
@@ -25,7 +25,7 @@ PER_BUCKET = 1000
 
 
 def signatures(text: Column) -> Column:
-    """The sorted distinct signatures of a text, as 8 hex digits each; none without content words.
+    """The sorted distinct signatures of a text, as 32-bit numbers; none without content words.
 
     Runs of more than eight anchors in a row, which only junk has, are not looked through.
     """
@@ -35,7 +35,12 @@ def signatures(text: Column) -> Column:
     # A look-ahead, since signatures overlap: the match itself is the empty place before an anchor.
     chains = F.regexp_extract_all(words, F.lit(rf"(?<= )(?=((?:\^|{anchor}) +{content}(?:{content})?))"), F.lit(1))
     inner = rf"(?<= )(?:{anchor} )+"
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.lpad(F.lower(F.hex(F.crc32(F.regexp_replace(c, inner, "")))), 8, "0"))))
+    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.crc32(F.regexp_replace(c, inner, "")).cast("int"))))
+
+
+def as_text(signatures: Column) -> Column:
+    """A signature set as one string of 8 hex digits per signature."""
+    return F.array_join(F.transform(signatures, lambda s: F.lpad(F.lower(F.hex(s.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -44,8 +49,8 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, F.lit(1.0)).otherwise(both / (F.size(a) + F.size(b) - both))
 
 
-def with_next(rows: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` from the row with the next smaller id; the smallest id is followed by the largest.
+def with_next(rows: DataFrame, id_col: str, columns: list[str], prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """``prepare`` the rows and add ``next_<column>`` from the row with the next smaller id; the smallest id is followed by the largest.
 
     Rows are cut into buckets of about a thousand neighbouring ids, and each bucket also gets the first row
     of the one that follows, so no task sorts more than a bucket.
@@ -57,8 +62,8 @@ def with_next(rows: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     tops = ids.groupBy(bucket.alias("bucket")).agg(F.max("id").alias("top"))
     follows = F.coalesce(F.lead("top").over(Window.orderBy(F.desc_nulls_last("bucket"))), F.lit(high))
     guests = tops.select(F.col("bucket").alias("host"), follows.alias("id"))
-    own = rows.withColumn("id", F.col(id_col)).withColumn("host", bucket).withColumn("guest", F.lit(False))
-    visiting = rows.withColumn("id", F.col(id_col)).join(guests, "id").withColumn("guest", F.lit(True))
+    own = prepare(rows).withColumn("id", F.col(id_col)).withColumn("host", bucket).withColumn("guest", F.lit(False))
+    visiting = prepare(rows.withColumn("id", F.col(id_col)).join(guests, "id")).withColumn("guest", F.lit(True))
     order = Window.partitionBy("host").orderBy("guest", F.desc_nulls_last("id"), *columns)
     both = own.unionByName(visiting).select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
     return both.where(~F.col("guest")).drop("id", "host", "guest")
@@ -71,8 +76,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``(doc_id, n_chars, edited, signatures, edited_signatures, next_signatures)``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), signatures(text).alias("signatures"))
-    rows = with_next(rows, "doc_id", ["text", "signatures"])
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
+    rows = with_next(rows, "doc_id", ["text", "signatures"], lambda df: df.withColumn("signatures", signatures(F.col("text"))))
     n, cut = F.length("text"), F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 3) as int))"), F.substring("next_text", F.lit(1), cut))
     staged = rows.select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("edited"), "signatures", F.col("next_signatures"))
