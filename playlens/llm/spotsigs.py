@@ -35,12 +35,12 @@ def signatures(text: Column) -> Column:
     # A look-ahead, since signatures overlap: the match itself is the empty place before an anchor.
     chains = F.regexp_extract_all(words, F.lit(rf"(?<= )(?=((?:\^|{anchor}) +{content}(?:{content})?))"), F.lit(1))
     inner = rf"(?<= )(?:{anchor} )+"
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.crc32(F.regexp_replace(c, inner, "")).cast("int"))))
+    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: (F.crc32(F.regexp_replace(c, inner, "")) - F.lit(1 << 31)).cast("int"))))
 
 
 def as_text(signatures: Column) -> Column:
     """A signature set as one string of 8 hex digits per signature."""
-    return F.array_join(F.transform(signatures, lambda s: F.lpad(F.lower(F.hex(s.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
+    return F.array_join(F.transform(signatures, lambda s: F.lpad(F.lower(F.hex(s.cast("bigint") + F.lit(1 << 31))), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
