@@ -21,13 +21,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts keep the one with the largest id."""
-    copies = exact.duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents with equal texts keep the one with the largest id.  Documents without an id always stay."""
+    copies = exact.versioned_groups(docs).where("not kept").select(F.col("doc_id").alias("__id"), F.col("version").alias("__version"))
+    is_copy = (F.col("doc_id") == F.col("__id")) & (exact.text_version() == F.col("__version"))
+    return docs.join(copies, is_copy, "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
+    """Of each group of near copies keep the document with the smallest id.  Documents without an id always stay."""
     copies = jaccard.similar_groups(docs).where("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.naming import dense_names
@@ -23,12 +23,17 @@ from playlens.session import scratch_path
 BLOCK_CHARS = 1024
 
 
+def text_version(text_col: str = "text") -> Column:
+    """Tells apart different texts under one id; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def text_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK_CHARS) -> DataFrame:
     """``(doc_id, version, n_blocks, name)``: two documents have equal (n_blocks, name) exactly when
-    their texts are equal.  A null text counts as empty.  ``version`` tells apart different texts
-    under one id; rows that are equal in id and text give one row."""
+    their texts are equal.  A null text counts as empty.  ``version`` is :func:`text_version`; rows that
+    are equal in id and text give one row."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), text_version(text_col).alias("version"), text.alias("text"))
     pieces = texts.select("doc_id", "version", F.expr(f"regexp_extract_all(text, '(?s).{{1,{block}}}', 0)").alias("pieces"))
     cut = pieces.select("doc_id", "version", F.greatest(F.size("pieces"), F.lit(1)).alias("n_blocks"), F.posexplode_outer("pieces").alias("at", "piece"))
     rows = cut.select("doc_id", "version", "n_blocks", F.coalesce("at", F.lit(0)).alias("at"), F.coalesce("piece", F.lit("")).alias("piece"))
@@ -50,7 +55,12 @@ def text_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, keep_id, group_size, kept)`` of every document: of equal texts the one with the
+    """:func:`versioned_groups` without the version."""
+    return versioned_groups(docs, id_col, text_col).drop("version")
+
+
+def versioned_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, version, keep_id, group_size, kept)`` of every document: of equal texts the one with the
     largest id stays (a null id only where all ids of the group are null).  Rows that are equal in
     id and text count once."""
     spark = docs.sparkSession
@@ -63,5 +73,5 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     joined = names.join(spark.read.parquet(path), ["n_blocks", "name"], "left")
     keep = F.coalesce("keep_id", "doc_id")
     return joined.select(
-        "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), keep.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id", "version", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), keep.eqNullSafe(F.col("doc_id")).alias("kept")
     )

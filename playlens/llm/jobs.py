@@ -109,8 +109,10 @@ def pseudonymized_documents(spark: SparkSession, tables: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and which one stays."""
     docs = _documents(spark, tables)
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact.duplicate_groups(docs).join(digests, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    digests = docs.select(F.col("doc_id").alias("id"), exact.text_version().alias("of"), digest.alias("text_sha256")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of"))
+    return exact.versioned_groups(docs).join(digests, same).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

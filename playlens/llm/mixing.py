@@ -124,9 +124,11 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
 
 def repeat_by_rate(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` as often as their rate says: its whole part, and once more for the share of
-    documents (chosen by a hash of the id) that its fraction names.  Ids must be unique."""
+    documents (chosen by a hash of the id) that its fraction names.  Rows with equal ids all follow the
+    highest of their rates."""
     chance = F.pmod(F.xxhash64(F.lit("mix"), F.col("__id").cast("string")), F.lit(1 << 20)) / F.lit(1 << 20)
-    times = rates.select(F.col("doc_id").alias("__id"), "rate").select("__id", F.floor(F.col("rate") + chance).cast("int").alias("__times"))
+    times = rates.select(F.col("doc_id").alias("__id"), "rate").groupBy("__id").agg(F.max("rate").alias("rate"))
+    times = times.select("__id", F.floor(F.col("rate") + chance).cast("int").alias("__times"))
     joined = docs.join(times, docs[id_col].eqNullSafe(times["__id"]))
     copies = joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).where("__times > 0")
     return copies.select(*(docs[c] for c in docs.columns))

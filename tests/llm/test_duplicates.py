@@ -44,6 +44,13 @@ def test_exact_duplicates_with_odd_ids(documents):
     assert sorted(map(tuple, got), key=str) == [(1, 1, 2, True), (None, 1, 2, False), (None, None, 1, True)]
 
 
+def test_digests_stay_with_their_text(documents, monkeypatch):
+    monkeypatch.setattr(jobs, "_documents", lambda spark, tables: documents(["a", "b", "a", None], [1, 1, None, 2]))
+    got = {(r.doc_id, r.keep_id, r.text_sha256) for r in jobs.exact_duplicates(None, "").collect()}
+    a, b, empty = (hashlib.sha256(t).hexdigest() for t in (b"a", b"b", b""))
+    assert got == {(1, 1, a), (1, 1, b), (None, 1, a), (2, 2, empty)}
+
+
 def test_components_follow_long_chains(spark):
     rng = random.Random(2)
     chain = [(i, i + 1) for i in range(100, 160)] + [(7, 9), (9, 8), (5, 5)]
