@@ -3,8 +3,9 @@
 Review text holds newlines, commas and double quotes, so CSV is always written with
 doubled quotes (``escape='"'``), without white-space trimming, and read back with
 ``multiLine=True``.  A multi-line file cannot be split, so read parallelism comes from
-the number of files.  Line endings inside quoted text are read back as ``\n`` (the CSV
-parser normalises ``\r\n``).  Writers never repartition by the folder key: every task writes
+the number of files.  Files written here are read back exactly, with every kind of line ending
+inside their text.  For other files the CSV parser finds the row ends by itself and turns the line
+endings inside quoted text into ``\n``; name the row end (``line_sep``) to keep them as they are.  Writers never repartition by the folder key: every task writes
 its own file into each folder it holds rows for, so a large genre is written in parallel.
 Writers never replace an existing folder: they fail if the path exists.
 """
@@ -40,36 +41,37 @@ def _restore_empty(df: DataFrame) -> DataFrame:
     )
 
 
-def _reader(spark: SparkSession, schema: str):
-    return (
+def _reader(spark: SparkSession, schema: str, line_sep: str | None):
+    reader = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("emptyValue", EMPTY_MARK)
         .option("multiLine", "true")
         .option("header", "false")
     )
+    return reader.option("lineSep", line_sep) if line_sep else reader
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog_csv(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Read every ``<n>.csv`` catalog file under ``path`` in one pass, as raw text cells.
 
     ``file_no`` comes from each row's file name; header lines stay as data rows (their
     ``row_no`` is not a number), exactly as the files were produced.
     """
-    df = _reader(spark, CATALOG_CSV).csv(path)
+    df = _reader(spark, CATALOG_CSV, line_sep).csv(path)
     file_no = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)\.csv$", 1)
     return _restore_empty(df.select(F.when(file_no != "", file_no.cast("int")).alias("file_no"), *df.columns))
 
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """Read catalog rows written by :func:`write_catalog_files` (``file_no=<n>`` folders)."""
-    df = _reader(spark, f"{CATALOG_CSV}, file_no int").csv(path)
+    df = _reader(spark, f"{CATALOG_CSV}, file_no int", "\n").csv(path)
     return _restore_empty(df.select("file_no", *[c for c in df.columns if c != "file_no"]))
 
 
-def read_user_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_user_reviews_csv(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Read headerless nine-column user-review CSV files, every cell as text."""
-    return _restore_empty(_reader(spark, USER_REVIEWS).csv(path))
+    return _restore_empty(_reader(spark, USER_REVIEWS, line_sep).csv(path))
 
 
 def read_series_csv(spark: SparkSession, path: str, key: str = "series") -> DataFrame:
@@ -104,7 +106,7 @@ def write_review_corpus(corpus: DataFrame, path: str) -> None:
 
 def read_review_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read a corpus written by :func:`write_review_corpus` back as ``(file_no, id, content)``."""
-    df = _reader(spark, "id bigint, content string, file_no int").csv(path)
+    df = _reader(spark, "id bigint, content string, file_no int", "\n").csv(path)
     return _restore_empty(df.select("file_no", "id", "content"))
 
 

@@ -12,9 +12,11 @@ from playlens.session import scratch_path
 from playlens.sources.csv_io import (
     read_catalog_csv,
     read_catalog_files,
+    read_review_corpus,
     read_series_csv,
     read_user_reviews_csv,
     write_catalog_files,
+    write_review_corpus,
 )
 from playlens.sources.tables import CATALOG_ROWS, bind_columns, read_table
 from tests.conftest import rows_of
@@ -51,6 +53,23 @@ def test_catalog_csv_takes_file_numbers_from_names(spark):
     assert got[(12, "0")].star is None and got[(12, "0")].content is None and got[(12, None)].name == "name"
 
 
+def test_line_endings_survive_in_text(spark):
+    texts = ["a\r\nb", "a\rb", "a\nb", 'say "x"\r\n', "", None]
+    corpus = spark.createDataFrame([(1, i, t) for i, t in enumerate(texts)], "file_no int, id bigint, content string")
+    folder = scratch_path(spark, "line-endings")
+    write_review_corpus(corpus, folder)
+    assert rows_of(read_review_corpus(spark, folder)) == rows_of(corpus)
+
+
+def test_named_row_ends_keep_text_exact(spark):
+    folder = _local(spark, "row-ends")
+    rows = [["0", "Alpha", "45", "9.1", "PC", "5", "Puzzle", text, "Puzzle"] for text in ("a\r\nb", "a\nb")]
+    with open(os.path.join(folder, "3.csv"), "w", newline="", encoding="utf-8") as f:
+        csv.writer(f).writerows(rows)
+    got = read_catalog_csv(spark, folder, line_sep="\r\n").collect()
+    assert sorted((r.content, r.type) for r in got) == [("a\nb", "Puzzle"), ("a\r\nb", "Puzzle")]
+
+
 def test_user_review_csv_is_positional(spark):
     folder = _local(spark, "review-csv")
     # Invented reviewers and texts.
