@@ -34,8 +34,8 @@ from playlens.plans import ingest as plan
 from playlens.sources.tables import LISTING_PAGES
 
 PAGE_BLOCK = 64
-# Most blocks a batch may touch before partition pruning of the log gives way to a join.
-MAX_PRUNED_BLOCKS = 2_000
+# A block holds a bounded number of pages, so one task can write it as one file.
+BLOCK = ["genre_id", "block"]
 
 
 def _block() -> F.Column:
@@ -74,19 +74,12 @@ def _merge_parsed(parsed: DataFrame, genres: DataFrame, store: str, batch_id: in
     _write_partitions(bad.withColumn("batch", F.lit(batch_id)), f"{store}/quarantine", ["batch"])
 
     latest = plan.latest_valid_bodies(parsed).select("*", _block().alias("block"), F.lit(batch_id).alias("batch"))
-    _write_partitions(latest, f"{store}/page_log", ["genre_id", "block", "batch"])
+    _write_partitions(latest.repartition(*BLOCK), f"{store}/page_log", ["genre_id", "block", "batch"])
     log = spark.read.parquet(f"{store}/page_log")
     touched = log.where(F.col("batch") == batch_id).select("genre_id", "block").distinct()
-    blocks = [(r.genre_id, r.block) for r in touched.limit(MAX_PRUNED_BLOCKS + 1).collect()]
-    if not blocks:
+    if touched.isEmpty():
         return
-    if len(blocks) <= MAX_PRUNED_BLOCKS:
-        names = sorted({f"{g}:{b}" for g, b in blocks})
-        block_name = F.concat_ws(":", F.col("genre_id").cast("string"), F.col("block").cast("string"))
-        history = log.where(F.col("genre_id").isin(sorted({g for g, _ in blocks})) & block_name.isin(names))
-    else:
-        history = log.join(touched, ["genre_id", "block"], "left_semi")
-
+    history = log.join(touched, BLOCK, "left_semi")
     current = plan.latest_valid_bodies(
         history.select("genre_id", "page_no", "fetched_at", "body", F.lit(True).alias("valid"))
     )
@@ -94,8 +87,8 @@ def _merge_parsed(parsed: DataFrame, genres: DataFrame, store: str, batch_id: in
     try:
         sizes = chosen.select("genre_id", "block", "page_no", "n_games")
         games = plan.page_games(chosen, genres).drop("id").withColumn("block", _block())
-        _write_partitions(_with_markers(sizes, touched), f"{store}/pages", ["genre_id", "block"])
-        _write_partitions(_with_markers(games, touched), f"{store}/games", ["genre_id", "block"])
+        _write_partitions(_with_markers(sizes, touched).repartition(*BLOCK), f"{store}/pages", BLOCK)
+        _write_partitions(_with_markers(games, touched).repartition(*BLOCK), f"{store}/games", BLOCK)
     finally:
         chosen.unpersist()
 

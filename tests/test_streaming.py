@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
@@ -69,6 +70,8 @@ def test_page_stream_restarts_and_matches_one_shot_ingestion(spark):
     assert rows_of(got) == rows_of(expected)
     assert {r.name for r in got.where("genre_id = 1").collect()} == {"a", "b", "c", "c2", "c3", "d", "e"}
     assert got.where("genre_id = 5").count() == 0
+    block = f"{base}/store/games/genre_id=1/block=0".removeprefix("file:")
+    assert len([f for f in os.listdir(block) if f.endswith(".parquet")]) == 1
     assert [r.reason for r in page_stream.read_quarantine(spark, f"{base}/store").collect()] == ["not_json"]
 
 
