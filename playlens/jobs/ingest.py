@@ -10,8 +10,6 @@ from playlens.session import scratch_path
 from playlens.sources.csv_io import write_partitioned_csv
 from playlens.sources.tables import read_table
 
-CATEGORY_PREFIX = "category_"
-
 
 def _parsed(spark: SparkSession, tables: str) -> DataFrame:
     return plan.parse_fetches(read_table(spark, tables, "listing_pages"))
@@ -23,21 +21,26 @@ def ingested(spark: SparkSession, tables: str) -> DataFrame:
     return plan.ingest_games(chosen, read_table(spark, tables, "genre_labels"))
 
 
-def write_ingested(games: DataFrame, folder: str, prefix: str = CATEGORY_PREFIX) -> str:
+def write_ingested(games: DataFrame, folder: str) -> str:
     """Write the typed games as a parquet table and as CSV with a header, one folder per
-    genre named ``prefix`` + label without ``/``; returns the parquet path."""
+    genre named ``category=`` + label without ``/``; returns the parquet path."""
     table = f"{folder}/games"
     games.write.parquet(table)
     stored = games.sparkSession.read.parquet(table)
-    write_partitioned_csv(stored.withColumn("category", plan.category_slug(stored["type"], prefix)), f"{folder}/csv", "category")
+    write_partitioned_csv(stored.withColumn("category", plan.category_slug(stored["type"], "")), f"{folder}/csv", "category")
     return table
 
 
 def ingest_listing_pages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Ingest the fetches, write the catalog (parquet and per-genre CSV), return it."""
+    """Ingest the fetches, write the catalog (parquet and per-genre CSV) and the quarantine of unusable
+    fetches beside it, return the catalog.  Every fetch is read and parsed once."""
     folder = output or scratch_path(spark, "ingested")
-    table = write_ingested(ingested(spark, tables), folder)
-    return spark.read.parquet(table)
+    staged = scratch_path(spark, "parsed-fetches")
+    _parsed(spark, tables).write.parquet(staged)
+    parsed = spark.read.parquet(staged)
+    plan.quarantine_bad_pages(parsed).write.parquet(f"{folder}/quarantine")
+    games = plan.ingest_games(plan.choose_pages(parsed), read_table(spark, tables, "genre_labels"))
+    return spark.read.parquet(write_ingested(games, folder))
 
 
 def quarantine_bad_pages(spark: SparkSession, tables: str) -> DataFrame:

@@ -97,7 +97,7 @@ def test_written_catalog_survives_a_csv_round_trip(spark, fetches):
     jobs.write_ingested(games, folder)
     local = folder.removeprefix("file:")
     folders = sorted(f for f in os.listdir(f"{local}/csv") if f.startswith("category="))
-    assert folders == ["category=__HIVE_DEFAULT_PARTITION__", "category=category_Action", "category=category_MusicRhythm"]
+    assert folders == ["category=Action", "category=MusicRhythm", "category=__HIVE_DEFAULT_PARTITION__"]
     back = (
         spark.read.options(**CSV_OPTIONS).option("header", "true").option("multiLine", "true")
         .schema("genre_id int, type string, page_no int, pos int, id bigint, name string, star double, "
@@ -117,3 +117,12 @@ def test_written_catalog_survives_a_csv_round_trip(spark, fetches):
 def test_matches_reference_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     assert rows_of(getattr(jobs, name)(spark, tables)) == sql_rows(tables, getattr(sql, f"{name.upper()}_SQL"))
+
+
+def test_ingestion_writes_its_quarantine(spark, fetches, monkeypatch):
+    pages, genres = fetches
+    monkeypatch.setattr(jobs, "read_table", lambda spark, tables, name: {"listing_pages": pages, "genre_labels": genres}[name])
+    folder = scratch_path(spark, "ingest-quarantine")
+    assert jobs.ingest_listing_pages(spark, "", folder).count() > 0
+    bad = jobs.quarantine_bad_pages(spark, "").collect()
+    assert bad and sorted(map(str, spark.read.parquet(f"{folder}/quarantine").collect())) == sorted(map(str, bad))
