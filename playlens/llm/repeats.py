@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.sketch import CountMin, as_bytes, count_min
-from playlens.llm.texts import SequenceHasher, map_texts, word_hashes
+from playlens.llm.texts import SequenceHasher, map_texts, mix, word_hashes
 
 SKETCH_BITS = 26
 
@@ -49,7 +49,8 @@ class Windows:
             place = np.where(later, place[step:], place[:-step])
             least = np.where(later, least[step:], least[:-step])
             span += step
-        return self.hasher.windows(prefix, self.size), least, place
+        # The smallest of many hashes is a small number; mixed again, they spread over the whole sketch.
+        return self.hasher.windows(prefix, self.size), mix(least), place
 
     def places(self, text: bytes) -> np.ndarray:
         """The hash of each sequence that stands for a window, once per place."""
