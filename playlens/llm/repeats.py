@@ -25,6 +25,7 @@ from playlens.llm.sketch import CountMin, as_bytes, count_min
 from playlens.llm.texts import SequenceHasher, map_texts, mix, word_hashes
 
 SKETCH_BITS = 26
+ROWS_AT_ONCE = 100_000  # suspected windows that a task holds before it hands them on
 
 
 class Windows:
@@ -62,18 +63,25 @@ def _suspects(docs: DataFrame, sketch, size: int, id_col: str, text_col: str) ->
     """``(key, at, window, part)`` of every window that the sketch takes for repeated.  ``part`` is half
     of the hash of the sequence that stands for the window: with it, no two different windows are taken for one."""
 
+    def rows(ids: pa.Array, found: list[tuple[np.ndarray, ...]]) -> dict[str, pa.Array]:
+        row, at, window, least = (np.concatenate(x) for x in zip(*found))
+        part = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        return {"key": ids.take(pa.array(row)), "at": pa.array(at, pa.int32()), "window": pa.array(window.view(np.int64)), "part": pa.array(part)}
+
     def task(batches: Iterator) -> Iterator[dict[str, pa.Array]]:
         windows = Windows(size)
         for ids, texts in batches:
-            found, lengths = [], []
-            for text in texts:
+            found, n = [], 0
+            for row, text in enumerate(texts):
                 window, least, _ = windows(text.split())
                 at = np.flatnonzero(sketch.value.level(least) > 0)
-                found.append((at, window[at], least[at]))
-                lengths.append(len(at))
-            row = pa.array(np.repeat(np.arange(len(texts)), lengths), pa.int64())
-            at, window, least = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.uint64)] * 3
-            yield {"key": ids.take(row), "at": pa.array(at, pa.int32()), "window": pa.array(window.view(np.int64)), "part": pa.array((least >> np.uint64(32)).astype(np.uint32).view(np.int32))}
+                found.append((np.full(len(at), row), at, window[at], least[at]))
+                n += len(at)
+                if n > ROWS_AT_ONCE:
+                    yield rows(ids, found)
+                    found, n = [], 0
+            if n:
+                yield rows(ids, found)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs, task, f"key {kind}, at int, window bigint, part int", id_col, text_col)
