@@ -30,6 +30,7 @@ SKETCH_BITS = 27
 BITMAP_WORDS = 16
 LIST_BLOCK = 2000
 MOST_ALIKE = 3
+ROWS_AT_ONCE = 1000  # sets that a task holds before it hands them on
 
 
 class Shingler:
@@ -60,7 +61,7 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: s
 
     def task(batches: Iterator) -> Iterator[dict[str, pa.Array]]:
         shingler = Shingler(n)
-        for ids, texts in batches:
+        for ids, start, texts in ((ids, i, texts[i : i + ROWS_AT_ONCE]) for ids, texts in batches for i in range(0, len(texts), ROWS_AT_ONCE)):
             rows = []
             for text in texts:
                 s = shingler(text)
@@ -76,7 +77,7 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: s
                         row |= {"shingles": s.tobytes(), "first": first.view(np.int64).tolist(), "bitmap": _bitmap(s)}
                 rows.append(row)
             kinds = {"n_shingles": pa.int64(), "set": pa.binary(), "shingles": pa.binary(), "first": pa.list_(pa.int64()), "bitmap": pa.binary()}
-            yield {"doc_id": ids} | {c: pa.array([r[c] for r in rows], k) for c, k in kinds.items()}
+            yield {"doc_id": ids.slice(start, len(rows))} | {c: pa.array([r[c] for r in rows], k) for c, k in kinds.items()}
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs, task, f"doc_id {kind}, n_shingles bigint, set binary, shingles binary, first array<bigint>, bitmap binary", id_col, text_col)
@@ -161,7 +162,13 @@ def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets overlap enough, by comparing the whole sets."""
+    """The pairs whose sets overlap enough, by comparing the whole sets.  Pairs are written first: Spark then knows
+    their size, and where they are few, only the sets that they name move."""
+    spark, path = sets.sparkSession, scratch_path(sets.sparkSession, "pairs")
+    pairs.write.parquet(path)
+    pairs = spark.read.parquet(path)
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    sets = sets.select("set", "shingles").join(named, "set", "left_semi").dropDuplicates(["set"])
     left, right = (sets.select(F.col("set").alias(c), F.col("shingles").alias(s)) for c, s in (("a", "of_a"), ("b", "of_b")))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,17 +197,18 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     shingle_sets(docs, n, percent, id_col, text_col, sketch_bits).write.parquet(f"{base}/sets")
     written = spark.read.parquet(f"{base}/sets")
 
-    written.where("first is not null").drop("doc_id").dropDuplicates(["set"]).write.parquet(f"{base}/distinct")
+    whole = written.where("first is not null")  # equal sets once for each document; they stay where they are until a pair needs them
+    whole.drop("doc_id", "shingles").dropDuplicates(["set"]).write.parquet(f"{base}/distinct")
     sets = spark.read.parquet(f"{base}/distinct")
     lists = sets.select(F.explode("first").alias("token"), "n_shingles", "set", "bitmap")
 
-    _linked(_candidates(lists.withColumn("group", F.col("set")), percent, False), sets, percent).write.parquet(f"{base}/first")
+    _linked(_candidates(lists.withColumn("group", F.col("set")), percent, False), whole, percent).write.parquet(f"{base}/first")
     first = spark.read.parquet(f"{base}/first")
     components(first).write.parquet(f"{base}/groups")
     groups = spark.read.parquet(f"{base}/groups").select(F.col("node").alias("set"), F.col("component").alias("found"))
     grouped = sets.join(groups, "set", "left").withColumn("group", F.coalesce("found", "set"))
     grouped = grouped.select(F.explode("first").alias("token"), "n_shingles", "set", "bitmap", "group")
-    _linked(_candidates(grouped, percent, True), sets, percent).write.parquet(f"{base}/second")
+    _linked(_candidates(grouped, percent, True), whole, percent).write.parquet(f"{base}/second")
 
     components(first.union(spark.read.parquet(f"{base}/second"))).write.parquet(f"{base}/components")
     found = spark.read.parquet(f"{base}/components").select(F.col("node").alias("set"), "component")

@@ -77,20 +77,26 @@ def count_min(
         if size:
             yield flush()
 
+    def finished(block: int, total: np.ndarray) -> pa.RecordBatch:
+        level = np.minimum(np.frexp(np.maximum(total, 1).astype(np.float64))[1] - 1, 15).astype(np.uint8)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int32()), pa.array([(level[::2] | level[1::2] << 4).tobytes()], pa.binary())], names=["block", "cells"]
+        )
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
+        current, total = None, np.zeros(0, np.int64)  # rows come in order of blocks, so one block is held at a time
         for batch in batches:
-            for block, cells in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                new = np.bincount(np.frombuffer(cells, np.uint16), minlength=1 << BLOCK_BITS).astype(np.uint32)
-                counts[block] = counts[block] + new if block in counts else new
-        for block, total in counts.items():
-            level = np.minimum(np.frexp(np.maximum(total, 1).astype(np.float64))[1] - 1, 15).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), pa.array([(level[::2] | level[1::2] << 4).tobytes()], pa.binary())], names=["block", "cells"]
-            )
+            for block, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if block != current:
+                    if current is not None:
+                        yield finished(current, total)
+                    current, total = block, np.zeros(1 << BLOCK_BITS, np.int64)
+                total += np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=1 << BLOCK_BITS)
+        if current is not None:
+            yield finished(current, total)
 
     schema = "block int, cells binary"
-    merged = texts.mapInArrow(sketch, schema).repartition("block").mapInArrow(merge, schema)
+    merged = texts.mapInArrow(sketch, schema).repartition("block").sortWithinPartitions("block").mapInArrow(merge, schema)
     levels = np.zeros(rows << (bits - 1), np.uint8)
     half = 1 << (BLOCK_BITS - 1)
     for row in merged.collect():
