@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import prod
 from typing import NamedTuple
 
@@ -81,6 +81,30 @@ def _card(text: str, change: Change) -> str | None:
     return _digits_into(text, body + str(_check_digit(body)))
 
 
+# The digits in the groups of a card number, where it is not written in one piece.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3)}
+USUAL_CARD = re.compile(r"(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}|\d{3}\1\d{3}\1\d{3}))(?!\d)")
+
+
+def _card_ends(m: re.Match) -> Iterator[int]:
+    """Where a card number that begins at this match may end, since an expiry date, a security code or an
+    address can follow it: first after groups as cards have them, then anywhere else before a
+    separator, and the longest first.  Other groups give way to a usual number that begins among them."""
+    sizes = [len(g) for g in re.split("[ -]", m[0])]
+    ends = [(n, m.start() + sum(sizes[:n]) + n - 1) for n in range(len(sizes), 0, -1) if sum(sizes[:n]) >= 13]
+    usual = [end for n, end in ends if n == 1 or tuple(sizes[:n]) in CARD_GROUPS]
+    yield from usual
+    later = [m.start() + g.start() for g in re.finditer(r"(?<=[ -])\d", m[0])]
+    for _, end in ends:
+        if end not in usual and not any(_usual_card(m.string, at) for at in later if at < end):
+            yield end
+
+
+def _usual_card(text: str, at: int) -> bool:
+    m = USUAL_CARD.match(text, at)
+    return bool(m) and _card(m[0], lambda value, size: value) is not None
+
+
 def _phone(text: str, change: Change) -> str | None:
     digits = "".join(filter(str.isdigit, text))
     keep = len(digits) - 10  # the country code
@@ -134,6 +158,7 @@ class Format(NamedTuple):
     kind: str
     pattern: str
     replace: Callable[[str, Change], str | None]
+    ends: Callable[[re.Match], Iterable[int]] = lambda m: (m.end(),)  # in the order in which they are tried
 
 
 # In this order: the first format whose pattern and validation hold decides.
@@ -143,23 +168,23 @@ FORMATS = [
     Format("date", r"(?<![\d-])\d{4}(?:-\d\d-|/\d\d/)\d\d(?![\d-])", _date),
     Format("social", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _social),
     Format("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
-    Format("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card),
+    Format("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card, _card_ends),
     Format("phone", r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", _phone),
 ]
 
 
 # Every value holds a digit or an at sign, and begins at most in the run of characters before it.
 SPOT = re.compile(r"[\d@]")
-COMPILED = [(f.kind, re.compile(f.pattern), f.replace) for f in FORMATS]
+COMPILED = [(f.kind, re.compile(f.pattern), f.replace, f.ends) for f in FORMATS]
 
 
 def _value_at(text: str, at: int, key: bytes) -> tuple[str, int, str] | None:
     """The first format that holds at this place: its kind, the value's end, the pseudonym."""
-    for kind, pattern, replace in COMPILED:
+    for kind, pattern, replace, ends in COMPILED:
         m = pattern.match(text, at)
-        new = m and replace(m[0], lambda value, size: permute(value, size, key, kind))
-        if new:
-            return kind, m.end(), new
+        for end in ends(m) if m else ():
+            if new := replace(text[at:end], lambda value, size: permute(value, size, key, kind)):
+                return kind, end, new
     return None
 
 

@@ -93,6 +93,19 @@ def test_pseudonyms_keep_formats_and_links(documents):
     assert [[x.kind for x in r.replaced] for r in rows] == [["card", "card", "phone"], ["card", "date"], ["email", "address", "social"], [], [], ["address"]]
 
 
+def test_cards_are_found_beside_other_numbers():
+    # All card numbers, codes and addresses here are made up for the test.
+    alone = {c: pseudonyms.pseudonymize_text(c, KEY)[0] for c in ("4111 1111 1111 1111", "4111111111111111", "3782 822463 10005")}
+    for card, new in alone.items():
+        assert new != card
+        for before, after in [("", " 12/26"), ("", " 123"), ("", " 12/26 123"), ("", "/123"), ("12 ", ""), ("123 ", " 1234"), ("", " 12 26")]:
+            text, found = pseudonyms.pseudonymize_text(before + card + after, KEY)
+            assert text == before + new + after and [f["kind"] for f in found] == ["card"]
+        text, found = pseudonyms.pseudonymize_text(f"{card} 10.0.0.1", KEY)
+        assert text.startswith(new + " ") and "10.0.0.1" not in text and [f["kind"] for f in found] == ["card", "address"]
+    assert pseudonyms.pseudonymize_text("41111111 11111111 123", KEY)[0].endswith(" 123")
+
+
 def test_encoding_matches_the_tokenizer_on_whole_texts(sample, documents):
     definition = jobs.tokenizer()
     whole = Tokenizer.from_str(definition)
