@@ -7,7 +7,7 @@ it back, so that a lost executor never costs more than the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm import bpe, exact, jaccard, jobs, mixing, quality
@@ -20,11 +20,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(quality.scorer(jobs.quality_model(spark, sf_dir), spark) >= jobs.QUALITY_THRESHOLD)
 
 
+def _of_row(rows: DataFrame) -> Column:
+    """Whether a document is the one that a row of ``(__id, __version)`` names."""
+    return F.col("doc_id").eqNullSafe(rows["__id"]) & (exact.text_version() == rows["__version"])
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts keep the one with the largest id.  Documents without an id always stay."""
-    copies = exact.versioned_groups(docs).where("not kept").select(F.col("doc_id").alias("__id"), F.col("version").alias("__version"))
-    is_copy = (F.col("doc_id") == F.col("__id")) & (exact.text_version() == F.col("__version"))
-    return docs.join(copies, is_copy, "left_anti")
+    """Of documents with equal texts keep one row, of those with the largest id.  A row without an id
+    stays only where no equal text has one."""
+    names = [F.col("doc_id").alias("__id"), F.col("version").alias("__version")]
+    base = scratch_path(spark, "copies")
+    exact.versioned_groups(docs).where("not kept").select(*names).write.parquet(f"{base}/other-ids")
+    # Rows that are equal in id and text too are rare, and only their texts move to be compared.
+    rows = docs.select("doc_id", exact.text_version().alias("version")).groupBy("doc_id", "version").count()
+    rows.where("count > 1").select(*names).write.parquet(f"{base}/same-id")
+    copies, repeated = spark.read.parquet(f"{base}/other-ids"), spark.read.parquet(f"{base}/same-id")
+    rest = docs.join(copies, _of_row(copies), "left_anti")
+    once = rest.join(repeated, _of_row(repeated), "left_semi").withColumn("__version", exact.text_version())
+    once = once.dropDuplicates(["doc_id", "__version"]).drop("__version")
+    return rest.join(repeated, _of_row(repeated), "left_anti").unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

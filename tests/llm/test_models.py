@@ -89,6 +89,16 @@ def test_pipeline_keeps_good_single_documents(spark, data_root):
     assert len(texts) == len(set(texts))
 
 
+def test_one_row_stays_of_equal_texts(spark, documents):
+    texts = ["a", "a", "a", "b", "b", "c", "c", "d", "e", None, ""]
+    ids = [1, 1, 2, 3, 3, None, None, None, 5, 6, 6]
+    for more in (0, 1000):
+        out = corpus_pipeline.drop_exact_copies(spark, documents(texts + ["e"] * more, ids + [5] * more), "")
+        assert sorted(((r.doc_id, r.text or "") for r in out.collect()), key=str) == [(2, "a"), (3, "b"), (5, "e"), (6, ""), (None, "c"), (None, "d")]
+    out = corpus_pipeline.drop_exact_copies(spark, documents(["a", "a"], [None, 4]), "")
+    assert [(r.doc_id, r.text) for r in out.collect()] == [(4, "a")]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_no_rows(spark, data_root, name, stage):
     tables = f"{data_root}/odd"
