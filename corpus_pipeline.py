@@ -42,9 +42,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id.  Documents without an id always stay."""
-    copies = jaccard.similar_groups(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies keep the document with the smallest id; different texts under one id are
+    different documents.  One without an id stays only where no near copy has one."""
+    # In this order the smallest of a group is the one that stays.
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", exact.text_version().alias("version"))
+    groups = jaccard.similar_groups(docs.select(document.alias("document"), "text"), id_col="document")
+    path = scratch_path(spark, "near-copies")
+    names = [F.col("doc_id.doc_id").alias("__id"), F.col("doc_id.version").alias("__version")]
+    groups.where("component_id != doc_id").select(*names).write.parquet(path)
+    copies = spark.read.parquet(path)
+    return docs.join(copies, _of_row(copies), "left_anti")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -99,6 +99,15 @@ def test_one_row_stays_of_equal_texts(spark, documents):
     assert [(r.doc_id, r.text) for r in out.collect()] == [(4, "a")]
 
 
+def test_near_copies_are_told_apart_under_one_id(spark, documents):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(100)) for x in "abcd")
+    texts = [a, a + " end", b, c, c + " end", d, d + " end", d + " stop", "alone", None]
+    ids = [1, 2, 2, 3, 3, None, None, 4, None, None]
+    rows = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, documents(texts, ids), "").collect()]
+    assert len(rows) == 6 and len([i for i, t in rows if i == 3 and t.startswith(c)]) == 1
+    assert {(1, a), (2, b), (4, d + " stop"), (None, "alone"), (None, None)} < set(rows)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_no_rows(spark, data_root, name, stage):
     tables = f"{data_root}/odd"
