@@ -1,7 +1,7 @@
 """Pseudonyms for personal data that keep its format.
 
 Numbers and dates in a text are validated (card numbers by their check digit, dates by the
-calendar, addresses by their ranges), then permuted with a keyed Feistel network over exactly
+calendar, bank accounts by their check number, addresses by their ranges), then permuted with a keyed Feistel network over exactly
 the values of their format.  The pseudonym of a card number is again a valid card number of that
 length, and so on.  The permutation depends on the value and the key alone, so equal values get
 equal pseudonyms in all documents, and whoever holds the key can undo them.
@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from math import prod
 from typing import NamedTuple
 
@@ -131,6 +133,68 @@ def _date(text: str, change: Change) -> str | None:
     return datetime.date.fromordinal(FIRST_DAY + change(day, DAYS)).strftime(f"%Y{separator}%m{separator}%d")
 
 
+@cache
+def _days(late: bool, digits: tuple[bool, bool] | None) -> list[int]:
+    """The days that can stand for each other in a short date: those after the 12th tell which part is the month,
+    and where zeros are left out, days and months of one digit stay so."""
+    dates = ((n, datetime.date.fromordinal(FIRST_DAY + n)) for n in range(DAYS))
+    return [n for n, d in dates if (d.day > 12) == late and digits in (None, (d.day < 10, d.month < 10))]
+
+
+def _short_date(text: str, change: Change) -> str | None:
+    """A date with the year last.  The month is the first part if the second is above 12; if both can be the
+    month, so they can in the pseudonym."""
+    first, separator, second, _, year = re.split("([./-])", text)
+    month_first = int(second) > 12
+    day, month = (second, first) if month_first else (first, second)
+    try:
+        date = datetime.date(int(year), int(month), int(day))
+    except ValueError:
+        return None
+    if not 0 <= date.toordinal() - FIRST_DAY < DAYS:
+        return None
+    days = _days(date.day > 12, (date.day < 10, date.month < 10) if 1 in (len(day), len(month)) else None)
+    place = bisect_left(days, date.toordinal() - FIRST_DAY)
+    new = datetime.date.fromordinal(FIRST_DAY + days[change(place, len(days))])
+    parts = [str(new.day).zfill(len(day)), str(new.month).zfill(len(month))]
+    return separator.join([*(reversed(parts) if month_first else parts), str(new.year)])
+
+
+def _run_ends(m: re.Match) -> Iterator[int]:
+    """The ends of all runs of digits and capitals in a match, the last first."""
+    return (m.start() + run.end() for run in reversed(list(re.finditer(r"[\dA-Z]+", m[0]))))
+
+
+# Country codes have one digit (1 and 7), two (these) or three.
+TWO_DIGIT_CODES = set("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+# Digits after the country code, where all numbers of a country have equally many.
+NATIONAL_DIGITS = {"1": 10, "7": 10, "33": 9, "34": 9}
+
+
+def _international(text: str, change: Change) -> str | None:
+    begin = 1 if text[0] == "+" else 2
+    places = [i for i, c in enumerate(text) if i >= begin and c.isdigit() and text[i - 1 : i + 2] != "(0)"]
+    digits = "".join(text[i] for i in places)
+    keep = 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3
+    n = len(digits) - keep
+    if not 8 <= len(digits) <= 15 or n != NATIONAL_DIGITS.get(digits[:keep], n):
+        return None
+    out = list(text)
+    for i, c in zip(places[keep:], f"{change(int(digits[keep:]), 10**n):0{n}}"):
+        out[i] = c
+    return "".join(out)
+
+
+def _iban(text: str, change: Change) -> str | None:
+    def check(account: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in account.replace(' ', '') + text[:2] + '00')) % 97:02}"
+
+    if len(text.replace(" ", "")) < 15 or check(text[4:]) != text[2:4]:
+        return None
+    account = _spelled(text[4:], change)
+    return text[:2] + check(account) + account
+
+
 def _social(text: str, change: Change) -> str | None:
     area, group, serial = text.split("-")
     if area in ("000", "666") or area[0] == "9" or group == "00" or serial == "0000":
@@ -165,9 +229,17 @@ class Format(NamedTuple):
 FORMATS = [
     Format("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
     Format("secret", r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])", _hex),
+    Format("iban", r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _iban, _run_ends),
     Format("date", r"(?<![\d-])\d{4}(?:-\d\d-|/\d\d/)\d\d(?![\d-])", _date),
+    Format("date", r"(?<!\d)(?<!\d[./-])\d{1,2}([./-])\d{1,2}\1\d{4}(?![./-]?\d)", _short_date),
     Format("social", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _social),
     Format("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
+    Format(
+        "phone",
+        r"(?<![\d+])(?:\+|00(?=[1-9]\d{0,2} ))[1-9]\d{0,2}(?: ?\(\d{1,5}\))?(?:[ ./-]?\d){4,14}(?![./-]?\d)",
+        _international,
+        _run_ends,
+    ),
     Format("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card, _card_ends),
     Format("phone", r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", _phone),
 ]

@@ -106,6 +106,35 @@ def test_cards_are_found_beside_other_numbers():
     assert pseudonyms.pseudonymize_text("41111111 11111111 123", KEY)[0].endswith(" 123")
 
 
+def test_dates_phones_and_accounts_of_several_countries():
+    # All personal data here is made up for the test.
+    values = {
+        "date": ["31.12.1999", "12/31/1999", "31/12/1999", "03/04/2001", "5.12.1980", "1.2.1980", "7-10-2010"],
+        "phone": ["+33 1 23 45 67 89", "+49 30 12345678", "+49 (0)30 12345678", "+34 912 345 678", "+33123456789", "0049 30 12345678", "+1 017 5557713"],
+        "iban": ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606"],
+    }
+    for kind, texts in values.items():
+        for value in texts:
+            new = pseudonyms.pseudonymize_text(value, KEY)[0]
+            assert new != value and re.sub(r"\d", "0", re.sub("[A-Z]", "A", new)) == re.sub(r"\d", "0", re.sub("[A-Z]", "A", value))
+            assert pseudonyms.pseudonymize_text(new, KEY)[1] == [{"kind": kind, "start": 0, "length": len(value)}]
+            for before, after in [("(", ")."), ("x: ", " BIC"), ("", ", 12/26")]:
+                assert pseudonyms.pseudonymize_text(before + value + after, KEY)[0] == before + new + after
+    text, found = pseudonyms.pseudonymize_text("+49 30 12345678 31.12.1999", KEY)
+    assert [f["kind"] for f in found] == ["phone", "date"]
+    assert pseudonyms.pseudonymize_text("+33 1 23 45 67 89 12", KEY)[0].endswith(" 12")
+    for other in ("31.13.1999", "30.02.2000", "DE88 3704 0044 0532 0130 00"[:12], "1.2.1999.4.5", "+33 1 23", "version 10.12.3"):
+        assert pseudonyms.pseudonymize_text(other, KEY) == (other, [])
+
+
+def test_short_dates_can_be_undone():
+    for style in ("{d:02}.{m:02}.{y}", "{d}/{m}/{y}", "{m:02}/{d:02}/{y}"):
+        dates = {style.format(d=d, m=m, y=2001) for d in range(1, 29) for m in range(1, 13)}
+        new = {d: pseudonyms.pseudonymize_text(d, KEY)[0] for d in dates}
+        back = lambda value, size: pseudonyms.permute(value, size, KEY, "date", inverse=True)
+        assert all(pseudonyms._short_date(n, back) == d for d, n in new.items())
+
+
 def test_encoding_matches_the_tokenizer_on_whole_texts(sample, documents):
     definition = jobs.tokenizer()
     whole = Tokenizer.from_str(definition)
