@@ -2,7 +2,8 @@
 
 Function words (articles, prepositions, auxiliary verbs) are spread evenly over running text and
 rare in menus and tables.  Each one is an anchor, and the next two content words after it form
-its signature.  A fingerprint is the set of a text's signatures, and two texts are as alike as
+its signature.  So that menus, tables and other languages are fingerprinted throughout as well, every
+word whose checksum is divisible by four is an anchor too, in all texts alike.  A fingerprint is the set of a text's signatures, and two texts are as alike as
 their sets are by Jaccard similarity.  Everything here is column expressions and joins.
 """
 
@@ -21,6 +22,7 @@ ANCHORS = (
     "con del el los las no para por se su y"
 ).split()
 START = "^"  # the beginning of a text counts as an anchor, so that every text with a content word has a signature
+ANCHOR_EVERY = 4  # one in so many of all distinct words is an anchor by its checksum
 PER_BUCKET = 1000
 
 
@@ -29,11 +31,14 @@ def signatures(text: Column) -> Column:
 
     Runs of more than eight anchors in a row, which only junk has, are not looked through.
     """
-    words = F.concat(F.lit(f" {START} "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    anchor = "(?:" + "|".join(ANCHORS) + ")"
-    content = rf"(?:{anchor} ){{0,8}}+(?!{anchor} )[^ ^]+ "
+    plain = F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " ")
+    # A mark at its end makes a word an anchor; it stays a content word for the anchors before it.
+    marked = F.transform(plain, lambda w: F.when((w != "") & (F.crc32(w) % ANCHOR_EVERY == 0), F.concat(w, F.lit("^"))).otherwise(w))
+    words = F.concat(F.lit(f" {START} "), F.array_join(marked, " "), F.lit(" "))
+    anchor = r"(?:(?:" + "|".join(ANCHORS) + r")\^?)"
+    content = rf"(?:{anchor} ){{0,8}}+(?!{anchor} )[^ ^]+\^? "
     # A look-ahead, since signatures overlap: the match itself is the empty place before an anchor.
-    chains = F.regexp_extract_all(words, F.lit(rf"(?<= )(?=((?:\^|{anchor}) +{content}(?:{content})?))"), F.lit(1))
+    chains = F.regexp_extract_all(words, F.lit(rf"(?<= )(?=((?:\^|{anchor}|[^ ^]+\^) +{content}(?:{content})?))"), F.lit(1))
     inner = rf"(?<= )(?:{anchor} )+"
     return F.array_sort(F.array_distinct(F.transform(chains, lambda c: (F.crc32(F.regexp_replace(c, inner, "")) - F.lit(1 << 31)).cast("int"))))
 
@@ -53,7 +58,7 @@ def with_next(rows: DataFrame, id_col: str, columns: list[str], prepare: Callabl
     """``prepare`` the rows and add ``next_<column>`` from the row with the next smaller id; the smallest id is followed by the largest.
 
     Rows are cut into buckets of about a thousand neighbouring ids, and each bucket also gets the first row
-    of the one that follows, so no task sorts more than a bucket.
+    of the one that follows, so no task sorts more than a bucket.  ``prepare`` runs after rows have moved, so what it adds does not move.
     """
     ids = rows.select(F.col(id_col).alias("id"))
     n, low, high = ids.agg(F.count("id"), F.min("id"), F.max("id")).first()
@@ -62,10 +67,11 @@ def with_next(rows: DataFrame, id_col: str, columns: list[str], prepare: Callabl
     tops = ids.groupBy(bucket.alias("bucket")).agg(F.max("id").alias("top"))
     follows = F.coalesce(F.lead("top").over(Window.orderBy(F.desc_nulls_last("bucket"))), F.lit(high))
     guests = tops.select(F.col("bucket").alias("host"), follows.alias("id"))
-    own = prepare(rows).withColumn("id", F.col(id_col)).withColumn("host", bucket).withColumn("guest", F.lit(False))
-    visiting = prepare(rows.withColumn("id", F.col(id_col)).join(guests, "id")).withColumn("guest", F.lit(True))
+    own = rows.withColumn("id", F.col(id_col)).withColumn("host", bucket).withColumn("guest", F.lit(False))
+    visiting = rows.withColumn("id", F.col(id_col)).join(guests, "id").withColumn("guest", F.lit(True))
     order = Window.partitionBy("host").orderBy("guest", F.desc_nulls_last("id"), *columns)
-    both = own.unionByName(visiting).select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
+    together = prepare(own.unionByName(visiting).repartition("host"))
+    both = together.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
     return both.where(~F.col("guest")).drop("id", "host", "guest")
 
 

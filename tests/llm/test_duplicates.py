@@ -119,6 +119,17 @@ def test_signatures_follow_anchors(spark):
     assert count("de " * 5000 + "casa") <= 2
 
 
+def test_texts_without_function_words_are_fingerprinted_throughout(spark):
+    rng = random.Random(4)
+    for letters in ("bcdfgklmrst", "абвгдежзик"):
+        word = lambda: "".join(rng.choice(letters) for _ in range(6))
+        start, middle, end, other = (" ".join(word() for _ in range(n)) for n in (2, 60, 30, 90))
+        rows = [(f"{start} {middle} {end}", f"{start} {middle} {other[:200]}", f"{start} {other}")]
+        a, b, c = (spotsigs.signatures(spotsigs.F.col(x)) for x in "abc")
+        got = spark.createDataFrame(rows, "a string, b string, c string").select(spotsigs.F.size(a), spotsigs.likeness(a, b), spotsigs.likeness(a, c)).first()
+        assert got[0] > 10 and 0.3 < got[1] < 1 and got[2] < 0.1
+
+
 def test_fingerprints_of_texts_and_edits(spark, data_root, sample):
     for folder, docs in sample.items():
         rows = sorted(((r.doc_id, r.text or "") for r in docs.select("doc_id", "text").collect()), reverse=True)
