@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import bpe, exact, jaccard, licenses, mixing, pseudonyms, quality, repeats, sharding, spotsigs
+from playlens.llm import bpe, exact, jaccard, licenses, mixing, pseudonyms, quality, repeats, sharding, spotsigs, urls
 from playlens.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
@@ -15,6 +15,8 @@ TRAINING_DOCUMENTS = 3000  # the largest number of labelled documents that train
 SHARDS = {f"shard-{i:03}": 1 for i in range(256)}
 LANGUAGE_TARGETS = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
 TOKENIZER = "word_bpe_49k.json"
+# Host, path prefix and verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 # Pseudonyms can be undone by whoever knows the key; set your own where texts are published.
 PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "replace this key before use").encode()
 
@@ -133,3 +135,9 @@ def spot_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         spotsigs.likeness(own, edited).alias("near_edited"),
         spotsigs.likeness(own, F.col("next_signatures")).alias("near_next"),
     )
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the URL rules let each page in."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(read_table(spark, tables, "pages"), rules).drop("url")
