@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import bpe, exact, jaccard, licenses, mixing, pseudonyms, quality, repeats, sharding, spotsigs, urls
+from playlens.llm import bpe, exact, jaccard, licenses, mixing, phrases, pseudonyms, quality, repeats, sharding, spotsigs, urls
 from playlens.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
@@ -141,3 +141,8 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the URL rules let each page in."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge_urls(read_table(spark, tables, "pages"), rules).drop("url")
+
+
+def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(_documents(spark, tables), least=30, top=2000, covered=80)
