@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,28 +37,35 @@ def genre_documents(spark: SparkSession, tables: str, pattern: str) -> DataFrame
     )
 
 
-def fit_genre_classifier(spark: SparkSession, tables: str) -> tuple[PipelineModel, DataFrame]:
+def fit_genre_classifier(spark: SparkSession, tables: str) -> tuple[plan.BayesModel, DataFrame]:
     """The genre model fitted on the training games, and its test-row predictions."""
     docs = _materialized(genre_documents(spark, tables, _pattern(spark, tables)), "genre-documents")
     return plan.train_and_predict(docs, "doc_id")
 
 
-def genre_review_classifier(spark: SparkSession, tables: str) -> DataFrame:
-    """Predicted genre and its probability for every held-out catalog game."""
-    return fit_genre_classifier(spark, tables)[1]
+def genre_review_classifier(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Predicted genre and its probability for every held-out catalog game.  Both the predictions and how
+    good they are (``evaluation``: precision, recall and accuracy) are written under ``folder``."""
+    folder = folder or scratch_path(spark, "genre-predictions")
+    fit_genre_classifier(spark, tables)[1].write.parquet(f"{folder}/predictions")
+    predictions = spark.read.parquet(f"{folder}/predictions")
+    plan.evaluation(predictions).write.parquet(f"{folder}/evaluation")
+    return predictions
 
 
 def genre_classifier_evaluation(spark: SparkSession, tables: str) -> DataFrame:
     """Per-genre precision and recall on the held-out games, and overall accuracy."""
-    return plan.evaluation(genre_review_classifier(spark, tables))
+    folder = scratch_path(spark, "genre-predictions")
+    genre_review_classifier(spark, tables, folder)
+    return spark.read.parquet(f"{folder}/evaluation")
 
 
 def score_new_listings(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
     """Save the genre model, reload it from its folder and predict every ingested game."""
     model, _ = fit_genre_classifier(spark, tables)
     folder = model_folder or scratch_path(spark, "genre-model")
-    model.write().save(folder)
-    reloaded = PipelineModel.load(folder)
+    model.save(folder)
+    reloaded = plan.BayesModel.load(spark, folder)
     games = ingest_jobs.ingested(spark, tables).select(
         "genre_id", "page_no", "pos", "type", segment_text("content", _pattern(spark, tables)).alias("tokens")
     )

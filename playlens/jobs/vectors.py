@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from playlens.functions.text import segment_text
 from playlens.plans import catalog as catalog_plan
 from playlens.plans import corpus as corpus_plan
 from playlens.plans import reviews as review_plan
+from playlens.plans import skipgram
 from playlens.plans import vectors as plan
 from playlens.session import scratch_path
 from playlens.sources.tables import read_table
@@ -34,31 +34,21 @@ def review_corpus(spark: SparkSession, tables: str, pattern: str) -> DataFrame:
     return reviews.select("content_id", segment_text("content", pattern).alias("tokens"))
 
 
-def _train_and_save(docs: DataFrame, folder: str) -> Word2VecModel | None:
-    model = plan.train_word2vec(docs)
-    if model is None:
-        return None
-    model.write().save(folder)
-    return Word2VecModel.load(folder)
+def _train(docs: DataFrame, folder: str) -> DataFrame:
+    """Segment once, into a scratch table, and train on it."""
+    tokens = scratch_path(docs.sparkSession, "segmented")
+    docs.select("tokens").write.parquet(tokens)
+    return skipgram.train(docs.sparkSession.read.parquet(tokens), folder)
 
 
-def genre_vector_model(spark: SparkSession, tables: str, file_nos: Sequence[int] = (1,), model_folder: str | None = None) -> Word2VecModel | None:
-    """Train word vectors on one genre's reviews, save the model and return it as reloaded
-    (None when no word is frequent enough to train)."""
-    folder = model_folder or scratch_path(spark, "word-vectors")
-    return _train_and_save(genre_corpus(spark, tables, _pattern(spark, tables), file_nos), folder)
-
-
-def train_word_vectors(spark: SparkSession, tables: str, file_nos: Sequence[int] = (1,)) -> DataFrame:
-    """The vector of every word seen at least five times in the chosen genre's reviews."""
-    return plan.vector_table(genre_vector_model(spark, tables, file_nos), spark)
+def train_word_vectors(spark: SparkSession, tables: str, file_nos: Sequence[int] = (1,), model_folder: str | None = None) -> DataFrame:
+    """The vector of every word seen at least five times in the chosen genre's reviews, as saved under ``model_folder``."""
+    return _train(genre_corpus(spark, tables, _pattern(spark, tables), file_nos), model_folder or scratch_path(spark, "word-vectors"))
 
 
 def train_review_vectors(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:
-    """The vector of every word seen at least five times in the user reviews."""
-    folder = model_folder or scratch_path(spark, "review-vectors")
-    docs = review_corpus(spark, tables, _pattern(spark, tables)).select("tokens")
-    return plan.vector_table(_train_and_save(docs, folder), spark)
+    """The vector of every word seen at least five times in the user reviews, as saved under ``model_folder``."""
+    return _train(review_corpus(spark, tables, _pattern(spark, tables)), model_folder or scratch_path(spark, "review-vectors"))
 
 
 def most_frequent_word(spark: SparkSession, tables: str, vectors: DataFrame, file_nos: Sequence[int] = (1,)) -> str:
@@ -74,17 +64,17 @@ def most_frequent_word(spark: SparkSession, tables: str, vectors: DataFrame, fil
 def word_synonyms(spark: SparkSession, tables: str, word: str | None = None, k: int = 10) -> DataFrame:
     """The ``k`` words closest by cosine to ``word`` (by default the corpus' most frequent
     word with a vector)."""
-    vectors = plan.vector_table(genre_vector_model(spark, tables), spark)
+    vectors = train_word_vectors(spark, tables)
     query = word if word is not None else most_frequent_word(spark, tables, vectors)
     return plan.synonyms(vectors, query, k)
 
 
 def all_word_synonyms(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` nearest words of every word with a trained vector."""
-    return plan.nearest_words(plan.vector_table(genre_vector_model(spark, tables), spark), k)
+    return plan.nearest_words(train_word_vectors(spark, tables), k)
 
 
 def embed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every typed user review embedded as the mean of its words' genre-trained vectors."""
-    model = genre_vector_model(spark, tables)
-    return plan.embed(model, review_corpus(spark, tables, _pattern(spark, tables)), ["content_id"])
+    vectors = train_word_vectors(spark, tables)
+    return plan.embed(vectors, review_corpus(spark, tables, _pattern(spark, tables)), ["content_id"])

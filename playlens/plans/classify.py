@@ -1,35 +1,47 @@
-"""TF-IDF naive Bayes text classifiers as Spark ML pipelines.
+"""TF-IDF naive Bayes text classifiers, with the fitted model as two tables.
 
 Documents arrive as ``(key, label, tokens)``.  Each is assigned to training or test by
 :func:`playlens.plans.catalog.hash_split` of its key, which depends on nothing but the key.
-The fitted model is a :class:`~pyspark.ml.PipelineModel` of
-
-* ``CountVectorizer`` - term counts ``tf`` over the training vocabulary,
-* ``IDF`` - weights ``tf * ln((N + 1) / (df + 1))`` with ``N`` and ``df`` from training rows,
-* ``NaiveBayes`` (multinomial, smoothing 1) - class scores
-  ``ln((n_c + 1) / (N + K)) + sum_t w_t * ln((w_ct + 1) / (w_c + V))``,
-* ``IndexToString`` - the predicted class index back to its label.
-
-Classes are indexed in ascending label order, so a tie in score goes to the first label.
-Vocabulary and IDF are fitted on training rows only.  The vocabulary and the class-by-term
-weight matrix are the model: they are built by distributed aggregations and held by the
-driver, and the vocabulary size is checked against ``max_vocabulary``, never truncated.
+A document's weights are ``w = tf * ln((N + 1) / (df + 1))``, with ``N`` training documents of which ``df``
+hold the term, and a class scores
+
+    ``ln((n_c + 1) / (N + K)) + sum_t w_t * ln((w_ct + 1) / (w_c + V))``
+
+with ``K`` classes, ``V`` terms, ``n_c`` documents of the class, ``w_ct`` its summed weight of a term and ``w_c`` of all terms.
+A tie goes to the first label in ascending order.
+
+The model is a table with one row per class and one with a row per term, which holds the term's contribution to each
+class.  Documents are scored by joining their terms with it, so a vocabulary of any size works and none of it
+passes through the driver, where only the few classes are known.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IDF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.functions.text import explode_tokens
+from playlens.operators.lookup import salted_join
 from playlens.plans.catalog import hash_split
+from playlens.session import scratch_path
+
+
+@dataclass
+class BayesModel:
+    """``classes (label, prior)`` and ``terms (term, weights)``, a weight per class in ascending order of labels."""
+
+    classes: DataFrame
+    terms: DataFrame
+
+    def save(self, folder: str) -> None:
+        self.classes.write.parquet(f"{folder}/classes")
+        self.terms.write.parquet(f"{folder}/terms")
 
-# Largest training vocabulary a model may hold (terms); larger vocabularies are an error.
-MAX_VOCABULARY = 1 << 22
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BayesModel:
+        return cls(spark.read.parquet(f"{folder}/classes"), spark.read.parquet(f"{folder}/terms"))
 
 
 def with_split(docs: DataFrame, key: str, seed: int = 11, train_share: int = 60) -> DataFrame:
@@ -37,40 +49,53 @@ def with_split(docs: DataFrame, key: str, seed: int = 11, train_share: int = 60)
     return docs.withColumn("split", hash_split(F.col(key).cast("string"), seed, train_share))
 
 
-def fit_classifier(train: DataFrame, label: str = "label", tokens: str = "tokens", max_vocabulary: int = MAX_VOCABULARY) -> PipelineModel:
-    """Fit the TF-IDF naive Bayes pipeline on training documents.
-
-    The training documents are persisted for the four passes of the fit (label index,
-    vocabulary, document frequencies, class sums) and released afterwards.
-    """
-    staged = train.select(F.col(label).alias("label"), F.col(tokens).alias("tokens")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = Pipeline(
-            stages=[
-                StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc"),
-                CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=max_vocabulary + 1, minDF=1.0),
-                IDF(inputCol="tf", outputCol="features", minDocFreq=0),
-                NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=1.0, modelType="multinomial"),
-            ]
-        ).fit(staged)
-    finally:
-        staged.unpersist()
-    indexer, vectorizer, idf, bayes = fitted.stages
-    if len(vectorizer.vocabulary) > max_vocabulary:
-        raise ValueError(f"training vocabulary exceeds {max_vocabulary} terms; raise max_vocabulary")
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel(stages=[vectorizer, idf, bayes, to_label])
-
-
-def predict(model: PipelineModel, docs: DataFrame, keep: list[str], tokens: str = "tokens") -> DataFrame:
-    """``keep`` columns plus ``predicted`` and its ``probability`` (softmax share of the top score)."""
-    scored = model.transform(docs.select(*keep, F.col(tokens).alias("tokens")))
-    top = F.element_at(vector_to_array("probability"), F.col("prediction").cast("int") + 1)
-    return scored.select(*keep, "predicted", top.alias("probability"))
+def fit_classifier(train: DataFrame, label: str = "label", tokens: str = "tokens", folder: str | None = None) -> BayesModel:
+    """Fit on training documents; the model is written under ``folder`` (a scratch folder if none is given) and read back."""
+    spark = train.sparkSession
+    folder = folder or scratch_path(spark, "bayes")
+    docs = train.select(F.monotonically_increasing_id().alias("doc"), F.col(label).alias("label"), F.col(tokens).alias("tokens"))
+    sizes = [(r.label, r["count"]) for r in docs.groupBy("label").count().orderBy("label").collect()]  # a row per class
+    n, k = sum(size for _, size in sizes), len(sizes)
+
+    in_docs = explode_tokens(docs, "tokens", ["doc", "label"], out="term").groupBy("doc", "label", "term").agg(F.count(F.lit(1)).alias("n"))
+    per_class = in_docs.groupBy("term", "label").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("df"))
+    by_label = F.map_from_entries(F.collect_list(F.struct("label", "n")))  # at most an entry per class
+    per_term = per_class.groupBy("term").agg(by_label.alias("n"), F.sum("df").alias("df"))
+    counts = F.array(*(F.coalesce(F.col("n")[label], F.lit(0)).cast("double") for label, _ in sizes)) if sizes else F.array().cast("array<double>")
+    idf = F.log((F.lit(n) + 1.0) / (F.col("df") + 1.0))
+    per_term.select("term", idf.alias("idf"), counts.alias("n")).write.parquet(f"{folder}/counts")
+    counted = spark.read.parquet(f"{folder}/counts")
+
+    totals = counted.agg(F.count(F.lit(1)), *(F.sum(F.col("n")[i] * F.col("idf")) for i in range(k))).first()
+    below = [(total or 0.0) + totals[0] for total in totals[1:]]
+    weight = lambda i: F.col("idf") * F.log((F.col("n")[i] * F.col("idf") + 1.0) / F.lit(below[i]))
+    terms = counted.select("term", F.array(*map(weight, range(k))).cast("array<double>").alias("weights"))
+    classes = spark.createDataFrame(sizes, "label string, n bigint")
+    BayesModel(classes.select("label", F.log((F.col("n") + 1.0) / F.lit(float(n + k))).alias("prior")), terms).save(folder)
+    return BayesModel.load(spark, folder)
+
+
+def predict(model: BayesModel, docs: DataFrame, keep: list[str], tokens: str = "tokens") -> DataFrame:
+    """``keep`` columns plus ``predicted`` and its ``probability`` (softmax share of the top score); both null
+    for a model without classes.  Repeated rows each have a row."""
+    classes = model.classes.orderBy("label").collect()
+    if not classes:
+        return docs.select(*keep, F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("probability"))
+    rows = docs.select(F.monotonically_increasing_id().alias("__row"), *keep, F.col(tokens).alias("__tokens"))
+    terms = rows.select("__row", *keep, F.explode_outer("__tokens").alias("term")).groupBy("__row", *keep, "term").count()
+    found = salted_join(terms, model.terms, "term", ["__row"], "left")
+    scores = [
+        (F.lit(c.prior) + F.coalesce(F.sum(F.col("count") * F.col("weights")[i]), F.lit(0.0))).alias(f"__{i}") for i, c in enumerate(classes)
+    ]
+    scored = found.groupBy("__row", *keep).agg(*scores).withColumn("__scores", F.array(*(f"__{i}" for i in range(len(classes)))))
+    top = F.array_max("__scores")
+    label = F.array(*(F.lit(c.label) for c in classes))[F.array_position("__scores", top).cast("int") - 1]
+    share = 1.0 / F.aggregate("__scores", F.lit(0.0), lambda total, s: total + F.exp(s - top))
+    return scored.select(*keep, label.alias("predicted"), share.alias("probability"))
 
 
 def train_and_predict(docs: DataFrame, key: str, label: str = "label", tokens: str = "tokens",
-                      seed: int = 11, train_share: int = 60) -> tuple[PipelineModel, DataFrame]:
+                      seed: int = 11, train_share: int = 60) -> tuple[BayesModel, DataFrame]:
     """Split, fit on training rows, and predict the test rows (``key, label, predicted, probability``)."""
     split = with_split(docs, key, seed, train_share)
     model = fit_classifier(split.where(F.col("split") == "train"), label, tokens)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.text import collect_lexicon, explode_tokens, segment_text, segmentation_pattern, tokenize_text
+from playlens.operators.lookup import salted_join
 from playlens.operators.topk import top_k
 
 
@@ -79,10 +80,10 @@ def term_frequency(index: DataFrame, corpus: DataFrame, pattern: str) -> DataFra
 
 def tf_idf(tf: DataFrame, n_docs: int) -> DataFrame:
     """Weights ``n * ln((N + 1) / (df + 1))`` with ``N`` documents and ``df`` the documents
-    holding the term (no minimum document frequency)."""
+    holding the term (no minimum document frequency).  A term of nearly every document spreads over several tasks."""
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(float(n_docs)) + 1.0) / (F.col("df") + 1.0))
-    return tf.join(df, on="term", how="inner").select(
+    return salted_join(tf, df, "term", ["doc_id"]).select(
         "doc_id", "term", "n", idf.alias("idf"), (F.col("n") * idf).alias("weight")
     )
 

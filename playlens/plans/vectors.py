@@ -1,12 +1,6 @@
-"""Word vectors: skip-gram training, nearest words by cosine and document embedding.
+"""Word vectors: nearest words by cosine and document embedding.
 
-Training is Spark ML's ``Word2Vec``.  Its vocabulary (words seen at least ``min_count``
-times) and vectors are the model, held by the driver like any fitted ML model; the word
-counts and sentence encoding that produce it are distributed.  Training shards the
-corpus over ``num_partitions`` tasks and sums their updates.  Summing floats from several
-tasks depends on arrival order, so only a single training partition repeats bit for bit;
-by default one partition is used per ``TOKENS_PER_PARTITION`` tokens, which keeps small
-corpora exactly repeatable and spreads large ones over the cluster.
+Vectors come from :mod:`playlens.plans.skipgram` as a table ``(word, vector)``.
 
 Nearest words (:func:`nearest_words`) are exact without comparing every pair: vectors are
 scaled to unit length, where ranking by cosine is ranking by Euclidean distance, and
@@ -21,18 +15,14 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.functions.text import explode_tokens, normalize_word
+from playlens.functions.text import normalize_word
+from playlens.operators.lookup import salted_join
+from playlens.plans.skipgram import UNIT, whole
 from playlens.session import scratch_path
 
-SEED = 11
-TOKENS_PER_PARTITION = 10_000_000
-# Longest sentence handed to training: long enough that a document is never cut.
-MAX_SENTENCE = 1 << 30
 # Target words per grid cube at the finest level, and the most a cube may hold before
 # the grid is refined further.
 CELL_TARGET = 8
@@ -42,65 +32,19 @@ FINEST_LEVEL = -30
 MARGIN = 1e-9
 
 
-def training_partitions(docs: DataFrame, tokens: str = "tokens", per_partition: int = TOKENS_PER_PARTITION) -> int:
-    """Training tasks for a corpus: one per ``per_partition`` tokens, at least one."""
-    total = docs.agg(F.sum(F.size(tokens))).first()[0] or 0
-    return max(1, math.ceil(total / per_partition))
-
-
-def train_word2vec(
-    docs: DataFrame,
-    tokens: str = "tokens",
-    size: int = 3,
-    min_count: int = 5,
-    window: int = 5,
-    seed: int = SEED,
-    num_partitions: int | None = None,
-) -> Word2VecModel | None:
-    """Skip-gram vectors of every token seen at least ``min_count`` times; each document
-    is one sentence.  None when no token is that frequent (there is nothing to train)."""
-    corpus = docs.select(F.col(tokens).alias("tokens")).persist()
-    try:
-        frequent = explode_tokens(corpus, "tokens", out="w").groupBy("w").count().where(F.col("count") >= min_count)
-        if frequent.isEmpty():
-            return None
-        parts = num_partitions or training_partitions(corpus)
-        return Word2Vec(
-            vectorSize=size,
-            minCount=min_count,
-            windowSize=window,
-            seed=seed,
-            numPartitions=parts,
-            maxSentenceLength=MAX_SENTENCE,
-            inputCol="tokens",
-            outputCol="vector",
-        ).fit(corpus)
-    finally:
-        corpus.unpersist()
-
-
-VECTOR_TABLE = "word string, vector array<double>"
-
-
-def vector_table(model: Word2VecModel | None, spark=None) -> DataFrame:
-    """``(word, vector array<double>)`` for every word of the model (empty without one)."""
-    if model is None:
-        return spark.createDataFrame([], VECTOR_TABLE)
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
-def embed(model: Word2VecModel | None, docs: DataFrame, keep: list[str], tokens: str = "tokens", size: int = 3) -> DataFrame:
+def embed(vectors: DataFrame, docs: DataFrame, keep: list[str], tokens: str = "tokens", size: int = 3) -> DataFrame:
     """``keep`` plus ``vector``: the sum of the vectors of a document's known tokens (every
     occurrence) over the number of all its tokens; zeros for no tokens or none known.
 
-    This is the model's own transform: the vectors are broadcast once and each row is
-    embedded in the JVM, with no shuffle.  Without a model every vector is ``size`` zeros.
+    Tokens are joined with the vector table, so a model of any size works, and summed as whole numbers of 2 ** -30.
     """
-    if model is None:
-        return docs.select(*keep, F.array_repeat(F.lit(0.0), size).alias("vector"))
-    model = model.copy({model.getParam("inputCol"): tokens, model.getParam("outputCol"): "__vec"})
-    out = model.transform(docs.select(*keep, tokens))
-    return out.select(*keep, vector_to_array("__vec").alias("vector"))
+    rows = docs.select(F.monotonically_increasing_id().alias("__row"), *keep, F.greatest(F.size(tokens), F.lit(0)).alias("__n"), F.col(tokens).alias("__tokens"))
+    words = rows.select("__row", *keep, "__n", F.explode_outer("__tokens").alias("word")).groupBy("__row", *keep, "__n", "word").count()
+    found = salted_join(words, vectors.select("word", F.col("vector").alias("__vector")), "word", ["__row"], "left")
+    sums = [F.coalesce(F.sum(F.col("count") * whole(F.col("__vector")[i])), F.lit(0)).alias(f"__{i}") for i in range(size)]
+    totals = found.groupBy("__row", *keep, "__n").agg(*sums)
+    mean = lambda i: F.col(f"__{i}") / (F.greatest("__n", F.lit(1)) * F.lit(float(UNIT)))
+    return totals.select(*keep, F.array(*(mean(i) for i in range(size))).alias("vector"))
 
 
 def _dot(a: Column, b: Column) -> Column:

@@ -7,7 +7,6 @@ import math
 import os
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from playlens.jobs import classify as jobs
 from playlens.plans import classify as plan
@@ -104,9 +103,9 @@ def test_reloaded_model_predicts_the_same(spark, data_root):
     model, _ = jobs.fit_genre_classifier(spark, tables)
     docs = jobs.genre_documents(spark, tables, jobs._pattern(spark, tables))
     folder = scratch_path(spark, "model-test")
-    model.write().save(folder)
+    model.save(folder)
     before = {r.doc_id: (r.predicted, r.probability) for r in plan.predict(model, docs, ["doc_id"]).collect()}
-    after = {r.doc_id: (r.predicted, r.probability) for r in plan.predict(PipelineModel.load(folder), docs, ["doc_id"]).collect()}
+    after = {r.doc_id: (r.predicted, r.probability) for r in plan.predict(plan.BayesModel.load(spark, folder), docs, ["doc_id"]).collect()}
     assert before == after and len(before) > 0
 
 
@@ -116,3 +115,19 @@ def test_score_new_listings_covers_every_ingested_game(spark, data_root):
     ingested = jobs.ingest_jobs.ingested(spark, tables)
     assert scored.count() == ingested.count()
     assert scored.where("predicted IS NULL OR probability IS NULL OR probability <= 0 OR probability > 1").count() == 0
+
+
+def test_accuracy_is_reported_beside_the_predictions(spark, data_root):
+    folder = scratch_path(spark, "report-test")
+    rows = jobs.genre_review_classifier(spark, os.path.join(data_root, "sf0.001"), folder).collect()
+    total = spark.read.parquet(f"{folder}/evaluation").where("label is null").first()
+    assert total.n_true == len(rows) and total.n_correct == sum(r.label == r.predicted for r in rows)
+
+
+def test_model_of_few_or_no_documents(spark):
+    schema = "doc_id bigint, label string, tokens array<string>"
+    docs = spark.createDataFrame([(1, "a", ["x"]), (1, "a", ["x"]), (2, "a", None)], schema)
+    empty = plan.fit_classifier(docs.where("false"))
+    assert [tuple(r) for r in plan.predict(empty, docs, ["doc_id"]).collect()] == [(1, None, None), (1, None, None), (2, None, None)]
+    one = plan.predict(plan.fit_classifier(docs), docs, ["doc_id"]).collect()
+    assert sorted(map(tuple, one)) == [(1, "a", 1.0), (1, "a", 1.0), (2, "a", 1.0)]

@@ -247,3 +247,11 @@ def test_review_month_profile_and_reviewer_activity_match_python(spark, sf001):
 def test_review_jobs_match_reference_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
     assert rows_of(getattr(jobs, name)(spark, tables)) == sql_rows(tables, getattr(reviews_sql, f"{name.upper()}_SQL"))
+
+
+def test_term_of_every_document_is_salted(spark):
+    rows = [(d, "every", 2) for d in range(50)] + [(d, f"own{d}", 1) for d in range(50)]
+    weights = plan.tf_idf(spark.createDataFrame(rows, "doc_id bigint, term string, n bigint"), 50)
+    got = {(r.doc_id, r.term): (r.n, round(r.weight, 9)) for r in weights.collect()}
+    assert got == {(d, t): (n, round(n * math.log(51 / (51 if t == "every" else 2)), 9)) for d, t, n in rows}
+    assert "__salt" in weights._jdf.queryExecution().executedPlan().toString()
