@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.jobs.ingest import ingested
 from playlens.plans import catalog as plan
+from playlens.plans import crawls, mentions
+from playlens.plans.reviews import load_user_reviews
+from playlens.sources.csv_io import read_catalog_files
 from playlens.sources.tables import read_table
 
 
@@ -17,6 +21,11 @@ def load_catalog_csv(spark: SparkSession, tables: str) -> DataFrame:
     return _games(spark, tables)
 
 
+def load_catalog_folder(spark: SparkSession, folder: str, genres: DataFrame) -> DataFrame:
+    """The same, read from the genres' CSV files (``file_no=<n>`` folders) in one pass."""
+    return plan.load_catalog(read_catalog_files(spark, folder), genres)
+
+
 def genre_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Games per genre, including genres without games."""
     return plan.genre_sizes(_games(spark, tables), read_table(spark, tables, "genre_labels"))
@@ -90,3 +99,23 @@ def genre_rating_summary(spark: SparkSession, tables: str) -> DataFrame:
 def genre_rating_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate rating and star quartiles per genre."""
     return plan.genre_rating_quantiles(_games(spark, tables), read_table(spark, tables, "genre_labels"))
+
+
+def platform_top_games(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Per single platform, the games with the most raters."""
+    return plan.platform_top_games(_games(spark, tables), k)
+
+
+def catalog_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What the fresh crawl changed in each genre of the older catalog."""
+    return crawls.catalog_changes(_games(spark, tables), ingested(spark, tables), read_table(spark, tables, "genre_labels"))
+
+
+def game_master(spark: SparkSession, tables: str) -> DataFrame:
+    """Both crawls as one row per game."""
+    return crawls.game_master(_games(spark, tables), ingested(spark, tables), read_table(spark, tables, "genre_labels"))
+
+
+def game_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalog's games that user reviews talk about, how often, and how those reviews rate."""
+    return mentions.game_mentions(load_user_reviews(read_table(spark, tables, "user_reviews")), _games(spark, tables))

@@ -64,7 +64,8 @@ def seasonal_index_mean(spark: SparkSession, tables: str, period: int = 12) -> D
 
 
 def seasonal_report(spark: SparkSession, tables: str, period: int = 12) -> DataFrame:
-    return plan.seasonal_report(_valid(spark, tables), period, "sum")
+    """The whole seasonal analysis of the valid series; the others go to the written quarantine."""
+    return plan.seasonal_report(load_sales_series(spark, tables), period, "sum")
 
 
 def exp_smooth(spark: SparkSession, tables: str, decay: float = 0.3) -> DataFrame:
@@ -100,9 +101,22 @@ def trend_forecast(
     return plan.trend_forecast(coefficients, plan.series_lengths(valid), horizon, holdback)
 
 
-def labeled_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """The default forecast report: steps 3 to 14 from two months before the end, by month name."""
-    return plan.labeled_forecast(trend_forecast(spark, tables))
+def labeled_forecast(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The default forecast report: steps 3 to 14 from two months before the end, by month name.  Series that can't
+    be forecast are written to the quarantine under ``output``."""
+    valid = load_sales_series(spark, tables, output)
+    coefficients = plan.trend_coefficients(plan.double_exp_smooth(valid))
+    return plan.labeled_forecast(plan.trend_forecast(coefficients, plan.series_lengths(valid)))
+
+
+def seasonal_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """The forecast report with each month's season."""
+    return plan.seasonal_forecast(load_sales_series(spark, tables))
+
+
+def tuned_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Fourteen months ahead, smoothed as suited each outlet best so far."""
+    return plan.tuned_forecast(load_sales_series(spark, tables))
 
 
 def brown_forecast(spark: SparkSession, tables: str, decay: float = 0.3, horizon: int = 14) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlens.functions.text import segment_text
 from playlens.plans import catalog as catalog_plan
 from playlens.plans import corpus as plan
 from playlens.plans import reviews as review_plan
@@ -106,3 +107,16 @@ def review_month_profile(spark: SparkSession, tables: str) -> DataFrame:
 def reviewer_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Per account activity and share of all typed reviews."""
     return review_plan.reviewer_activity(review_plan.load_user_reviews(read_table(spark, tables, "user_reviews")))
+
+
+def rating_keywords(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """Per star rating, the words that most set its reviews apart."""
+    reviews = review_plan.load_user_reviews(read_table(spark, tables, "user_reviews")).where("rating is not null")
+    folder = scratch_path(spark, "rated-tokens")
+    reviews.select("rating", segment_text("content", _pattern(spark, tables)).alias("tokens")).write.parquet(folder)
+    return plan.keywords(spark.read.parquet(folder), "rating", k)
+
+
+def genre_review_length_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How many tokens each genre's catalog reviews have."""
+    return plan.review_length_profile(_corpus(spark, tables), read_table(spark, tables, "genre_labels"), _pattern(spark, tables))

@@ -1,87 +1,69 @@
-"""First-order linear recurrences over many keyed series.
+"""Double exponential smoothing of many keyed series in one pass.
 
-``s[t] = w[t] + d * s[t - 1]`` with ``s[0] = 0`` and ``t = 1..n`` consecutive per key.
-Exponential smoothing is this recurrence with ``w[1] = x[1]`` and
-``w[t] = (1 - decay) * x[t]``.
+``s1[t] = (1 - d) * x[t] + d * s1[t-1]`` and the same smoothing of ``s1`` gives ``s2``; both start at ``x[1]``.  A window
+frame cannot read its own previous output, so a series is cut into blocks of ``BLOCK`` consecutive months, and
+each block is folded month by month with both values as the state, exactly as the recurrence is written.
 
-A window frame cannot read its own previous output, but the recurrence is linear, so a
-series is cut into blocks of ``BLOCK`` consecutive months:
-
-* each block's contribution from a zero start, ``E[k] = sum_j w[j] * d^(end_k - j)``, is
-  a plain aggregate (the exponents are never negative, so nothing overflows);
-* the state carried into block ``k`` is ``S[k-1]`` where ``S[k] = E[k] + d^BLOCK * S[k-1]``:
-  the same recurrence on a table ``BLOCK`` times smaller, solved recursively;
-* each block is then folded sequentially from its carried state with the higher-order
-  ``aggregate`` function, month by month, exactly as the recurrence is written.
-
-Groups are ``(key, block)``, so no task ever holds more than ``BLOCK`` months of one
-series, a single very long series is spread over many tasks, and series of any length
-work.  A series no longer than ``BLOCK`` is computed in exactly the sequential order.
+What a full block hands to the next one is linear in its start: its fold from zeros plus the start times the step's
+matrix to the power of ``BLOCK``.  With N the matrix that feeds ``s1`` into ``s2``, N * N is zero, so that power is just
+``d ** BLOCK`` and ``BLOCK * (1 - d) * d ** BLOCK``.  Those few values are chained per series, one for each full block.  Series that fit
+in a block have none, and Spark drops the chain from their plan at run time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 128
 
 
-def linear_scan(
-    df: DataFrame,
-    keys: Sequence[str],
-    t: str,
-    w: str,
-    d: float,
-    out: str,
-    max_t: int | None = None,
-) -> DataFrame:
-    """Add column ``out`` = ``s[t]`` for ``s[t] = w[t] + d * s[t-1]``, ``s[0] = 0``.
-
-    ``t`` must run 1..n without gaps or repeats within each key.  ``max_t`` (the longest
-    series) decides whether carries between blocks are needed; it is computed with one
-    small aggregate when not given.
-    """
-    d = float(d)
-    if not 0.0 <= d <= 1.0:
-        raise ValueError("the multiplier must lie in [0, 1]")
-    if max_t is None:
-        max_t = int(df.agg(F.max(t)).first()[0] or 0)
-    return _scan(df, list(keys), t, w, d, out, max_t, 0)
-
-
-def _scan(df: DataFrame, keys: list[str], t: str, w: str, d: float, out: str, max_t: int, level: int) -> DataFrame:
-    blk, carry_c = f"__blk{level}", f"__carry{level}"
+def _state(s1: Column, s2: Column) -> Column:
+    return F.struct(s1.cast("double").alias("s1"), s2.cast("double").alias("s2"))
+
+
+def _step(state: Column, t: Column, x: Column, d: Column) -> Column:
+    s1 = F.when(t == 1, x).otherwise((1.0 - d) * x + d * state["s1"])
+    return _state(s1, F.when(t == 1, x).otherwise((1.0 - d) * s1 + d * state["s2"]))
+
+
+def smooth_twice(df: DataFrame, keys: Sequence[str], t: str, x: str, decay: float | Column) -> DataFrame:
+    """Add ``s1`` and ``s2``.  ``t`` must run 1..n without gaps or repeats within each key; ``decay``, the weight of
+    the previous value, lies in [0, 1] and may be a column that is constant within each key."""
+    if isinstance(decay, (int, float)) and not 0.0 <= decay <= 1.0:
+        raise ValueError("the decay must lie in [0, 1]")
+    d = decay if isinstance(decay, Column) else F.lit(float(decay))
     others = [c for c in df.columns if c not in keys and c != t]
-    staged = df.withColumn(blk, F.floor((F.col(t) - 1) / F.lit(BLOCK)))
-    group_keys = [*keys, blk]
     # Each month travels whole inside its block, so the result needs no join back.
-    item = F.struct(F.col(t).alias("t"), F.col(w).cast("double").alias("w"), F.struct(*others).alias("row"))
-    blocks = staged.groupBy(*group_keys).agg(F.collect_list(item).alias("items"))
-
-    if max_t > BLOCK and d > 0.0:
-        # Contribution of each full block from a zero start, then carries between blocks.
-        end = (F.col(blk) + 1) * F.lit(BLOCK)
-        ends = staged.groupBy(*group_keys).agg(F.sum(F.col(w) * F.pow(F.lit(d), end - F.col(t))).alias("__e"))
-        ends = ends.withColumn("__bt", (F.col(blk) + 1).cast("int"))
-        n_blocks = -(-max_t // BLOCK)
-        carried = _scan(ends.select(*keys, "__bt", "__e"), keys, "__bt", "__e", d**BLOCK, "__s", n_blocks, level + 1)
-        carry = carried.select(*keys, (F.col("__bt")).cast("long").alias(blk), F.col("__s").alias(carry_c))
-        blocks = blocks.join(carry, on=group_keys, how="left")
-        start = F.coalesce(F.col(carry_c), F.lit(0.0))
-    else:
-        start = F.lit(0.0)
-
-    dd = F.lit(d)
-    init = F.struct(start.cast("double").alias("s"), F.array().cast("array<double>").alias("o"))
-
-    def step(acc, e):
-        s = e["w"] + dd * acc["s"]
-        return F.struct(s.alias("s"), F.concat(acc["o"], F.array(s)).alias("o"))
-
-    ordered = blocks.withColumn("items", F.array_sort("items"))
-    folded = ordered.select(*keys, "items", F.aggregate("items", init, step, lambda acc: acc["o"]).alias("svals"))
-    pairs = folded.select(*keys, F.inline(F.arrays_zip("items", "svals")))
-    return pairs.select(*keys, F.col("items.t").alias(t), *[F.col(f"items.row.{c}").alias(c) for c in others], F.col("svals").alias(out))
+    item = F.struct(F.col(t).alias("t"), F.col(x).cast("double").alias("x"), F.struct(*others).alias("row"))
+    blocks = df.groupBy(*keys, F.floor((F.col(t) - 1) / F.lit(BLOCK)).alias("__block")).agg(
+        F.array_sort(F.collect_list(item)).alias("__items"), F.first(d).alias("__d")
+    )
+
+    zero = _state(F.lit(0.0), F.lit(0.0))
+    full = blocks.where(F.size("__items") == BLOCK)
+    ends = full.select(*keys, "__block", "__d", F.aggregate("__items", zero, lambda s, e: _step(s, e["t"], e["x"], F.col("__d"))).alias("end"))
+    chain = ends.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("__block", "end"))).alias("ends"), F.first("__d").alias("__d"))
+    power = F.pow("__d", F.lit(float(BLOCK)))
+
+    def carry(done: Column, e: Column) -> Column:
+        last = F.coalesce(F.try_element_at(done, F.lit(-1))["start"], zero)
+        start = _state(e["end"]["s1"] + power * last["s1"], e["end"]["s2"] + power * last["s2"] + BLOCK * (1.0 - F.col("__d")) * power * last["s1"])
+        return F.concat(done, F.array(F.struct((e["__block"] + 1).alias("block"), start.alias("start"))))
+
+    empty = F.array().cast("array<struct<block: bigint, start: struct<s1: double, s2: double>>>")
+    starts = chain.select(*keys, F.explode(F.aggregate("ends", empty, carry)).alias("c")).select(*keys, F.col("c.block").alias("__block"), F.col("c.start").alias("__start"))
+    staged = blocks.join(starts, [*keys, "__block"], "left").withColumn("__start", F.coalesce("__start", zero))
+
+    def append(done: Column, e: Column) -> Column:
+        last = F.coalesce(F.try_element_at(done, F.lit(-1)), F.col("__start"))
+        return F.concat(done, F.array(_step(last, e["t"], e["x"], F.col("__d"))))
+
+    states = F.aggregate("__items", F.array().cast("array<struct<s1: double, s2: double>>"), append)
+    months = staged.select(*keys, F.explode(F.arrays_zip("__items", states.alias("states"))).alias("m"))
+    row = F.col("m.__items")
+    return months.select(
+        *keys, row["t"].alias(t), *(row["row"][c].alias(c) for c in others), F.col("m.states.s1").alias("s1"), F.col("m.states.s2").alias("s2")
+    )

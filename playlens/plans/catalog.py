@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playlens.functions.numbers import DIGITS_PATTERN, parse_bigint, parse_double, trim_space
 from playlens.operators.prefix import dense_index
 from playlens.operators.topk import top_k
+from playlens.plans.crawls import parts
 
 GAME_COLUMNS = [
     "file_no", "id", "genre_id", "label", "name", "star", "rating",
@@ -284,3 +285,12 @@ def genre_rating_quantiles(games: DataFrame, genres: DataFrame, accuracy: int =
         "label",
         *[F.element_at(f"{c}_q", i + 1).alias(f"{c}_{name}") for c in ("rating", "star") for i, name in enumerate(("q1", "median", "q3"))],
     )
+
+
+def platform_top_games(games: DataFrame, k: int = 10) -> DataFrame:
+    """Per single platform, the ``k`` games with the most raters.  A game counts under every platform it lists, once however
+    often the catalog repeats it, with the most raters that any of its rows has."""
+    each = games.select(F.explode(parts(F.col("platforms"))).alias("platform"), trim_space("name").alias("name"), "n_ratings")
+    once = each.groupBy("platform", "name").agg(F.max("n_ratings").alias("n_ratings"))
+    ranked = top_k(once, ["platform"], [F.desc_nulls_last("n_ratings"), F.asc("name")], k)
+    return ranked.select("platform", F.col("rank").cast("int"), "name", "n_ratings")

@@ -113,3 +113,35 @@ def approx_top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """
     top = counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("word").asc())).cast("int").alias("rank"), "word", "n")
+
+
+def keywords(docs: DataFrame, by: str, k: int = 20, tokens: str = "tokens") -> DataFrame:
+    """``(by, rank, word, n, score)``: per group of documents the ``k`` words that set it apart most from all others.
+
+    ``score`` is the log-likelihood ratio of a word's count in the group and outside it against what the group's share of all
+    tokens would give.  Only words that are more frequent inside than outside qualify; ties go by word.  Everything follows from one
+    table of counts per group and word, so a frequent word costs a row per group.
+    """
+    counts = word_counts(docs, [by], tokens)
+    sizes = counts.groupBy(by).agg(F.sum("n").alias("inside"))  # a row per group
+    total = F.lit(float(sizes.agg(F.sum("inside")).first()[0] or 0))
+    words = counts.groupBy("word").agg(F.sum("n").alias("all"), F.collect_list(F.struct(by, "n")).alias("groups"))
+    each = words.select("word", "all", F.inline("groups")).join(F.broadcast(sizes), by)
+    a, b, c = F.col("n").cast("double"), (F.col("all") - F.col("n")).cast("double"), F.col("inside").cast("double")
+    d = total - c
+    term = lambda seen, size: F.when(seen > 0, seen * F.log(seen * total / (size * F.col("all")))).otherwise(0.0)
+    more = F.col("n").cast("decimal(19, 0)") * d.cast("decimal(19, 0)") > (F.col("all") - F.col("n")).cast("decimal(19, 0)") * F.col("inside").cast("decimal(19, 0)")
+    scored = each.where(more).select(by, "word", "n", (2.0 * (term(a, c) + term(b, d))).alias("score"))
+    return top_k(scored, [by], [F.desc("score"), F.asc("word")], k).select(by, F.col("rank").cast("int"), "word", "n", "score")
+
+
+def review_length_profile(corpus: DataFrame, genres: DataFrame, pattern: str) -> DataFrame:
+    """Per genre file the number of its reviews and their tokens, and the mean and approximate quartiles of a review's length
+    (lengths that occur, within a thousandth of the rank).  Null texts are no reviews."""
+    lengths = corpus.where("content is not null").select("file_no", F.size(segment_text("content", pattern)).cast("bigint").alias("n"))
+    quartiles = F.percentile_approx("n", [0.25, 0.5, 0.75], 10_000)
+    profile = lengths.groupBy("file_no").agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("n").alias("n_tokens"), F.avg("n").alias("mean_tokens"), quartiles.alias("q"))
+    return genres.select("file_no", "label").join(profile, "file_no", "left").select(
+        "file_no", "label", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"), "mean_tokens",
+        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+    )

@@ -46,7 +46,9 @@ def parse_fetches(pages: DataFrame) -> DataFrame:
     The body is parsed once (``try_parse_json``) and read with the declared page layout;
     a body that is JSON but not an object has no page.  The parser ignores what follows the
     first JSON value, so the body is parsed as the first of exactly two list elements.
+    Of a key that an object repeats, the last value counts.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))), "$", "array<variant>")
     parsed = pages.withColumn("__l", listed).withColumn("__v", F.when(F.size("__l") == 2, F.col("__l")[0]))
     v = F.col("__v")

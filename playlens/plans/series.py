@@ -4,12 +4,11 @@ Series are keyed by ``outlet_id`` with months ``t = 1..n``.  Every step is expre
 the long table ``(outlet_id, t, ...)`` so that thousands of outlets are one plan:
 
 * validation quarantines series with null values, conflicting repeats or gaps;
-* the centred moving average is an aggregation of shifted copies - each month sends its
-  value to ``t-1``, ``t`` and ``t+1`` - so it needs no window and no per-series sort;
+* moving averages are window frames over blocks of months that overlap at their edges, so
+  no task sorts a whole series and the average needs no join back;
 * seasonal tables group by ``(outlet_id, season)``;
-* exponential smoothing is the linear recurrence of :mod:`playlens.operators.recurrence`,
-  whose windows are partitioned by ``(outlet_id, block)``: a 10,000-month series works
-  and a very long series is spread over many tasks.
+* exponential smoothing is the recurrence of :mod:`playlens.operators.recurrence`, folded per
+  ``(outlet_id, block)``: a very long series is spread over many tasks.
 
 The defaults keep the report's long-standing settings (sum-basis seasonal index, ``decay = 0.3``
 weighting the previous smoothed value, slope factor 3/7, forecast origin two months
@@ -21,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.operators.recurrence import linear_scan
+from playlens.operators.recurrence import smooth_twice
 
 KEY = "outlet_id"
+BLOCK = 1024  # months that a task sorts together
 
 # English month names, January first.
 MONTH_NAMES = [
@@ -87,20 +87,37 @@ def valid_series(sales: DataFrame) -> DataFrame:
     return months.join(good, on=KEY, how="left_semi").select(KEY, "t", "x")
 
 
-def centered_moving_average(series: DataFrame) -> DataFrame:
-    """``ma[t] = (x[t-1] + x[t] + x[t+1]) / 3``; null at both ends of each series.
+def _edges(series: DataFrame, keys: list[str], reach: int) -> DataFrame:
+    """Months with the ``__block`` they are looked at in, and ``__own``: months within ``reach`` of a block's edge
+    are also copied, not as their own, into the block beyond it."""
+    at, block = F.pmod(F.col("t") - 1, F.lit(BLOCK)), F.floor((F.col("t") - 1) / F.lit(BLOCK))
+    before = F.when((at < reach) & (block > 0), block - 1)
+    after = F.when(at >= BLOCK - reach, block + 1)
+    copies = series.withColumn("__home", block).withColumn("__block", F.explode(F.array_compact(F.array(block, before, after))))
+    return copies.withColumn("__own", F.col("__block") == F.col("__home")).drop("__home")
+
 
-    Each month contributes its value to months ``t-1``, ``t`` and ``t+1``; a month whose
-    three contributions all arrive gets their mean.  This is one hash aggregation keyed
-    by ``(outlet_id, t)`` - no window, no sort of a whole series.
+def moving_average(series: DataFrame, order: int = 3) -> DataFrame:
+    """``ma``: the mean of ``order`` months around each month, null where the series does not have them all.
+
+    An even order has no middle month, so it covers ``order + 1`` months of which the first and last count half; over a
+    year of months, each season then has the same weight.
     """
-    shifted = series.select(KEY, F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("d"), "t", "x")
-    sums = shifted.groupBy(KEY, (F.col("t") + F.col("d")).alias("t")).agg(
-        F.sum("x").alias("s"), F.count(F.lit(1)).alias("c")
-    )
-    return series.join(sums, on=[KEY, "t"], how="left").select(
-        KEY, "t", "x", F.when(F.col("c") == 3, F.col("s") / F.lit(3.0)).alias("ma")
-    )
+    reach = order // 2
+    if order < 2 or 2 * reach >= BLOCK:
+        raise ValueError(f"the order must lie between 2 and {BLOCK - 1}")
+    months = Window.partitionBy(KEY, "__block").orderBy("t")
+    around = months.rowsBetween(-reach, reach)
+    total = F.sum("x").over(around)
+    if order % 2 == 0:
+        total = total - (F.lag("x", reach).over(months) + F.lead("x", reach).over(months)) / 2.0
+    mean = F.when(F.count("x").over(around) == 2 * reach + 1, total / F.lit(float(order)))
+    return _edges(series, [KEY], reach).withColumn("ma", mean).where("__own").select(KEY, "t", "x", "ma")
+
+
+def centered_moving_average(series: DataFrame) -> DataFrame:
+    """``ma[t] = (x[t-1] + x[t] + x[t+1]) / 3``; null at both ends of each series."""
+    return moving_average(series, 3)
 
 
 def detrend_ratio(series: DataFrame) -> DataFrame:
@@ -155,37 +172,36 @@ def season_pivot(ratios: DataFrame, period: int = 12) -> DataFrame:
 
 
 def seasonal_report(series: DataFrame, period: int = 12, basis: str = "sum") -> DataFrame:
-    """Month-by-cycle ratios, their count, sum and mean, and the seasonal index."""
-    ratios = detrend_ratio(series)
-    summary = season_summary(ratios, period)
-    return (
-        season_pivot(ratios, period)
-        .join(summary, on=[KEY, "season"], how="inner")
-        .join(seasonal_index(summary, basis), on=[KEY, "season"], how="inner")
-        .select(KEY, "season", "ratios", "n_ratios", "ratio_sum", "ratio_mean", "index")
+    """Month-by-cycle ratios, their count, sum and mean, and the seasonal index: one aggregation per outlet and
+    season, then the outlet's last cycle and mean over its ``period`` rows."""
+    if basis not in ("sum", "mean"):
+        raise ValueError("basis must be 'sum' or 'mean'")
+    staged = detrend_ratio(series).select(KEY, *_season(period), "ratio")
+    seasons = staged.groupBy(KEY, "season").agg(
+        F.map_from_entries(F.collect_list(F.struct("cycle", "ratio"))).alias("by_cycle"),
+        F.max("cycle").alias("last"),
+        F.count("ratio").alias("n_ratios"),
+        F.sum("ratio").alias("ratio_sum"),
+        F.avg("ratio").alias("ratio_mean"),
     )
+    outlet, value = Window.partitionBy(KEY), F.col("ratio_sum" if basis == "sum" else "ratio_mean")
+    whole = seasons.withColumn("cycles", F.max("last").over(outlet)).withColumn("index", F.try_divide(value, F.avg(value).over(outlet)))
+    ratios = F.transform(F.sequence(F.lit(1), F.col("cycles")), lambda c: F.try_element_at("by_cycle", c))
+    return whole.select(KEY, "season", ratios.alias("ratios"), "n_ratios", "ratio_sum", "ratio_mean", "index")
 
 
-def _smoothing_input(col: str, decay: float) -> Column:
-    return F.when(F.col("t") == 1, F.col(col)).otherwise(F.lit(1.0 - decay) * F.col(col))
-
-
-def exp_smooth(series: DataFrame, decay: float = 0.3, max_t: int | None = None) -> DataFrame:
+def exp_smooth(series: DataFrame, decay: float = 0.3) -> DataFrame:
     """``s1[1] = x[1]``; ``s1[t] = (1 - decay) * x[t] + decay * s1[t-1]``.
 
     ``decay`` weights the previous smoothed value, so the textbook smoothing constant is
     ``1 - decay``.
     """
-    staged = series.withColumn("__w1", _smoothing_input("x", decay))
-    return linear_scan(staged, [KEY], "t", "__w1", decay, "s1", max_t).drop("__w1")
+    return double_exp_smooth(series, decay).drop("s2")
 
 
-def double_exp_smooth(series: DataFrame, decay: float = 0.3, max_t: int | None = None) -> DataFrame:
+def double_exp_smooth(series: DataFrame, decay: float = 0.3) -> DataFrame:
     """``s1`` as in :func:`exp_smooth`, then the same smoothing applied to ``s1`` gives ``s2``."""
-    if max_t is None:
-        max_t = int(series.agg(F.max("t")).first()[0] or 0)
-    once = exp_smooth(series, decay, max_t).withColumn("__w2", _smoothing_input("s1", decay))
-    return linear_scan(once, [KEY], "t", "__w2", decay, "s2", max_t).drop("__w2")
+    return smooth_twice(series, [KEY], "t", "x", decay)
 
 
 def smoothing_mse(smoothed: DataFrame) -> DataFrame:
@@ -282,3 +298,68 @@ def forecast_holdout_error(
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("bias"),
     )
+
+
+def seasonal_factors(series: DataFrame, period: int = 12) -> DataFrame:
+    """``(outlet_id, index)``: an array with the index of each season, by which its months lie above or below the
+    yearly average.  Null if a season has no month with such an average, or if an index would be 0 or undefined."""
+    ratios = moving_average(series, period).withColumn("ratio", F.try_divide("x", "ma"))
+    means = season_summary(ratios, period).groupBy(KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("season", "ratio_mean"))).alias("of"),  # an entry per season
+        F.count("ratio_mean").alias("known"),
+        F.min(F.abs("ratio_mean")).alias("least"),
+        F.avg("ratio_mean").alias("mean"),
+    )
+    usable = (F.col("known") == period) & (F.col("least") > 0) & (F.col("mean") != 0)
+    index = F.transform(F.sequence(F.lit(1), F.lit(period)), lambda s: F.try_divide(F.try_element_at("of", s), "mean"))
+    return means.select(KEY, F.when(usable, index).alias("index"))
+
+
+def seasonal_forecast(series: DataFrame, decay: float = 0.3, slope_factor: float = 3.0 / 7.0) -> DataFrame:
+    """The months of :func:`labeled_forecast` with their season: the trend is forecast from sales without the season, and each
+    month's ``index`` puts the season back.  Both columns are null for outlets without usable seasons."""
+    factors = seasonal_factors(series)
+    season = F.pmod(F.col("t") - 1, F.lit(12)).cast("int")
+    plain = series.join(factors, KEY).select(KEY, "t", (F.col("x") / F.coalesce(F.col("index")[season], F.lit(1.0))).alias("x"))
+    coefficients = trend_coefficients(double_exp_smooth(plain, decay), slope_factor)
+    trend = labeled_forecast(trend_forecast(coefficients, series_lengths(series)))
+    index = F.col("index")[season]
+    return trend.join(factors, KEY).select(KEY, "t", "month", index.alias("index"), (index * F.col("yhat")).alias("yhat"))
+
+
+DECAYS = [i / 10 for i in range(1, 10)]
+
+
+def tuned_forecast(series: DataFrame, horizon: int = 14, default: float = 0.3) -> DataFrame:
+    """Brown's forecast with the decay that would have forecast each outlet's own months best.
+
+    Every decay in ``DECAYS`` forecasts each month from the one before it, and ``mse`` is the mean squared error.  Errors that
+    differ by a billionth of the mean squared sales are equal, and the smallest of equal ones' decays is taken; errors
+    up to that size are 0.  A series of one month has nothing to compare: ``default``, and a null ``mse``.
+    """
+    keys = [KEY, "decay"]
+    each = series.withColumn("decay", F.explode(F.array(*map(F.lit, DECAYS))))
+    smoothed = smooth_twice(each, keys, "t", "x", F.col("decay"))
+    slope = (1.0 - F.col("decay")) / F.col("decay") * (F.col("s1") - F.col("s2"))
+    trend = smoothed.select(*keys, "t", "x", (2.0 * F.col("s1") - F.col("s2")).alias("a"), slope.alias("b"))
+    before = F.lag(F.col("a") + F.col("b")).over(Window.partitionBy(*keys, "__block").orderBy("t"))
+    errors = _edges(trend, keys, 1).withColumn("error", F.col("x") - before).where("__own")
+    tried = errors.groupBy(*keys).agg(
+        F.avg(F.col("error") * F.col("error")).alias("mse"),
+        (F.avg(F.col("x") * F.col("x")) * 1e-9).alias("equal"),
+        F.max(F.struct("t", "a", "b")).alias("last"),
+    )
+    outlets = tried.groupBy(KEY).agg(
+        F.array_sort(F.collect_list(F.struct("decay", "mse", "last"))).alias("tried"), F.min("mse").alias("least"), F.first("equal").alias("equal")
+    )
+    good = F.filter("tried", lambda r: F.when(F.col("least").isNull(), r["decay"] == default).otherwise(r["mse"] <= F.col("least") + F.col("equal")))
+    best = outlets.select(KEY, good[0].alias("best"), "equal").withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    last, mse = F.col("best.last"), F.col("best.mse")
+    return best.select(
+        KEY,
+        "h",
+        (last["t"] + F.col("h")).alias("t"),
+        "best.decay",
+        F.when(mse <= F.col("equal"), F.lit(0.0)).otherwise(mse).alias("mse"),
+        (last["a"] + last["b"] * F.col("h")).alias("yhat"),
+    )

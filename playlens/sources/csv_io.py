@@ -70,8 +70,16 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_user_reviews_csv(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
-    """Read headerless nine-column user-review CSV files, every cell as text."""
-    return _restore_empty(_reader(spark, USER_REVIEWS, line_sep).csv(path))
+    """Read headerless nine-column user-review CSV files, every cell as text.  A row with any other number of
+    columns is an error when it is read, whichever columns are asked for."""
+    reader = _reader(spark, USER_REVIEWS, line_sep).option("mode", "FAILFAST").option("columnPruning", "false")
+    return _restore_empty(reader.csv(path))
+
+
+def write_user_reviews_csv(reviews: DataFrame, path: str) -> None:
+    """Write the nine text columns of raw reviews as headerless CSV, to be read with row ends ``\n``."""
+    columns = [c.split()[0] for c in USER_REVIEWS.split(", ")]
+    reviews.select(*columns).write.options(**CSV_OPTIONS).option("header", "false").csv(path)
 
 
 def read_series_csv(spark: SparkSession, path: str, key: str = "series") -> DataFrame:
@@ -82,6 +90,29 @@ def read_series_csv(spark: SparkSession, path: str, key: str = "series") -> Data
     return df.select(name.alias(key), "t", "x")
 
 
+def write_outlet_series(sales: DataFrame, path: str) -> None:
+    """Write monthly sales as headerless lines ``period,value,outlet``: the outlet is a third field, since a file per
+    outlet would be very many small ones."""
+    sales.select("t", "x", "outlet_id").write.option("header", "false").csv(path)
+
+
+def read_outlet_series(spark: SparkSession, path: str) -> DataFrame:
+    """Read lines ``period,value,outlet`` as ``(outlet_id, t, x)``.  Numbers come back exactly, an empty value is null,
+    and anything that is not a number is an error."""
+    reader = spark.read.schema("t int, x double, outlet_id bigint").option("header", "false").option("mode", "FAILFAST")
+    return reader.csv(path).select("outlet_id", "t", "x")
+
+
+def write_corpus_text(corpus: DataFrame, path: str) -> None:
+    """Write each text of ``(file_no, content)`` unquoted and with a line feed after it, one folder per ``file_no``; nulls are left out."""
+    corpus.where("content is not null").select("file_no", F.col("content").alias("value")).write.partitionBy("file_no").text(path)
+
+
+def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_no, line)``: every line of all genres' text files under ``path``.  Lines end at a line feed, a carriage return or both."""
+    return spark.read.schema("value string, file_no int").text(path).select("file_no", F.col("value").alias("line"))
+
+
 def write_catalog_files(rows: DataFrame, path: str) -> None:
     """Write raw catalog rows as one headerless CSV folder per ``file_no``."""
     (

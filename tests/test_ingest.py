@@ -126,3 +126,12 @@ def test_ingestion_writes_its_quarantine(spark, fetches, monkeypatch):
     assert jobs.ingest_listing_pages(spark, "", folder).count() > 0
     bad = jobs.quarantine_bad_pages(spark, "").collect()
     assert bad and sorted(map(str, spark.read.parquet(f"{folder}/quarantine").collect())) == sorted(map(str, bad))
+
+
+def test_last_of_repeated_keys_counts(spark):
+    body = '{"total": 1, "total": 2, "games": [{"title": "a", "title": "b"}]}'
+    pages = spark.createDataFrame([(1, 1, _t(0), body)], "genre_id int, page_no int, fetched_at timestamp_ntz, body string")
+    parsed = plan.parse_fetches(pages)
+    genres = spark.createDataFrame([(1, 1, "G")], "genre_id int, file_no int, label string")
+    assert [tuple(r) for r in parsed.select("valid", "total").collect()] == [(True, 2)]
+    assert [r.name for r in plan.ingest_games(plan.choose_pages(parsed), genres).collect()] == ["b"]

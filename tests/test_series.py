@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from playlens.jobs import series as jobs
-from playlens.operators.recurrence import linear_scan
 from playlens.plans import series as plan
 from playlens.plans import series_sql as sql
+from playlens.session import scratch_path
 from tests.conftest import rows_of, sql_rows
 
 EXAMPLE = [10, 20, 30, 20, 14, 26, 38, 24, 18, 32, 46, 28]
@@ -98,10 +100,110 @@ def test_long_series_match_a_sequential_loop(spark, decay):
     assert max(abs(got[(2, t + 1)] - want2[t]) for t in range(500)) < 1e-7
 
 
-def test_linear_scan_general_multiplier(spark):
-    df = spark.createDataFrame([(0, t, 1.0) for t in range(1, 3001)], "k int, t int, w double")
-    got = sorted((r.t, r.s) for r in linear_scan(df, ["k"], "t", "w", 1.0, "s").collect())
-    assert [s for _, s in got] == [float(t) for t in range(1, 3001)]
+@pytest.mark.parametrize("decay", [0.3, 0.99, 0.0])
+def test_second_smoothing_of_long_series(spark, decay):
+    rng = random.Random(1)
+    series = {1: 1000, 2: 128, 3: 129, 4: 1, 5: 256}
+    values = {k: [rng.uniform(-5, 50) for _ in range(n)] for k, n in series.items()}
+    df = spark.createDataFrame([(k, t + 1, x) for k, xs in values.items() for t, x in enumerate(xs)], "outlet_id bigint, t int, x double")
+    got = {(r.outlet_id, r.t): (r.x, r.s1, r.s2) for r in plan.double_exp_smooth(df, decay).collect()}
+    for k, xs in values.items():
+        once = _loop(xs, decay)
+        for t, want in enumerate(zip(xs, once, _loop(once, decay))):
+            assert got.pop((k, t + 1)) == pytest.approx(want, abs=1e-9)
+    assert not got
+
+
+@pytest.mark.parametrize("order", [2, 3, 12])
+def test_moving_averages_across_blocks(spark, order, monkeypatch):
+    monkeypatch.setattr(plan, "BLOCK", 16)
+    xs = [float(t * t % 37) for t in range(100)]
+    df = spark.createDataFrame([(1, t + 1, x) for t, x in enumerate(xs)] + [(2, 1, 5.0)], "outlet_id bigint, t int, x double")
+    got = {(r.outlet_id, r.t): r.ma for r in plan.moving_average(df, order).collect()}
+    reach, weights = order // 2, [1.0] * (2 * (order // 2) + 1)
+    if order % 2 == 0:
+        weights[0] = weights[-1] = 0.5
+    assert len(got) == 101 and got[2, 1] is None
+    for t in range(100):
+        whole = reach <= t < 100 - reach
+        want = sum(w * x for w, x in zip(weights, xs[t - reach :])) / order if whole else None
+        assert got[1, t + 1] == (pytest.approx(want) if whole else None)
+
+
+def _forecast(xs, decay=0.3, slope=3 / 7, back=2):
+    once = _loop(xs, decay)
+    twice = _loop(once, decay)
+    a, b = 2 * once[-1 - back] - twice[-1 - back], slope * (once[-1 - back] - twice[-1 - back])
+    return lambda h: a + b * h
+
+
+def _seasonal(xs):
+    n, of = len(xs), [[] for _ in range(12)]
+    for t in range(6, n - 6):
+        mean = (xs[t - 6] / 2 + sum(xs[t - 5 : t + 6]) + xs[t + 6] / 2) / 12
+        if mean:
+            of[t % 12].append(xs[t] / mean)
+    if n < 3:
+        return {}
+    means = [sum(r) / len(r) if r else 0 for r in of]
+    if not all(means) or not sum(means):
+        return {n + k: (None, None) for k in range(1, 13)}
+    index = [12 * m / sum(means) for m in means]
+    ahead = _forecast([x / index[t % 12] for t, x in enumerate(xs)])
+    return {n + k: (index[(n + k - 1) % 12], index[(n + k - 1) % 12] * ahead(k + 2)) for k in range(1, 13)}
+
+
+def _tuned(xs):
+    equal = 1e-9 * sum(x * x for x in xs) / len(xs)
+    errors = {}
+    for d in plan.DECAYS:
+        ahead = [_forecast(xs[:t], d, (1 - d) / d, 0)(1) for t in range(1, len(xs))]
+        errors[d] = sum((x - y) ** 2 for x, y in zip(xs[1:], ahead)) / len(ahead) if ahead else None
+    if len(xs) == 1:
+        return 0.3, None, xs[0]
+    d = min(d for d, e in errors.items() if e <= min(errors.values()) + equal)
+    return d, errors[d] if errors[d] > equal else 0.0, _forecast(xs, d, (1 - d) / d, 0)(1)
+
+
+def _by_outlet(rows):
+    out = {}
+    for r in sorted(rows):
+        out.setdefault(r.outlet_id, []).append(r.x)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_seasonal_and_tuned_forecasts_match_plain_loops(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    series = _by_outlet(jobs.load_sales_series(spark, tables).collect())
+    got = {(r.outlet_id, r.t): (r["index"], r.yhat) for r in jobs.seasonal_forecast(spark, tables).collect()}
+    want = {(k, t): v for k, xs in series.items() for t, v in _seasonal(xs).items()}
+    assert got.keys() == want.keys() and any(v[0] for v in want.values())
+    assert all(got[k] == (pytest.approx(v, rel=1e-6) if v[0] is not None else v) for k, v in want.items())
+    first = {r.outlet_id: (r.decay, r.mse, r.yhat) for r in jobs.tuned_forecast(spark, tables).where("h = 1").collect()}
+    assert first.keys() == series.keys()
+    for k, xs in series.items():
+        want = _tuned(xs)
+        assert first[k][0] == want[0] and first[k][1:] == (pytest.approx(want[1:], rel=1e-6, abs=1e-9) if want[1] is not None else want[1:])
+
+
+def test_yearly_pattern_is_forecast_to_repeat(spark):
+    year = [float(x) for x in (5, 3, 8, 9, 12, 20, 25, 22, 14, 9, 6, 30)]
+    df = spark.createDataFrame([(1, t + 1, year[t % 12]) for t in range(30)], "outlet_id bigint, t int, x double")
+    got = [(r.t, round(r.yhat, 9)) for r in plan.seasonal_forecast(df).orderBy("t").collect()]
+    assert got == [(t, year[(t - 1) % 12]) for t in range(31, 43)]
+
+
+def test_tuned_forecast_example(example):
+    r = plan.tuned_forecast(example).where("h = 1").first()
+    assert (r.t, r.decay, round(r.mse, 6), round(r.yhat, 6)) == (13, 0.8, 112.835269, 35.270918)
+
+
+def test_quarantine_is_written_beside_the_forecast(spark, data_root):
+    folder = scratch_path(spark, "forecast-test")
+    jobs.labeled_forecast(spark, f"{data_root}/odd", folder)
+    written = spark.read.parquet(f"{folder}/quarantine")
+    assert rows_of(written) == rows_of(jobs.quarantined_series(spark, f"{data_root}/odd")) != []
 
 
 def test_validation_reasons(spark):

@@ -11,12 +11,17 @@ import pytest
 from playlens.session import scratch_path
 from playlens.sources.csv_io import (
     read_catalog_csv,
+    read_corpus_lines,
+    read_outlet_series,
     read_catalog_files,
     read_review_corpus,
     read_series_csv,
     read_user_reviews_csv,
     write_catalog_files,
+    write_corpus_text,
+    write_outlet_series,
     write_review_corpus,
+    write_user_reviews_csv,
 )
 from playlens.sources.tables import CATALOG_ROWS, bind_columns, read_table
 from tests.conftest import rows_of
@@ -102,3 +107,41 @@ def test_bind_columns_checks_the_count(spark):
 
 def test_declared_schema_matches_the_table(spark, odd):
     assert read_table(spark, odd, "catalog_rows").dtypes == spark.createDataFrame([], CATALOG_ROWS).dtypes
+
+
+def test_reviews_survive_csv_unchanged(spark, odd):
+    schema = read_table(spark, odd, "user_reviews").schema
+    # Invented cells with everything that CSV gives a meaning to.
+    cells = [None, "", " a ", "a,b", 'say "x"', '"', '""', "back\\slash\\", "\\n", "a\nb", "a\r\nb\r", "\n", "#x", "null", "1.50"]
+    rows = [tuple(cells[(i + k) % len(cells)] for k in range(9)) for i in range(len(cells))]
+    reviews = spark.createDataFrame(rows + rows[:1], schema).union(read_table(spark, odd, "user_reviews"))
+    folder = scratch_path(spark, "reviews")
+    write_user_reviews_csv(reviews, folder)
+    assert rows_of(read_user_reviews_csv(spark, folder, line_sep="\n")) == rows_of(reviews)
+
+
+@pytest.mark.parametrize("n", [8, 10])
+def test_review_files_need_nine_columns(spark, n):
+    folder = _local(spark, "columns")
+    with open(os.path.join(folder, "reviews.csv"), "w") as f:
+        f.write(",".join("x" * n) + "\n")
+    for columns in (["*"], ["user_id"]):
+        with pytest.raises(Exception, match="(?i)malformed"):
+            read_user_reviews_csv(spark, folder).select(*columns).collect()
+
+
+def test_corpus_lines_end_at_every_line_ending(spark):
+    texts = [(1, "a\nb"), (1, ""), (2, "c\r\nd\re"), (2, None), (2, " \u2028x\x0b "), (2, "f\n")]
+    folder = scratch_path(spark, "corpus-text")
+    write_corpus_text(spark.createDataFrame(texts, "file_no int, content string"), folder)
+    want = [(1, ""), (1, "a"), (1, "b"), (2, "c"), (2, "d"), (2, "e"), (2, " \u2028x\x0b "), (2, "f"), (2, "")]
+    assert rows_of(read_corpus_lines(spark, folder)) == sorted(want, key=repr)
+
+
+def test_outlet_series_come_back_bit_for_bit(spark, odd):
+    values = [0.1, 1 / 3, 1e300, 5e-324, -0.0, None, 123456789.123456789]
+    sales = spark.createDataFrame([(2**40 + i, i, x) for i, x in enumerate(values)], "outlet_id bigint, t int, x double")
+    sales = sales.union(sales.limit(1)).union(read_table(spark, odd, "outlet_sales"))
+    folder = scratch_path(spark, "outlet-series")
+    write_outlet_series(sales, folder)
+    assert sorted(map(repr, map(tuple, read_outlet_series(spark, folder).collect()))) == sorted(map(repr, map(tuple, sales.collect())))
