@@ -4,19 +4,24 @@ Sets are joined through index lists: rare n-grams come first in one order for th
 and two sets above the threshold must share one of the first few.  Three relations between
 sets save most comparisons, and none of them loses a link:
 
-* A list is sorted by set size, so each set skips to the block of the list whose sizes allow a link.
+* A list is sorted by set size, so each set skips to the block of the list whose sizes allow a link.  Entries hold the
+  n-gram's position in its set; what comes before and after it bounds how much two sets can share.
 * A short bitmap bounds how far two sets differ, so most other pairs end without reading the sets.
 * Sets that are linked share their answers: a first pass compares each set with the few that its
   lists show as most alike, and what a group has found holds for all of its members.  Only pairs between different groups
   are left for the second pass, so a large group of near copies never costs all its pairs.
+
+What moves for the final comparison are compressed texts, which are far smaller than their sets of hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +32,8 @@ from playlens.operators.topk import top_k
 from playlens.session import scratch_path
 
 SKETCH_BITS = 27
-BITMAP_WORDS = 16
+SMALL_WORDS, BITMAP_WORDS = 4, 16  # 64-bit words in the bitmaps of sets up to SMALL_SET shingles, and of larger ones
+SMALL_SET = 1024
 LIST_BLOCK = 2000
 MOST_ALIKE = 3
 ROWS_AT_ONCE = 1000  # sets that a task holds before it hands them on
@@ -48,14 +54,15 @@ class Shingler:
 
 def _bitmap(shingles: np.ndarray) -> bytes:
     """For each bit, whether an odd number of shingles falls on it: two bitmaps differ in at most as
-    many bits as their sets in shingles."""
-    odd = np.bincount((shingles & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+    many bits as their sets in shingles.  The parts of a large bitmap add up (by XOR) to the small one of the same set."""
+    bits = 64 * (SMALL_WORDS if len(shingles) <= SMALL_SET else BITMAP_WORDS)
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str, sketch_bits: int) -> DataFrame:
-    """``(doc_id, n_shingles, set, shingles, first, bitmap)``: ``set`` identifies the set of shingles (null if
-    empty); the last three are null unless another document may share one of its first shingles."""
+    """``(doc_id, n_shingles, set, packed, first, places, bitmap)``: ``set`` identifies the set of shingles (null if
+    empty); the others, from the compressed text on, are null unless another document may share one of its first shingles."""
     sketch = count_min(as_bytes(docs, text_col), lambda: Shingler(n), sketch_bits, rows=1)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
@@ -65,22 +72,24 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: s
             rows = []
             for text in texts:
                 s = shingler(text)
-                row = {"n_shingles": len(s), "set": None, "shingles": None, "first": None, "bitmap": None}
+                row = {"n_shingles": len(s), "set": None, "packed": None, "first": None, "places": None, "bitmap": None}
                 if len(s):
                     row["set"] = b"".join(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).tobytes() for k in (1, 2))
                     level = shared.value.level(s)
                     # A linked set lacks at most len(s) - ceil(share * len(s)) of these shingles.
                     n_first = len(s) - -(-percent * len(s) // 100) + 1
                     order = np.argsort(level, kind="stable")[:n_first]
-                    first = s[order[level[order] > 0]]
-                    if len(first):
-                        row |= {"shingles": s.tobytes(), "first": first.view(np.int64).tolist(), "bitmap": _bitmap(s)}
+                    places = np.flatnonzero(level[order] > 0)
+                    if len(places):
+                        first = s[order[places]].view(np.int64).tolist()
+                        row |= {"packed": zstandard.compress(text), "first": first, "places": places.tolist(), "bitmap": _bitmap(s)}
                 rows.append(row)
-            kinds = {"n_shingles": pa.int64(), "set": pa.binary(), "shingles": pa.binary(), "first": pa.list_(pa.int64()), "bitmap": pa.binary()}
+            kinds = {"n_shingles": pa.int64(), "set": pa.binary(), "packed": pa.binary(), "first": pa.list_(pa.int64())}
+            kinds |= {"places": pa.list_(pa.int32()), "bitmap": pa.binary()}
             yield {"doc_id": ids.slice(start, len(rows))} | {c: pa.array([r[c] for r in rows], k) for c, k in kinds.items()}
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, task, f"doc_id {kind}, n_shingles bigint, set binary, shingles binary, first array<bigint>, bitmap binary", id_col, text_col)
+    return map_texts(docs, task, f"doc_id {kind}, n_shingles bigint, set binary, packed binary, first array<bigint>, places array<int>, bitmap binary", id_col, text_col)
 
 
 class _List:
@@ -93,7 +102,12 @@ class _List:
         self.sets = rows["set"].take(pa.array(order))
         self.group = np.unique(np.array(rows["group"].to_pylist(), object), return_inverse=True)[1][order]
         self.block = rows["block"].to_numpy()[order]
-        self.bits = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)[order]
+        self.place = rows["place"].to_numpy()[order].astype(np.int64)
+        maps = [np.frombuffer(b.as_buffer(), np.uint64) for b in rows["bitmap"].take(pa.array(order))]
+        # Sizes ascend, so from the first large set on, all have large bitmaps; with sets before it they meet in small ones.
+        self.large = int(np.searchsorted(self.size, SMALL_SET, side="right"))
+        self.small_bits = np.stack([np.bitwise_xor.reduce(m.reshape(-1, SMALL_WORDS)) for m in maps])
+        self.large_bits = np.stack(maps[self.large :]) if self.large < len(maps) else None
 
     def pairs(self, every: bool) -> Iterator[tuple[int, int, int]]:
         """Pairs of different groups that the bitmaps do not rule out, with the number of bits in which
@@ -104,8 +118,12 @@ class _List:
             if end <= i + 1:
                 continue
             rest = slice(i + 1, end)
-            differ = np.bitwise_count(self.bits[rest] ^ self.bits[i]).sum(axis=1, dtype=np.int64)
-            may = differ * (100 + self.percent) <= (100 - self.percent) * (self.size[rest] + self.size[i])
+            bits, at = (self.small_bits, 0) if i < self.large else (self.large_bits, self.large)
+            differ = np.bitwise_count(bits[i + 1 - at : end - at] ^ bits[i - at]).sum(axis=1, dtype=np.int64)
+            both = self.size[rest] + self.size[i]
+            may = differ * (100 + self.percent) <= (100 - self.percent) * both
+            after = np.minimum(self.size[rest] - self.place[rest], self.size[i] - self.place[i])
+            may &= (np.minimum(self.place[rest], self.place[i]) + after) * (100 + self.percent) >= self.percent * both
             may &= self.group[rest] != self.group[i]
             if two:  # pairs inside one block are found where that block is paired with itself
                 may &= self.block[rest] != self.block[i]
@@ -117,7 +135,7 @@ class _List:
 
 
 def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Distinct ``(a, b)`` from lists with columns token, n_shingles, set, group, bitmap.  A long list is cut into
+    """Distinct ``(a, b)`` from lists with columns token, place, n_shingles, set, group, bitmap.  A long list is cut into
     blocks, and each two blocks meet in a task of their own."""
     spark = lists.sparkSession
     path = scratch_path(spark, "long-lists")
@@ -127,7 +145,7 @@ def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
     rows = lists.join(spark.read.parquet(path), "token")
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     rows = rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "n_shingles", "set", "group", "bitmap")
+    rows = rows.select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "place", "n_shingles", "set", "group", "bitmap")
     keys = ["token", "i", "j"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,22 +179,24 @@ def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets overlap enough, by comparing the whole sets.  Pairs are written first: Spark then knows
-    their size, and where they are few, only the sets that they name move."""
+def _linked(pairs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose sets overlap enough, by comparing the whole sets, made again from their texts.  Pairs are written first: Spark then knows
+    their size, and where they are few, only the texts that they name move."""
     spark, path = sets.sparkSession, scratch_path(sets.sparkSession, "pairs")
     pairs.write.parquet(path)
     pairs = spark.read.parquet(path)
     named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    sets = sets.select("set", "shingles").join(named, "set", "left_semi").dropDuplicates(["set"])
-    left, right = (sets.select(F.col("set").alias(c), F.col("shingles").alias(s)) for c, s in (("a", "of_a"), ("b", "of_b")))
+    sets = sets.select("set", "packed").join(named, "set", "left_semi").dropDuplicates(["set"])
+    left, right = (sets.select(F.col("set").alias(c), F.col("packed").alias(s)) for c, s in (("a", "of_a"), ("b", "of_b")))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler(n)
+        recent = lru_cache(maxsize=64)(lambda packed: shingler(zstandard.decompress(packed)))
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(x) + len(y) - len(np.union1d(x, y))
+            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                x, y = recent(x), recent(y)
+                both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -198,17 +218,18 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     written = spark.read.parquet(f"{base}/sets")
 
     whole = written.where("first is not null")  # equal sets once for each document; they stay where they are until a pair needs them
-    whole.drop("doc_id", "shingles").dropDuplicates(["set"]).write.parquet(f"{base}/distinct")
+    whole.drop("doc_id", "packed").dropDuplicates(["set"]).write.parquet(f"{base}/distinct")
     sets = spark.read.parquet(f"{base}/distinct")
-    lists = sets.select(F.explode("first").alias("token"), "n_shingles", "set", "bitmap")
+    entries = F.inline(F.arrays_zip(F.col("first").alias("token"), F.col("places").alias("place")))
+    lists = sets.select(entries, "n_shingles", "set", "bitmap")
 
-    _linked(_candidates(lists.withColumn("group", F.col("set")), percent, False), whole, percent).write.parquet(f"{base}/first")
+    _linked(_candidates(lists.withColumn("group", F.col("set")), percent, False), whole, n, percent).write.parquet(f"{base}/first")
     first = spark.read.parquet(f"{base}/first")
     components(first).write.parquet(f"{base}/groups")
     groups = spark.read.parquet(f"{base}/groups").select(F.col("node").alias("set"), F.col("component").alias("found"))
     grouped = sets.join(groups, "set", "left").withColumn("group", F.coalesce("found", "set"))
-    grouped = grouped.select(F.explode("first").alias("token"), "n_shingles", "set", "bitmap", "group")
-    _linked(_candidates(grouped, percent, True), whole, percent).write.parquet(f"{base}/second")
+    grouped = grouped.select(entries, "n_shingles", "set", "bitmap", "group")
+    _linked(_candidates(grouped, percent, True), whole, n, percent).write.parquet(f"{base}/second")
 
     components(first.union(spark.read.parquet(f"{base}/second"))).write.parquet(f"{base}/components")
     found = spark.read.parquet(f"{base}/components").select(F.col("node").alias("set"), "component")

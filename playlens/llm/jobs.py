@@ -74,12 +74,8 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def language_rates(spark: SparkSession, tables: str) -> DataFrame:
     """How often to read each document so that the languages reach their target shares of tokens."""
-    return document_rates(_documents(spark, tables), _documents(spark, tables))
-
-
-def document_rates(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Rates for ``docs`` under the production targets, with languages learnt from ``labelled`` (doc_id, text, lang)."""
-    return mixing.domain_rates(docs, labelled, LANGUAGE_TARGETS, domain_col="lang")
+    docs = _documents(spark, tables)
+    return mixing.domain_rates(docs, docs, LANGUAGE_TARGETS, domain_col="lang")
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,12 +4,15 @@ A document need not belong to one domain: a classifier trained on labelled rows
 document a probability per domain, and its tokens count for the domains in those parts.  The
 rates (how often a document is to be read) minimise the squared distance between the expected
 domain totals and their targets over all non-negative rates, by projected gradient steps whose
-sums Spark takes over all documents.
+sums Spark takes over all documents.  A rate follows from the document's own probabilities and the steps taken, so
+texts never move to meet their rates.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -51,84 +54,112 @@ def train_domains(labelled: DataFrame, max_documents: int = 2000, id_col: str =
         sample.unpersist()
 
 
+def _staged(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """``rows``, which have a column ``tokens``, with the model's ``probability``."""
+    for stage in model.stages[1:]:
+        rows = stage.transform(rows)
+    return rows
+
+
 def domain_posteriors(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, posterior array<double>)`` with domains in the order of the model's labels."""
-    staged = docs.select(F.col(id_col).alias("doc_id"), _tokens(text_col).alias("tokens"))
-    for stage in model.stages[1:]:
-        staged = stage.transform(staged)
+    staged = _staged(docs.select(F.col(id_col).alias("doc_id"), _tokens(text_col).alias("tokens")), model)
     return staged.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), vector_to_array("probability").alias("posterior"))
 
 
-def _rate(moves: list[np.ndarray]) -> Column:
-    """The rate after the given gradient moves (one number per domain each), each followed by the
-    projection onto non-negative rates, starting from a rate of 1."""
-    rate = F.lit(1.0)
-    if moves:
-        steps = F.array(*(F.array(*(F.lit(float(x)) for x in m)) for m in moves))
-        along = lambda m: F.aggregate(F.zip_with("posterior", m, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
-        rate = F.aggregate(steps, rate, lambda r, m: F.greatest(F.lit(0.0), r + along(m)))
-    return rate
+@dataclass
+class Mix:
+    """Rates as the gradient moves that lead to them (one number per domain each), each followed by the projection onto
+    rates of ``least`` or more, starting from a rate of 1."""
 
+    least: float = 0.0
+    moves: list[np.ndarray] = field(default_factory=list)
+
+    def rate(self, posterior: Column) -> Column:
+        if not self.moves:
+            return F.lit(1.0)
+        steps = F.array(*(F.array(*(F.lit(float(x)) for x in m)) for m in self.moves))
+        along = lambda m: F.aggregate(F.zip_with(posterior, m, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
+        return F.aggregate(steps, F.lit(1.0), lambda r, m: F.greatest(F.lit(self.least), r + along(m)))
+
+
+def wanted_shares(now: np.ndarray, domains: list[str], targets: Mapping[str, float]) -> np.ndarray:
+    """Each domain's share of all tokens: domains without a target keep the share they have, and the others
+    divide the rest by their targets."""
+    weights = np.array([float(targets.get(d, 0.0)) for d in domains])
+    if weights.min(initial=0) < 0:
+        raise ValueError("target weights must not be negative")
+    shares = now / now.sum()
+    if weights.sum() == 0:
+        return shares
+    named = np.array([d in targets for d in domains])
+    return np.where(named, weights / weights.sum() * shares[named].sum(), shares)
 
-def fit_rates(posteriors: DataFrame, domains: list[str], targets: Mapping[str, float], tolerance: float = 1e-4, max_steps: int = 50) -> DataFrame:
-    """``(doc_id, n_tokens, rate)``: rates under which each domain's expected share of all tokens is its
-    weight in ``targets`` (scaled to 1; a domain that is not named gets 0).
+
+def fit_mix(table: DataFrame, domains: list[str], targets: Mapping[str, float], least: float = 0.0, tolerance: float = 1e-4, max_steps: int = 50) -> Mix:
+    """The rates under which the expected shares of tokens are those of :func:`wanted_shares`, from written posteriors.
 
     The total is set to what the domain with the smallest share of its target already has, so that
-    the mix is reached by repeating what is scarce and not by discarding what is plentiful.  The
-    rates start at 1.  ``tolerance`` is the largest miss of a domain, as part of the total, at which the steps end.
+    the mix is reached by repeating what is scarce and not by discarding what is plentiful.  ``tolerance`` is the largest miss of a
+    domain, as part of the total, at which the steps end; where they end before, a warning names the miss.
     """
-    spark = posteriors.sparkSession
-    path = scratch_path(spark, "posteriors")
-    posteriors.write.parquet(path)
-    table = spark.read.parquet(path)
-    k = len(domains)
-    weights = np.array([float(targets.get(d, 0.0)) for d in domains])
-    if weights.min() < 0 or weights.sum() <= 0:
-        raise ValueError("target weights must be non-negative and name at least one known domain")
-    weights /= weights.sum()
+    mix = Mix(least)
 
-    def totals(moves: list[np.ndarray]) -> np.ndarray:
+    def totals() -> np.ndarray:
         read = F.col("n_tokens") * F.col("rate")
-        row = table.withColumn("rate", _rate(moves)).agg(*(F.sum(read * F.col("posterior")[i]) for i in range(k))).first()
+        row = table.withColumn("rate", mix.rate(F.col("posterior"))).agg(*(F.sum(read * F.col("posterior")[i]) for i in range(len(domains)))).first()
         return np.array([x or 0.0 for x in row])
 
-    now = totals([])
-    moves: list[np.ndarray] = []
-    if now.sum() > 0:
-        wanted = weights * max((n / w for n, w in zip(now, weights) if w > 0), default=0.0)
-        scale = np.maximum(now, now.sum() * 1e-9)  # each domain's residual counts relative to its size
-        step = 1.0
-        miss = wanted - now
-        while np.abs(miss).max() > tolerance * wanted.sum() and len(moves) < max_steps:
-            moves.append(step * miss / scale)
-            after = wanted - totals(moves)
-            if (after**2 / scale).sum() > (miss**2 / scale).sum():
-                moves.pop()
-                step /= 2
-                if step < 1e-3:
-                    break
-                continue
+    now = totals()
+    if now.sum() == 0:
+        return mix
+    shares = wanted_shares(now, domains, targets)
+    wanted = shares * max(n / w for n, w in zip(now, shares) if w > 0)
+    scale = np.maximum(now, now.sum() * 1e-9)  # each domain's residual counts relative to its size
+    step, miss = 1.0, wanted - now
+    missed = lambda: np.abs(miss).max() / wanted.sum()
+    for _ in range(max_steps):
+        if missed() <= tolerance or step < 1e-3:
+            break
+        mix.moves.append(step * miss / scale)
+        after = wanted - totals()
+        if (after**2 / scale).sum() > (miss**2 / scale).sum():
+            mix.moves.pop()
+            step /= 2
+        else:
             miss = after
-    return table.select("doc_id", "n_tokens", _rate(moves).alias("rate"))
+    if missed() > tolerance:
+        warnings.warn(f"a domain misses its target by {missed():.2%} of all tokens", stacklevel=2)
+    return mix
+
+
+def _fitted(docs: DataFrame, model: PipelineModel, targets: Mapping[str, float], least: float, **columns: str) -> tuple[DataFrame, Mix]:
+    path = scratch_path(docs.sparkSession, "posteriors")
+    domain_posteriors(docs, model, **columns).write.parquet(path)
+    table = docs.sparkSession.read.parquet(path)
+    return table, fit_mix(table, model.stages[0].labels, targets, least)
 
 
-def domain_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], **columns: str) -> DataFrame:
+def domain_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domain_col: str = "domain") -> DataFrame:
     """``(doc_id, n_tokens, rate)`` of every document, with domains learnt from ``labelled``.  If no row has a
     known domain there is nothing to mix, and every rate is 1."""
-    model = train_domains(labelled, **columns)
+    model = train_domains(labelled, domain_col=domain_col)
     if model is None:
         return docs.select("doc_id", F.size(_tokens("text")).cast("bigint").alias("n_tokens"), F.lit(1.0).alias("rate"))
-    return fit_rates(domain_posteriors(docs, model), model.stages[0].labels, targets)
-
-
-def repeat_by_rate(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as their rate says: its whole part, and once more for the share of
-    documents (chosen by a hash of the id) that its fraction names.  Rows with equal ids all follow the
-    highest of their rates."""
-    chance = F.pmod(F.xxhash64(F.lit("mix"), F.col("__id").cast("string")), F.lit(1 << 20)) / F.lit(1 << 20)
-    times = rates.select(F.col("doc_id").alias("__id"), "rate").groupBy("__id").agg(F.max("rate").alias("rate"))
-    times = times.select("__id", F.floor(F.col("rate") + chance).cast("int").alias("__times"))
-    joined = docs.join(times, docs[id_col].eqNullSafe(times["__id"]))
-    copies = joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).where("__times > 0")
-    return copies.select(*(docs[c] for c in docs.columns))
+    table, mix = _fitted(docs, model, targets, 0.0)
+    return table.select("doc_id", "n_tokens", mix.rate(F.col("posterior")).alias("rate"))
+
+
+def repeat_to_mix(docs: DataFrame, targets: Mapping[str, float], domain_col: str = "domain", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` as often as their rate says, which is at least once: its whole part, and once more for the share of
+    documents (chosen by a hash of the id) that its fraction names."""
+    model = train_domains(docs, id_col=id_col, text_col=text_col, domain_col=domain_col)
+    if model is None:
+        return docs
+    _, mix = _fitted(docs, model, targets, 1.0, id_col=id_col, text_col=text_col)
+    if not mix.moves:
+        return docs
+    chance = F.pmod(F.xxhash64(F.lit("mix"), F.col(id_col).cast("string")), F.lit(1 << 20)) / F.lit(1 << 20)
+    rows = docs.select(F.struct("*").alias("row"), chance.alias("chance"), _tokens(text_col).alias("tokens"))  # the model adds columns
+    times = F.floor(mix.rate(vector_to_array("probability")) + F.col("chance")).cast("int")
+    return _staged(rows, model).select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")

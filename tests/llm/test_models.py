@@ -46,23 +46,38 @@ def test_rates_reach_their_targets(spark):
         rows.append((i, rng.randrange(1, 500), [1 - p, p]))
     table = spark.createDataFrame(rows, "doc_id bigint, n_tokens bigint, posterior array<double>")
     for share in (0.3, 0.6):
-        rates = {r.doc_id: r.rate for r in mixing.fit_rates(table, ["a", "b"], {"a": 1 - share, "b": share}).collect()}
+        mix = mixing.fit_mix(table, ["a", "b"], {"a": 1 - share, "b": share})
+        rates = {r.doc_id: r.rate for r in table.select("doc_id", mix.rate(table.posterior).alias("rate")).collect()}
         totals = np.sum([rates[i] * n * np.array(p) for i, n, p in rows], axis=0)
         assert min(rates.values()) >= 0
         assert totals[1] / totals.sum() == pytest.approx(share, abs=0.01)
-    assert mixing.fit_rates(table.limit(0), ["a", "b"], {"a": 1}).collect() == []
+    assert mixing.fit_mix(table.limit(0), ["a", "b"], {"a": 1}).moves == []
+
+
+def test_domains_without_a_target_keep_their_share():
+    now, domains = np.array([50.0, 30, 20]), ["a", "b", "other"]
+    assert mixing.wanted_shares(now, domains, {"a": 1, "b": 3}) == pytest.approx([0.2, 0.6, 0.2])
+    assert mixing.wanted_shares(now, domains, {"unknown": 1}) == pytest.approx([0.5, 0.3, 0.2])
+    assert mixing.wanted_shares(now, domains, {"a": 1, "b": 0}) == pytest.approx([0.8, 0, 0.2])
 
 
 def test_languages_are_mixed_by_repeating_whole_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     out = corpus_pipeline.mix_languages(spark, docs, f"{data_root}/sf0.01")
     assert out.columns == docs.columns
-    assert out.select("doc_id").distinct().count() > 0.99 * docs.count()
+    assert out.distinct().count() == docs.distinct().count() and out.select("doc_id").distinct().count() == docs.count()
     chars = dict(out.groupBy("lang").agg({"n_chars": "sum"}).collect())
     for lang, share in jobs.LANGUAGE_TARGETS.items():
         assert chars[lang] / sum(chars.values()) == pytest.approx(share, abs=0.05)
 
 
+@pytest.mark.parametrize("lang", ["if(lang = 'es', 'it', lang)", "'xx'", "string(null)"])
+def test_mix_drops_no_document_of_other_languages(spark, data_root, lang):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumn("lang", mixing.F.expr(lang))
+    out = corpus_pipeline.mix_languages(spark, docs, "")
+    assert out.select("doc_id").distinct().count() == docs.count()
+
+
 def test_shards_are_even_and_stable(documents):
     names = {f"s{i}": 1 for i in range(10)}
     table = sharding.fill_table(names, 10_007)
