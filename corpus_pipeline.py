@@ -55,8 +55,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of scarce languages until the languages have their target shares of tokens."""
-    return mixing.repeat_by_rate(docs, jobs.document_rates(docs, docs))
+    """Repeat documents of scarce languages until the languages have their target shares of tokens; none is dropped."""
+    return mixing.repeat_to_mix(docs, jobs.LANGUAGE_TARGETS, domain_col="lang")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
