@@ -133,11 +133,11 @@ def fit_mix(table: DataFrame, domains: list[str], targets: Mapping[str, float],
     return mix
 
 
-def _fitted(docs: DataFrame, model: PipelineModel, targets: Mapping[str, float], least: float, **columns: str) -> tuple[DataFrame, Mix]:
+def _fitted(docs: DataFrame, model: PipelineModel, targets: Mapping[str, float], least: float, tolerance: float, **columns: str) -> tuple[DataFrame, Mix]:
     path = scratch_path(docs.sparkSession, "posteriors")
     domain_posteriors(docs, model, **columns).write.parquet(path)
     table = docs.sparkSession.read.parquet(path)
-    return table, fit_mix(table, model.stages[0].labels, targets, least)
+    return table, fit_mix(table, model.stages[0].labels, targets, least, tolerance)
 
 
 def domain_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], domain_col: str = "domain") -> DataFrame:
@@ -146,17 +146,18 @@ def domain_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     model = train_domains(labelled, domain_col=domain_col)
     if model is None:
         return docs.select("doc_id", F.size(_tokens("text")).cast("bigint").alias("n_tokens"), F.lit(1.0).alias("rate"))
-    table, mix = _fitted(docs, model, targets, 0.0)
+    table, mix = _fitted(docs, model, targets, 0.0, 1e-4)
     return table.select("doc_id", "n_tokens", mix.rate(F.col("posterior")).alias("rate"))
 
 
 def repeat_to_mix(docs: DataFrame, targets: Mapping[str, float], domain_col: str = "domain", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` as often as their rate says, which is at least once: its whole part, and once more for the share of
-    documents (chosen by a hash of the id) that its fraction names."""
+    documents (chosen by a hash of the id) that its fraction names.  Since whole documents are repeated, shares within a
+    thousandth of all tokens are close enough."""
     model = train_domains(docs, id_col=id_col, text_col=text_col, domain_col=domain_col)
     if model is None:
         return docs
-    _, mix = _fitted(docs, model, targets, 1.0, id_col=id_col, text_col=text_col)
+    _, mix = _fitted(docs, model, targets, 1.0, 1e-3, id_col=id_col, text_col=text_col)
     if not mix.moves:
         return docs
     chance = F.pmod(F.xxhash64(F.lit("mix"), F.col(id_col).cast("string")), F.lit(1 << 20)) / F.lit(1 << 20)
