@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ LANGUAGE_TARGETS = {"en": 0.55, "fr": 0.15, "de": 0.15, "es": 0.15}
 TOKENIZER = "word_bpe_49k.json"
 # Host, path prefix and verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-# Pseudonyms can be undone by whoever knows the key; set your own where texts are published.
-PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "replace this key before use").encode()
+# Pseudonyms can be undone by whoever knows the key.  Without one of your own, each process draws one at random, so that pseudonyms
+# stay linked within a run and can't be undone after it.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
