@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlens.jobs.ingest import ingested
 from playlens.plans import catalog as plan
-from playlens.plans import crawls, mentions
+from playlens.plans import crawls, mentions, related
 from playlens.plans.reviews import load_user_reviews
 from playlens.sources.csv_io import read_catalog_files
 from playlens.sources.tables import read_table
@@ -119,3 +119,8 @@ def game_master(spark: SparkSession, tables: str) -> DataFrame:
 def game_mentions(spark: SparkSession, tables: str) -> DataFrame:
     """The catalog's games that user reviews talk about, how often, and how those reviews rate."""
     return mentions.game_mentions(load_user_reviews(read_table(spark, tables, "user_reviews")), _games(spark, tables))
+
+
+def related_games(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """For every game, those that the same reviewers talk about."""
+    return related.related_games(load_user_reviews(read_table(spark, tables, "user_reviews")), _games(spark, tables), k)

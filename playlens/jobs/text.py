@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlens.functions.text import segment_text
 from playlens.plans import catalog as catalog_plan
 from playlens.plans import corpus as plan
+from playlens.plans import new_words, regroup
 from playlens.plans import reviews as review_plan
 from playlens.session import scratch_path
 from playlens.sources.csv_io import read_review_corpus, write_review_corpus, write_text_lines
@@ -120,3 +121,14 @@ def rating_keywords(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
 def genre_review_length_profile(spark: SparkSession, tables: str) -> DataFrame:
     """How many tokens each genre's catalog reviews have."""
     return plan.review_length_profile(_corpus(spark, tables), read_table(spark, tables, "genre_labels"), _pattern(spark, tables))
+
+
+def word_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """Strings in the user reviews that behave like words, and whether the lexicon has them."""
+    reviews = review_plan.load_user_reviews(read_table(spark, tables, "user_reviews"))
+    return new_words.word_candidates(reviews, read_table(spark, tables, "lexicon"))
+
+
+def regroup_games_by_review(spark: SparkSession, tables: str, steps: int = 10) -> DataFrame:
+    """The group of games whose reviews are most like each game's own, starting from the genres."""
+    return regroup.regroup_by_review(_games(spark, tables), read_table(spark, tables, "genre_labels"), _pattern(spark, tables), steps)
