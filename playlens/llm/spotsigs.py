@@ -21,26 +21,34 @@ ANCHORS = (
     "das dem den der die ein eine ist mit nicht und von zu "
     "con del el los las no para por se su y"
 ).split()
-START = "^"  # the beginning of a text counts as an anchor, so that every text with a content word has a signature
 ANCHOR_EVERY = 4  # one in so many of all distinct words is an anchor by its checksum
 PER_BUCKET = 1000
+MOST_BUCKETS = 1_000_000
+PIECES = 500
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def signatures(text: Column) -> Column:
-    """The sorted distinct signatures of a text, as 32-bit numbers; none without content words.
+    """The sorted distinct signatures of a text, as 32-bit numbers; none without content words.  The
+    beginning of a text counts as an anchor, so that every text with a content word has a signature."""
+    words = F.filter(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), lambda w: w != "")
+    # Each content word with all function words right before it, however many: "^at^the^big", "house".
+    ends = F.transform(words, lambda w: F.concat(w, F.when(w.isin(ANCHORS), "^").otherwise(" ")))
+    groups = F.transform(F.split(F.concat(F.lit("^"), F.array_join(ends, "")), " "), lambda g: F.split(g, r"\^"))
+    content = lambda group: F.element_at(group, -1)
 
-    Runs of more than eight anchors in a row, which only junk has, are not looked through.
-    """
-    plain = F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " ")
-    # A mark at its end makes a word an anchor; it stays a content word for the anchors before it.
-    marked = F.transform(plain, lambda w: F.when((w != "") & (F.crc32(w) % ANCHOR_EVERY == 0), F.concat(w, F.lit("^"))).otherwise(w))
-    words = F.concat(F.lit(f" {START} "), F.array_join(marked, " "), F.lit(" "))
-    anchor = r"(?:(?:" + "|".join(ANCHORS) + r")\^?)"
-    content = rf"(?:{anchor} ){{0,8}}+(?!{anchor} )[^ ^]+\^? "
-    # A look-ahead, since signatures overlap: the match itself is the empty place before an anchor.
-    chains = F.regexp_extract_all(words, F.lit(rf"(?<= )(?=((?:\^|{anchor}|[^ ^]+\^) +{content}(?:{content})?))"), F.lit(1))
-    inner = rf"(?<= )(?:{anchor} )+"
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: (F.crc32(F.regexp_replace(c, inner, "")) - F.lit(1 << 31)).cast("int"))))
+    def chains(groups: Column, group: Column, i: Column) -> Column:
+        following = F.concat_ws(" ", content(group), content(F.get(groups, i + 1)))
+        before = content(F.get(groups, i - 1))
+        anchors = F.concat(F.array_distinct(F.slice(group, 1, F.size(group) - 1)), F.when(F.crc32(before) % ANCHOR_EVERY == 0, F.array(before)).otherwise(F.array().cast("array<string>")))
+        return F.transform(anchors, lambda a: (F.crc32(F.concat_ws(" ", a, following)) - F.lit(1 << 31)).cast("int"))
+
+    found = _once(F.filter(groups, lambda g: content(g) != ""), lambda gs: F.flatten(F.transform(gs, lambda g, i: chains(gs, g, i))))
+    return F.sort_array(F.array_distinct(found))
 
 
 def as_text(signatures: Column) -> Column:
@@ -57,13 +65,20 @@ def likeness(a: Column, b: Column) -> Column:
 def with_next(rows: DataFrame, id_col: str, columns: list[str], prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """``prepare`` the rows and add ``next_<column>`` from the row with the next smaller id; the smallest id is followed by the largest.
 
-    Rows are cut into buckets of about a thousand neighbouring ids, and each bucket also gets the first row
-    of the one that follows, so no task sorts more than a bucket.  ``prepare`` runs after rows have moved, so what it adds does not move.
+    Ids are numbers.  Rows are cut into buckets of about a thousand neighbouring ids, and each bucket also gets the first row
+    of the one that follows, so no task sorts more than a bucket.  Quantiles of the ids are cut evenly, so that ids far from all others
+    don't widen the buckets of the rest.  ``prepare`` runs after rows have moved, so what it adds does not move.
     """
     ids = rows.select(F.col(id_col).alias("id"))
-    n, low, high = ids.agg(F.count("id"), F.min("id"), F.max("id")).first()
-    width = max(1, (high - low + 1) * PER_BUCKET // n) if n else 1
-    bucket = F.floor((F.col("id") - F.lit(low or 0)) / width)
+    shares = [i / PIECES for i in range(PIECES + 1)]
+    n, high, cuts = ids.agg(F.count("id"), F.max("id"), F.percentile_approx("id", shares, 10 * PIECES)).first()
+    pieces = max(1, min(n // PER_BUCKET, PIECES))
+    cuts = sorted({cuts[i * PIECES // pieces] for i in range(pieces)}) if n else [0]
+    each = max(1, min(n // PER_BUCKET, MOST_BUCKETS) // len(cuts))
+    piece = F.greatest(F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= F.col("id"))), F.lit(1)) - 1
+    ends = F.array(*map(F.lit, [*cuts, (high or 0) + 1]))
+    low, above = F.get(ends, piece), F.get(ends, piece + 1)
+    bucket = piece * each + F.least(F.floor((F.col("id") - low) / (above - low) * each), F.lit(each - 1))
     tops = ids.groupBy(bucket.alias("bucket")).agg(F.max("id").alias("top"))
     follows = F.coalesce(F.lead("top").over(Window.orderBy(F.desc_nulls_last("bucket"))), F.lit(high))
     guests = tops.select(F.col("bucket").alias("host"), follows.alias("id"))

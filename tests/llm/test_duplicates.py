@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -117,6 +118,32 @@ def test_signatures_follow_anchors(spark):
     assert count("House") == 1
     assert count("At the big house, a small garden") == 4  # the start, at and the, each with big house; a with small garden
     assert count("de " * 5000 + "casa") <= 2
+    for n in (3, 8, 9, 30):  # every function word of a run is an anchor, however long the run
+        assert count("house " + " ".join(spotsigs.ANCHORS[:n]) + " lamp") == count("house lamp") + n
+
+
+def _plain_signatures(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    content = [w for w in words if w not in spotsigs.ANCHORS]
+    out, anchors, i = set(), {""}, 0
+    for w in words:
+        if w in spotsigs.ANCHORS:
+            anchors.add(w)
+            continue
+        if i and zlib.crc32(content[i - 1].encode()) % spotsigs.ANCHOR_EVERY == 0:
+            anchors.add(content[i - 1])
+        out |= {zlib.crc32(" ".join([a, *content[i : i + 2]]).encode()) - (1 << 31) for a in anchors}
+        anchors, i = set(), i + 1
+    return sorted(out)
+
+
+def test_signatures_match_a_plain_version(spark, documents):
+    rng = random.Random(9)
+    words = [*spotsigs.ANCHORS[:12], *("house lamp été maison über straße 12 x garden small big река дом".split())]
+    texts = [" ".join(rng.choice(words) + rng.choice(["", "", ",", " -", "."]) for _ in range(rng.randrange(80))) for _ in range(60)]
+    docs = documents([*texts, "", " ", "the", "The  House!"])
+    for r in docs.select("text", spotsigs.signatures(spotsigs.F.col("text")).alias("s")).collect():
+        assert r.s == _plain_signatures(r.text)
 
 
 def test_texts_without_function_words_are_fingerprinted_throughout(spark):
@@ -148,7 +175,7 @@ def test_fingerprints_of_texts_and_edits(spark, data_root, sample):
 
 
 def test_next_rows_wrap_around(documents):
-    for ids in ([3], [5, 1, 9_000_000], []):
+    for ids in ([3], [5, 1, 9_000_000], [], [*range(-5, 2500), 10**15, 10**15 + 7]):
         docs = documents([f"t{i}" for i in ids], ids)
         got = {r.doc_id: r.next_text for r in spotsigs.with_next(docs.select("doc_id", "text"), "doc_id", ["text"]).collect()}
         down = sorted(ids, reverse=True)
