@@ -134,15 +134,31 @@ class _List:
                 yield i, i + 1 + j, int(differ[j])
 
 
+def _shared_lists(sets: DataFrame) -> DataFrame:
+    """``(token, n, place, set, n_shingles, bitmap)``: the entries of all lists of ``n`` = 2 sets and more.
+
+    The sketch lets many n-grams through that only one set has, the more so the larger the corpus.  Therefore the n-grams alone are
+    counted first, and sizes and bitmaps join the entries that are left."""
+    spark, path = sets.sparkSession, scratch_path(sets.sparkSession, "list-sizes")
+    entries = sets.select("set", F.inline(F.arrays_zip(F.col("first").alias("token"), F.col("places").alias("place"))))
+    entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(path)
+    shared = entries.join(spark.read.parquet(path), "token")
+    return shared.join(sets.select("set", "n_shingles", "bitmap"), "set")
+
+
+def _between_groups(lists: DataFrame) -> DataFrame:
+    """The lists in which different groups meet."""
+    spark, path = lists.sparkSession, scratch_path(lists.sparkSession, "mixed-lists")
+    group = F.xxhash64("group")
+    ends = lists.groupBy("token").agg(F.min(group).alias("low"), F.max(group).alias("high"))
+    ends.where("low != high").select("token").write.parquet(path)
+    return lists.join(spark.read.parquet(path), "token")
+
+
 def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Distinct ``(a, b)`` from lists with columns token, place, n_shingles, set, group, bitmap.  A long list is cut into
+    """Distinct ``(a, b)`` from lists with columns token, n, place, n_shingles, set, group, bitmap.  A long list is cut into
     blocks, and each two blocks meet in a task of their own."""
-    spark = lists.sparkSession
-    path = scratch_path(spark, "long-lists")
-    # Only lists in which different groups meet are compared.
-    sizes = lists.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-    sizes.where("low != high").select("token", F.ceil(F.col("n") / LIST_BLOCK).cast("int").alias("blocks")).write.parquet(path)
-    rows = lists.join(spark.read.parquet(path), "token")
+    rows = lists.withColumn("blocks", F.ceil(F.col("n") / LIST_BLOCK).cast("int"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     rows = rows.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "place", "n_shingles", "set", "group", "bitmap")
@@ -220,16 +236,15 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     whole = written.where("first is not null")  # equal sets once for each document; they stay where they are until a pair needs them
     whole.drop("doc_id", "packed").dropDuplicates(["set"]).write.parquet(f"{base}/distinct")
     sets = spark.read.parquet(f"{base}/distinct")
-    entries = F.inline(F.arrays_zip(F.col("first").alias("token"), F.col("places").alias("place")))
-    lists = sets.select(entries, "n_shingles", "set", "bitmap")
+    _shared_lists(sets).write.parquet(f"{base}/lists")
+    lists = spark.read.parquet(f"{base}/lists")
 
     _linked(_candidates(lists.withColumn("group", F.col("set")), percent, False), whole, n, percent).write.parquet(f"{base}/first")
     first = spark.read.parquet(f"{base}/first")
     components(first).write.parquet(f"{base}/groups")
     groups = spark.read.parquet(f"{base}/groups").select(F.col("node").alias("set"), F.col("component").alias("found"))
-    grouped = sets.join(groups, "set", "left").withColumn("group", F.coalesce("found", "set"))
-    grouped = grouped.select(entries, "n_shingles", "set", "bitmap", "group")
-    _linked(_candidates(grouped, percent, True), whole, n, percent).write.parquet(f"{base}/second")
+    grouped = lists.join(groups, "set", "left").withColumn("group", F.coalesce("found", "set"))
+    _linked(_candidates(_between_groups(grouped), percent, True), whole, n, percent).write.parquet(f"{base}/second")
 
     components(first.union(spark.read.parquet(f"{base}/second"))).write.parquet(f"{base}/components")
     found = spark.read.parquet(f"{base}/components").select(F.col("node").alias("set"), "component")
