@@ -196,12 +196,13 @@ def _candidates(lists: DataFrame, percent: int, every: bool) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs whose sets overlap enough, by comparing the whole sets, made again from their texts.  Pairs are written first: Spark then knows
-    their size, and where they are few, only the texts that they name move."""
+    """The pairs whose sets overlap enough, by comparing the whole sets, made again from their texts.  Pairs and the sets that
+    they name are written first: Spark then knows how many there are, and where they are few, only their texts move."""
     spark, path = sets.sparkSession, scratch_path(sets.sparkSession, "pairs")
-    pairs.write.parquet(path)
-    pairs = spark.read.parquet(path)
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().write.parquet(f"{path}/named")
+    named = spark.read.parquet(f"{path}/named")
     sets = sets.select("set", "packed").join(named, "set", "left_semi").dropDuplicates(["set"])
     left, right = (sets.select(F.col("set").alias(c), F.col("packed").alias(s)) for c, s in (("a", "of_a"), ("b", "of_b")))
 
