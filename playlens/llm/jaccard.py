@@ -61,9 +61,12 @@ def _bitmap(shingles: np.ndarray) -> bytes:
 
 
 def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str, sketch_bits: int) -> DataFrame:
-    """``(doc_id, n_shingles, set, packed, first, places, bitmap)``: ``set`` identifies the set of shingles (null if
-    empty); the others, from the compressed text on, are null unless another document may share one of its first shingles."""
-    sketch = count_min(as_bytes(docs, text_col), lambda: Shingler(n), sketch_bits, rows=1)
+    """``(doc_id, n_shingles, set, packed, first, bitmap)``: ``set`` identifies the set of shingles, ``packed`` is the compressed
+    text, and ``first`` holds the rarest shingles, of which two linked sets share at least one.  All are null for an empty set.
+
+    The sketch only says which shingles are rare, in one order for the whole corpus.  Whether another set has them is counted
+    exactly later, so that the work per document stays the same however many n-grams share a cell."""
+    sketch = count_min(as_bytes(docs, text_col), lambda: Shingler(n), sketch_bits, rows=1, above_mean=True)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def task(batches: Iterator) -> Iterator[dict[str, pa.Array]]:
@@ -72,24 +75,20 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: s
             rows = []
             for text in texts:
                 s = shingler(text)
-                row = {"n_shingles": len(s), "set": None, "packed": None, "first": None, "places": None, "bitmap": None}
+                row = {"n_shingles": len(s), "set": None, "packed": None, "first": None, "bitmap": None}
                 if len(s):
                     row["set"] = b"".join(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).tobytes() for k in (1, 2))
-                    level = shared.value.level(s)
                     # A linked set lacks at most len(s) - ceil(share * len(s)) of these shingles.
                     n_first = len(s) - -(-percent * len(s) // 100) + 1
-                    order = np.argsort(level, kind="stable")[:n_first]
-                    places = np.flatnonzero(level[order] > 0)
-                    if len(places):
-                        first = s[order[places]].view(np.int64).tolist()
-                        row |= {"packed": zstandard.compress(text), "first": first, "places": places.tolist(), "bitmap": _bitmap(s)}
+                    first = s[np.argsort(shared.value.level(s), kind="stable")[:n_first]]
+                    row |= {"packed": zstandard.compress(text), "first": first.view(np.int64), "bitmap": _bitmap(s)}
                 rows.append(row)
             kinds = {"n_shingles": pa.int64(), "set": pa.binary(), "packed": pa.binary(), "first": pa.list_(pa.int64())}
-            kinds |= {"places": pa.list_(pa.int32()), "bitmap": pa.binary()}
+            kinds["bitmap"] = pa.binary()
             yield {"doc_id": ids.slice(start, len(rows))} | {c: pa.array([r[c] for r in rows], k) for c, k in kinds.items()}
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, task, f"doc_id {kind}, n_shingles bigint, set binary, packed binary, first array<bigint>, places array<int>, bitmap binary", id_col, text_col)
+    return map_texts(docs, task, f"doc_id {kind}, n_shingles bigint, set binary, packed binary, first array<bigint>, bitmap binary", id_col, text_col)
 
 
 class _List:
@@ -137,13 +136,15 @@ class _List:
 def _shared_lists(sets: DataFrame) -> DataFrame:
     """``(token, n, place, set, n_shingles, bitmap)``: the entries of all lists of ``n`` = 2 sets and more.
 
-    The sketch lets many n-grams through that only one set has, the more so the larger the corpus.  Therefore the n-grams alone are
-    counted first, and sizes and bitmaps join the entries that are left."""
+    Most n-grams are in one set only.  Therefore the n-grams alone are counted first, then the others' entries go, which name their
+    set by 64 bits, and what is known of the sets joins the few that are left.  Should two sets have one such name, each
+    gets the other's entries too, which costs a comparison and no link."""
     spark, path = sets.sparkSession, scratch_path(sets.sparkSession, "list-sizes")
-    entries = sets.select("set", F.inline(F.arrays_zip(F.col("first").alias("token"), F.col("places").alias("place"))))
+    name = F.xxhash64("set").alias("name")
+    entries = sets.select(name, F.posexplode("first").alias("place", "token"))
     entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(path)
     shared = entries.join(spark.read.parquet(path), "token")
-    return shared.join(sets.select("set", "n_shingles", "bitmap"), "set")
+    return shared.join(sets.select(name, "set", "n_shingles", "bitmap"), "name").drop("name")
 
 
 def _between_groups(lists: DataFrame) -> DataFrame:
@@ -226,15 +227,15 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     ``n``-grams have a Jaccard similarity of at least ``percent`` / 100; ``component_id`` is the smallest id
     that links lead to.  Documents without words are linked with nothing and keep their own id.
 
-    ``sketch_bits``: the corpus' n-grams are counted in 2 ** bits cells; about as many cells as
-    distinct n-grams keep the index lists short, and fewer cells only make them longer.
+    ``sketch_bits``: the corpus' n-grams are counted in 2 ** bits cells, to tell common ones from rare ones.  With far fewer
+    cells than n-grams, only those well above the mean of a cell stand out, and the index lists get longer.
     """
     spark = docs.sparkSession
     base = scratch_path(spark, "similar")
     shingle_sets(docs, n, percent, id_col, text_col, sketch_bits).write.parquet(f"{base}/sets")
     written = spark.read.parquet(f"{base}/sets")
 
-    whole = written.where("first is not null")  # equal sets once for each document; they stay where they are until a pair needs them
+    whole = written.where("set is not null")  # equal sets once for each document; they stay where they are until a pair needs them
     whole.drop("doc_id", "packed").dropDuplicates(["set"]).write.parquet(f"{base}/distinct")
     sets = spark.read.parquet(f"{base}/distinct")
     _shared_lists(sets).write.parquet(f"{base}/lists")

@@ -44,12 +44,16 @@ def count_min(
     hashes_of: Callable[[], Callable[[bytes], np.ndarray]],
     bits: int,
     rows: int = 2,
+    above_mean: bool = False,
 ) -> CountMin:
     """Count the hashes that ``hashes_of()`` gives for each row of ``texts`` (one binary column).
 
     Each partition counts into blocks of cells and sends its non-empty blocks; partitions that each
     own some blocks add them up.  What reaches the Spark driver is the finished sketch, of half a
     byte for each of its rows * 2 ** bits cells.
+
+    With ``above_mean``, a cell's level says by how much it exceeds the mean of the cells around it (once that is above 1).  This
+    ranks hashes from rare to common on corpora of any size, but no longer bounds their counts.
     """
     n_blocks = rows << (bits - BLOCK_BITS)
 
@@ -78,7 +82,8 @@ def count_min(
             yield flush()
 
     def finished(block: int, total: np.ndarray) -> pa.RecordBatch:
-        level = np.minimum(np.frexp(np.maximum(total, 1).astype(np.float64))[1] - 1, 15).astype(np.uint8)
+        usual = max(1.0, total.mean()) if above_mean else 1.0
+        level = np.minimum(np.frexp(np.maximum(total / usual, 1))[1] - 1, 15).astype(np.uint8)
         return pa.RecordBatch.from_arrays(
             [pa.array([block], pa.int32()), pa.array([(level[::2] | level[1::2] << 4).tobytes()], pa.binary())], names=["block", "cells"]
         )
