@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.llm.components import components
@@ -133,25 +133,33 @@ class _List:
                 yield i, i + 1 + j, int(differ[j])
 
 
+def _name(set_id: str = "set") -> Column:
+    """A set's short name in the index lists."""
+    return F.xxhash64(set_id)
+
+
 def _shared_lists(sets: DataFrame) -> DataFrame:
-    """``(token, n, place, set, n_shingles, bitmap)``: the entries of all lists of ``n`` = 2 sets and more.
+    """``(token, n, place, name)``: the entries of all lists of ``n`` = 2 sets and more.
 
-    Most n-grams are in one set only.  Therefore the n-grams alone are counted first, then the others' entries go, which name their
-    set by 64 bits, and what is known of the sets joins the few that are left.  Should two sets have one such name, each
-    gets the other's entries too, which costs a comparison and no link."""
+    Most n-grams are in one set only, so the n-grams alone are counted first, and then only the others' entries go on."""
     spark, path = sets.sparkSession, scratch_path(sets.sparkSession, "list-sizes")
-    name = F.xxhash64("set").alias("name")
-    entries = sets.select(name, F.posexplode("first").alias("place", "token"))
+    entries = sets.select(_name().alias("name"), F.posexplode("first").alias("place", "token"))
     entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(path)
-    shared = entries.join(spark.read.parquet(path), "token")
-    return shared.join(sets.select(name, "set", "n_shingles", "bitmap"), "name").drop("name")
+    return entries.join(spark.read.parquet(path), "token")
+
+
+def _described(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Entries with what is known of their sets, in place of the sets' names.  Should two sets have one name, each gets the
+    other's entries too, which only costs comparisons."""
+    return lists.join(sets.select(_name().alias("name"), "set", "n_shingles", "bitmap"), "name").drop("name")
 
 
-def _between_groups(lists: DataFrame) -> DataFrame:
-    """The lists in which different groups meet."""
+def _between_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists in which different groups meet; a set that ``groups`` (set, found) lacks is a group of its own."""
     spark, path = lists.sparkSession, scratch_path(lists.sparkSession, "mixed-lists")
-    group = F.xxhash64("group")
-    ends = lists.groupBy("token").agg(F.min(group).alias("low"), F.max(group).alias("high"))
+    group = F.coalesce("of", "name")
+    of = groups.select(_name().alias("name"), _name("found").alias("of"))
+    ends = lists.join(of, "name", "left").groupBy("token").agg(F.min(group).alias("low"), F.max(group).alias("high"))
     ends.where("low != high").select("token").write.parquet(path)
     return lists.join(spark.read.parquet(path), "token")
 
@@ -241,12 +249,12 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     _shared_lists(sets).write.parquet(f"{base}/lists")
     lists = spark.read.parquet(f"{base}/lists")
 
-    _linked(_candidates(lists.withColumn("group", F.col("set")), percent, False), whole, n, percent).write.parquet(f"{base}/first")
+    _linked(_candidates(_described(lists, sets).withColumn("group", F.col("set")), percent, False), whole, n, percent).write.parquet(f"{base}/first")
     first = spark.read.parquet(f"{base}/first")
     components(first).write.parquet(f"{base}/groups")
     groups = spark.read.parquet(f"{base}/groups").select(F.col("node").alias("set"), F.col("component").alias("found"))
-    grouped = lists.join(groups, "set", "left").withColumn("group", F.coalesce("found", "set"))
-    _linked(_candidates(_between_groups(grouped), percent, True), whole, n, percent).write.parquet(f"{base}/second")
+    mixed = _described(_between_groups(lists, groups), sets).join(groups, "set", "left").withColumn("group", F.coalesce("found", "set"))
+    _linked(_candidates(mixed, percent, True), whole, n, percent).write.parquet(f"{base}/second")
 
     components(first.union(spark.read.parquet(f"{base}/second"))).write.parquet(f"{base}/components")
     found = spark.read.parquet(f"{base}/components").select(F.col("node").alias("set"), "component")

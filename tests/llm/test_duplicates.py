@@ -10,7 +10,8 @@ from collections import defaultdict
 
 import pytest
 
-from playlens.llm import components, exact, jaccard, jobs, spotsigs
+from playlens.llm import components, exact, jaccard, jobs, sketch, spotsigs
+from playlens.llm.texts import word_hashes
 
 
 def _groups(rows):
@@ -180,3 +181,10 @@ def test_next_rows_wrap_around(documents):
         got = {r.doc_id: r.next_text for r in spotsigs.with_next(docs.select("doc_id", "text"), "doc_id", ["text"]).collect()}
         down = sorted(ids, reverse=True)
         assert got == {i: f"t{j}" for i, j in zip(down, down[1:] + down[:1])}
+def test_common_hashes_stand_out_in_a_sketch_with_far_fewer_cells(spark):
+    words = " ".join(map(str, range(300_000)))
+    texts = spark.createDataFrame([(words.encode(),)] + [(b"common " * 500,)] * 4, "text binary")
+    counts = sketch.count_min(texts, lambda: lambda text: word_hashes(text.split()), bits=16, rows=1, above_mean=True)
+    rare = counts.level(word_hashes(words.encode().split()))
+    assert counts.level(word_hashes([b"common"]))[0] >= 8
+    assert (rare <= 2).mean() > 0.99
