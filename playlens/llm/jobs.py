@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm import bpe, exact, jaccard, licenses, mixing, phrases, pseudonyms, quality, repeats, sharding, spotsigs, urls
+from playlens.llm import bpe, exact, jaccard, licenses, mixing, passages, phrases, pseudonyms, quality, repeats, sharding, spotsigs, urls
 from playlens.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.7
@@ -86,6 +86,11 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return done.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_passage_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What removing repeated passages would take away: every passage of 50 and more words with the number of its places and documents."""
+    return passages.repeated_passages(_documents(spark, tables), least=50)
+
+
 def tokenizer() -> str:
     """The production vocabulary, from the folder that TOKENIZER_DIR names."""
     return bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))

@@ -59,7 +59,7 @@ class Windows:
         return least[np.flatnonzero(np.diff(place, prepend=-1))]
 
 
-def _suspects(docs: DataFrame, sketch, size: int, id_col: str, text_col: str) -> DataFrame:
+def suspected_windows(docs: DataFrame, sketch, size: int, id_col: str, text_col: str) -> DataFrame:
     """``(key, at, window, part)`` of every window that the sketch takes for repeated.  ``part`` is half
     of the hash of the sequence that stands for the window: with it, no two different windows are taken for one."""
 
@@ -103,7 +103,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     shared = spark.sparkContext.broadcast(sketch)
 
     # A window that was suspected and yet is alone is found by its count; its place comes with it.
-    counts = _suspects(keyed, shared, window, "key", "text").groupBy("window", "part").agg(
+    counts = suspected_windows(keyed, shared, window, "key", "text").groupBy("window", "part").agg(
         F.count(F.lit(1)).alias("n"), F.first("key").alias("key"), F.first("at").alias("at")
     )
     cleared = counts.where("n = 1").groupBy("key").agg(F.collect_list("at").alias("cleared"))
