@@ -37,6 +37,17 @@ PAGE_BLOCK = 64
 # A block holds a bounded number of pages, so one task can write it as one file.
 BLOCK = ["genre_id", "block"]
 
+# Declared, because a table has no file to take its layout from until the first row arrives.
+STORED = {
+    "page_log": "page_no int, fetched_at timestamp_ntz, body string, genre_id int, block int, batch int",
+    "pages": "page_no int, n_games bigint, genre_id int, block int",
+    "games": (
+        "type string, page_no int, pos int, name string, star double, rating double, platforms string, "
+        "n_ratings bigint, genres string, content string, genre_id int, block int"
+    ),
+    "quarantine": "genre_id int, page_no int, fetched_at timestamp_ntz, body string, reason string, batch int",
+}
+
 
 def _block() -> F.Column:
     return F.floor(F.col("page_no") / F.lit(PAGE_BLOCK)).cast("int")
@@ -51,6 +62,10 @@ def _write_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     )
 
 
+def _stored(spark: SparkSession, store: str, table: str) -> DataFrame:
+    return spark.read.schema(STORED[table]).parquet(f"{store}/{table}")
+
+
 def _with_markers(df: DataFrame, blocks: DataFrame) -> DataFrame:
     keys = {"genre_id", "block"}
     markers = blocks.select(
@@ -75,10 +90,8 @@ def _merge_parsed(parsed: DataFrame, genres: DataFrame, store: str, batch_id: in
 
     latest = plan.latest_valid_bodies(parsed).select("*", _block().alias("block"), F.lit(batch_id).alias("batch"))
     _write_partitions(latest.repartition(*BLOCK), f"{store}/page_log", ["genre_id", "block", "batch"])
-    log = spark.read.parquet(f"{store}/page_log")
+    log = _stored(spark, store, "page_log")
     touched = log.where(F.col("batch") == batch_id).select("genre_id", "block").distinct()
-    if touched.isEmpty():
-        return
     history = log.join(touched, BLOCK, "left_semi")
     current = plan.latest_valid_bodies(
         history.select("genre_id", "page_no", "fetched_at", "body", F.lit(True).alias("valid"))
@@ -95,8 +108,8 @@ def _merge_parsed(parsed: DataFrame, genres: DataFrame, store: str, batch_id: in
 
 def read_catalog(spark: SparkSession, store: str) -> DataFrame:
     """The merged catalog in the ingestion layout, games numbered along their genre."""
-    sizes = spark.read.parquet(f"{store}/pages").where(F.col("page_no").isNotNull())
-    games = spark.read.parquet(f"{store}/games").where(F.col("page_no").isNotNull())
+    sizes = _stored(spark, store, "pages").where(F.col("page_no").isNotNull())
+    games = _stored(spark, store, "games").where(F.col("page_no").isNotNull())
     offsets = plan.page_offsets(sizes)
     numbered = games.join(offsets, on=["genre_id", "page_no"], how="inner")
     return numbered.withColumn("id", (F.col("first_id") + F.col("pos")).cast("bigint")).select(
@@ -106,7 +119,7 @@ def read_catalog(spark: SparkSession, store: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Every fetch quarantined so far, with the batch that brought it."""
-    return spark.read.parquet(f"{store}/quarantine")
+    return _stored(spark, store, "quarantine")
 
 
 def start_page_stream(

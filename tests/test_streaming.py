@@ -75,6 +75,19 @@ def test_page_stream_restarts_and_matches_one_shot_ingestion(spark):
     assert [r.reason for r in page_stream.read_quarantine(spark, f"{base}/store").collect()] == ["not_json"]
 
 
+def test_page_stream_may_begin_without_a_usable_page(spark):
+    genres = spark.createDataFrame(GENRES, "genre_id int, file_no int, label string")
+    store = scratch_path(spark, "page-late-test")
+    page_stream.merge_fetch_batch(spark.createDataFrame([], LISTING_PAGES), genres, store, 0)
+    assert page_stream.read_catalog(spark, store).count() == page_stream.read_quarantine(spark, store).count() == 0
+    # Invented fetches: an error page instead of a listing, then the listing.
+    page_stream.merge_fetch_batch(spark.createDataFrame([(1, 1, _t(1), "<html>")], LISTING_PAGES), genres, store, 1)
+    assert page_stream.read_catalog(spark, store).count() == 0
+    page_stream.merge_fetch_batch(spark.createDataFrame([(1, 1, _t(2), _page("a", "b"))], LISTING_PAGES), genres, store, 2)
+    assert [(r.id, r.name) for r in page_stream.read_catalog(spark, store).orderBy("id").collect()] == [(0, "a"), (1, "b")]
+    assert [(r.reason, r.batch) for r in page_stream.read_quarantine(spark, store).collect()] == [("not_json", 1)]
+
+
 def test_batch_merge_replayed_twice_changes_nothing(spark):
     genres = spark.createDataFrame(GENRES, "genre_id int, file_no int, label string")
     store = scratch_path(spark, "page-merge-test")
