@@ -16,7 +16,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,27 +27,64 @@ from playlens.session import scratch_path
 
 UNIT = 1 << 30
 STEPS = 4
+BLOCK_TOKENS = 2_000_000
 RIDGE = 1e-3  # keeps the vector of a word with a single neighbour finite
 
 
 def whole(x: Column) -> Column:
-    """A number in units of 2 ** -30, which adds up the same in any order."""
-    return F.round(x * F.lit(float(UNIT))).cast("bigint")
+    """A number in units of 2 ** -30, which adds up the same in any order; halves are rounded away from zero."""
+    units = x * F.lit(float(UNIT))
+    cut = units.cast("bigint")
+    return cut + ((units - cut) * 2).cast("bigint")
+
+
+def _count_near(tokens: pa.ChunkedArray, window: int) -> pa.RecordBatch:
+    """``(a, b, n)`` of some documents, with one row per two words in a fixed order."""
+    column = tokens.combine_chunks()
+    flat = column.flatten().dictionary_encode()
+    names, ids = flat.dictionary, flat.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+    document = np.repeat(np.arange(len(column)), pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
+    codes, counts = [], []
+    for d in range(1, window + 1):
+        left, right = ids[:-d], ids[d:]
+        near = (document[:-d] == document[d:]) & (left >= 0) & (right >= 0)
+        code = (np.minimum(left, right) * len(names) + np.maximum(left, right))[near]
+        codes.append(code)
+        counts.append(np.full(len(code), window + 1 - d))
+    sums = pd.Series(np.concatenate(counts)).groupby(np.concatenate(codes), sort=False).sum()
+    a, b = np.divmod(sums.index.to_numpy(dtype=np.int64), max(len(names), 1))
+    words = [names.take(pa.array(x)) for x in (a, b)]
+    return pa.RecordBatch.from_arrays([*words, pa.array(sums.to_numpy(dtype=np.int64))], names=["a", "b", "n"])
 
 
 def word_pairs(docs: DataFrame, tokens: str = "tokens", window: int = 5) -> DataFrame:
     """``(word, other, n)``: how often two words stand within ``window`` words of each other, in either order; neighbours
-    count ``window`` times and the farthest pairs once."""
-    size = F.size(tokens)
+    count ``window`` times and the farthest pairs once.
 
-    def apart(d: int) -> Column:
-        left, right = (F.slice(tokens, F.lit(start), F.greatest(size - d, F.lit(0))) for start in (1, 1 + d))
-        return F.zip_with(left, right, lambda a, b: F.struct(a.alias("a"), b.alias("b"), F.lit(window + 1 - d).alias("n")))
+    Pairs are counted for about ``BLOCK_TOKENS`` words at a time before they become rows, so that frequent pairs cost little.
+    """
 
-    pairs = docs.select(F.explode_outer(F.concat(*map(apart, range(1, window + 1)))).alias("p")).where("p.a is not null and p.b is not null")
-    counts = pairs.groupBy("p.a", "p.b").agg(F.sum("p.n").alias("n"))
-    both = counts.select(F.col("a").alias("word"), F.col("b").alias("other"), "n").union(counts.select("b", "a", "n"))
-    return both.groupBy("word", "other").agg(F.sum("n").alias("n"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch.column(0))
+            size += len(batch.column(0).flatten())
+            if size >= BLOCK_TOKENS:
+                yield from _slices(_count_near(pa.chunked_array(held), window))
+                held, size = [], 0
+        if held:
+            yield from _slices(_count_near(pa.chunked_array(held), window))
+
+    near = docs.select(F.col(tokens).cast("array<string>")).mapInArrow(run, "a string, b string, n bigint")
+    # Either order may come from another block, where words got their places anew.
+    counts = near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("n").alias("n"))
+    ways = F.array(*(F.struct(F.col(x).alias("word"), F.col(y).alias("other"), (F.col("n") * F.when(F.col("a") == F.col("b"), 2).otherwise(1)).alias("n")) for x, y in ("ab", "ba")))
+    return counts.select(F.inline(F.when(F.col("a") == F.col("b"), F.slice(ways, 1, 1)).otherwise(ways)))
+
+
+def _slices(counts: pa.RecordBatch, rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(counts), rows):
+        yield counts.slice(start, rows)
 
 
 def _solver(mean: np.ndarray, square: np.ndarray, size: int):
