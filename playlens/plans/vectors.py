@@ -36,12 +36,13 @@ def embed(vectors: DataFrame, docs: DataFrame, keep: list[str], tokens: str = "t
     """``keep`` plus ``vector``: the sum of the vectors of a document's known tokens (every
     occurrence) over the number of all its tokens; zeros for no tokens or none known.
 
-    Tokens are joined with the vector table, so a model of any size works, and summed as whole numbers of 2 ** -30.
+    Tokens are joined with the vector table, so a model of any size works, and summed as whole numbers of 2 ** -30.  Where Spark
+    broadcasts the table, sums are formed before anything is shuffled, so only one row per document moves.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("__row"), *keep, F.greatest(F.size(tokens), F.lit(0)).alias("__n"), F.col(tokens).alias("__tokens"))
-    words = rows.select("__row", *keep, "__n", F.explode_outer("__tokens").alias("word")).groupBy("__row", *keep, "__n", "word").count()
+    words = rows.select("__row", *keep, "__n", F.explode_outer("__tokens").alias("word"))
     found = salted_join(words, vectors.select("word", F.col("vector").alias("__vector")), "word", ["__row"], "left")
-    sums = [F.coalesce(F.sum(F.col("count") * whole(F.col("__vector")[i])), F.lit(0)).alias(f"__{i}") for i in range(size)]
+    sums = [F.coalesce(F.sum(whole(F.col("__vector")[i])), F.lit(0)).alias(f"__{i}") for i in range(size)]
     totals = found.groupBy("__row", *keep, "__n").agg(*sums)
     mean = lambda i: F.col(f"__{i}") / (F.greatest("__n", F.lit(1)) * F.lit(float(UNIT)))
     return totals.select(*keep, F.array(*(mean(i) for i in range(size))).alias("vector"))
