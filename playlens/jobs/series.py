@@ -127,5 +127,4 @@ def brown_forecast(spark: SparkSession, tables: str, decay: float = 0.3, horizon
 def forecast_holdout_error(spark: SparkSession, tables: str, decay: float = 0.3, holdback: int = 2) -> DataFrame:
     """Out-of-sample error of the trend forecast on each series' last months, for the
     default and Brown's slope factors."""
-    valid = _valid(spark, tables)
-    return plan.forecast_holdout_error(plan.double_exp_smooth(valid, decay), plan.series_lengths(valid), decay, holdback)
+    return plan.holdout_error(plan.double_exp_smooth(plan.sized_series(_sales(spark, tables)), decay), decay, holdback)

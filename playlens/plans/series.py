@@ -58,7 +58,7 @@ def _status(months: DataFrame) -> DataFrame:
         .when(F.col("values") > 1, F.lit("conflicting_month"))
         .when((F.col("lo") != 1) | (F.col("hi") != F.col("n_months")), F.lit("gap"))
     )
-    return outlets.select(KEY, reason.alias("reason"), F.col("n_rows").cast("bigint"))
+    return outlets.select(KEY, reason.alias("reason"), F.col("n_rows").cast("bigint"), F.col("n_months").alias("n"))
 
 
 def series_status(sales: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def series_status(sales: DataFrame) -> DataFrame:
     months, then outlets.  Each is partially aggregated before its shuffle, and the month
     level is keyed by ``(outlet_id, t)``, so a huge outlet is spread over many tasks.
     """
-    return _status(_months(sales))
+    return _status(_months(sales)).drop("n")
 
 
 def quarantined_series(sales: DataFrame) -> DataFrame:
@@ -87,6 +87,13 @@ def valid_series(sales: DataFrame) -> DataFrame:
     return months.join(good, on=KEY, how="left_semi").select(KEY, "t", "x")
 
 
+def sized_series(sales: DataFrame) -> DataFrame:
+    """:func:`valid_series` with ``n``, the number of months of the series, in each row."""
+    months = _months(sales)
+    good = _status(months).where(F.col("reason").isNull()).select(KEY, "n")
+    return months.join(good, on=KEY).select(KEY, "t", "x", "n")
+
+
 def _edges(series: DataFrame, keys: list[str], reach: int) -> DataFrame:
     """Months with the ``__block`` they are looked at in, and ``__own``: months within ``reach`` of a block's edge
     are also copied, not as their own, into the block beyond it."""
@@ -263,9 +270,7 @@ def series_lengths(series: DataFrame) -> DataFrame:
     return series.groupBy(KEY).agg(F.max("t").cast("bigint").alias("n"))
 
 
-def forecast_holdout_error(
-    smoothed: DataFrame, lengths: DataFrame, decay: float = 0.3, holdback: int = 2
-) -> DataFrame:
+def holdout_error(smoothed: DataFrame, decay: float = 0.3, holdback: int = 2) -> DataFrame:
     """How well the trend forecast predicts each series' last ``holdback`` months.
 
     From origin ``o = n - holdback`` the forecast ``a[o] + b[o] * h`` (``h = 1..holdback``)
@@ -273,6 +278,8 @@ def forecast_holdout_error(
     Brown's ``(1 - decay) / decay``.  Smoothing at ``o`` uses months up to ``o`` only, so
     this is a true out-of-sample error.  Per outlet and method: points, mean absolute
     error, root mean squared error and mean bias (forecast minus observed).
+
+    ``smoothed`` has the length ``n`` of its series in each row, so that only the months from the origin on are ever grouped.
     """
     if holdback < 1:
         raise ValueError("holdback must be at least 1")
@@ -280,19 +287,15 @@ def forecast_holdout_error(
         F.struct(F.lit("default").alias("method"), F.lit(3.0 / 7.0).alias("slope")),
         F.struct(F.lit("brown").alias("method"), F.lit((1.0 - decay) / decay).alias("slope")),
     )
-    origins = lengths.select(KEY, (F.col("n") - holdback).cast("int").alias("t")).where(F.col("t") >= 1)
-    at_origin = smoothed.join(origins, on=[KEY, "t"], how="inner").select(
-        KEY,
-        F.col("t").alias("o"),
-        (F.lit(2.0) * F.col("s1") - F.col("s2")).alias("a"),
-        (F.col("s1") - F.col("s2")).alias("gap"),
-        F.explode(methods).alias("m"),
+    h = F.col("t") - (F.col("n") - holdback)
+    recent = smoothed.where((h >= 0) & (F.col("n") > holdback)).select(KEY, h.alias("h"), "x", "s1", "s2")
+    outlets = recent.groupBy(KEY).agg(
+        F.max(F.when(F.col("h") == 0, F.struct("s1", "s2"))).alias("o"), F.collect_list(F.struct("h", "x")).alias("months")
     )
-    steps = at_origin.select("*", F.explode(F.sequence(F.lit(1), F.lit(holdback))).alias("h"))
-    observed = smoothed.select(KEY, "t", "x")
-    paired = steps.withColumn("t", (F.col("o") + F.col("h")).cast("int")).join(observed, on=[KEY, "t"], how="inner")
-    err = F.col("a") + F.col("m.slope") * F.col("gap") * F.col("h") - F.col("x")
-    return paired.groupBy(KEY, F.col("m.method").alias("method")).agg(
+    steps = outlets.select(KEY, "o", F.inline("months")).where("h > 0").select("*", F.explode(methods).alias("m"))
+    s1, s2 = F.col("o.s1"), F.col("o.s2")
+    err = F.lit(2.0) * s1 - s2 + F.col("m.slope") * (s1 - s2) * F.col("h") - F.col("x")
+    return steps.groupBy(KEY, F.col("m.method").alias("method")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_points"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
@@ -300,6 +303,13 @@ def forecast_holdout_error(
     )
 
 
+def forecast_holdout_error(
+    smoothed: DataFrame, lengths: DataFrame, decay: float = 0.3, holdback: int = 2
+) -> DataFrame:
+    """:func:`holdout_error` with the lengths ``(outlet_id, n)`` in a table of their own."""
+    return holdout_error(smoothed.join(lengths, KEY), decay, holdback)
+
+
 def seasonal_factors(series: DataFrame, period: int = 12) -> DataFrame:
     """``(outlet_id, index)``: an array with the index of each season, by which its months lie above or below the
     yearly average.  Null if a season has no month with such an average, or if an index would be 0 or undefined."""

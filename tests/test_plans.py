@@ -53,3 +53,8 @@ def test_no_row_python_or_cartesian_join(spark, sf0001, job):
 @pytest.mark.parametrize("job", PARTITIONED, ids=lambda j: j.__name__)
 def test_no_single_partition_over_fact_rows(spark, sf0001, job):
     assert "SinglePartition" not in _plan(spark, job, sf0001)
+
+
+def test_holdout_error_smooths_the_series_once(spark, sf0001):
+    plan = series.forecast_holdout_error(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode(arrays_zip(") == 1
