@@ -85,6 +85,12 @@ def test_words_in_short_texts(spark):
     assert new_words.word_candidates(reviews.limit(0), lexicon).collect() == []
 
 
+def test_rare_strings_are_dropped_where_they_are_counted(spark):
+    # Invented texts.  The character 天 is frequent only over all the pairs that it begins.
+    reviews = spark.createDataFrame([("天地人",), ("天山",), ("天水",), ("地人",), ("天",)], "content string")
+    assert {r.s: r.n for r in new_words.han_strings(reviews, 3, least=2).collect()} == {"天": 4, "地": 2, "人": 2, "地人": 2}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_word_candidates_of_the_tables(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
