@@ -1,8 +1,9 @@
 """Regrouping games by what their reviews say, starting from the genres they are listed in.
 
 Every game moves to the group whose reviews make its own most likely under a naive Bayes model, and the model is then
-counted anew.  The tokens are counted once per game; each step joins them with one row of weights per word, so neither the
-vocabulary nor the games pass through one task.  Only the groups themselves, as many as genres, reach the driver.
+counted anew.  The tokens are counted once per game; each step joins them with one row of weights per word, so the games never
+pass through one task, nor does a vocabulary that is too large for it.  The words of a game stay together: where the weights are
+small enough to be sent to every task, a step moves one row of scores per game and not one per word.  Only the groups themselves, as many as genres, reach the driver.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from playlens.plans.corpus import word_counts
 from playlens.session import scratch_path
 
 TIE = 1e-6
+SENT_WEIGHTS = 4_000_000  # as many weights, of 8 bytes each, are sent to every task
 
 
 def _step(words: DataFrame, games: DataFrame, groups: list[int], vocabulary: int) -> DataFrame:
@@ -28,7 +30,9 @@ def _step(words: DataFrame, games: DataFrame, groups: list[int], vocabulary: int
     n_games = sum(n for n, _ in sizes.values())
     inside = words.join(games.select("game", "now"), "game").groupBy("word").agg(*(F.sum(F.when(F.col("now") == c, F.col("n")).otherwise(0)).alias(f"w{c}") for c in k))
     weights = inside.select("word", *(F.log(F.col(f"w{c}") + 1.0).alias(f"w{c}") for c in k))
-    fits = salted_join(words, weights, "word", ["game"]).groupBy("game").agg(*(F.sum(F.col("n") * F.col(f"w{c}")).alias(f"w{c}") for c in k))
+    small = vocabulary * len(groups) <= SENT_WEIGHTS
+    weighted = words.join(F.broadcast(weights), "word") if small else salted_join(words, weights, "word", ["game"])
+    fits = weighted.groupBy("game").agg(*(F.sum(F.col("n") * F.col(f"w{c}")).alias(f"w{c}") for c in k))
     scores = []
     for c in k:
         n, tokens = sizes.get(c, (0, 0))
@@ -50,7 +54,7 @@ def regroup_by_review(games: DataFrame, genres: DataFrame, pattern: str, steps:
     tokens = segment_text("content", pattern)
     games.select(F.monotonically_increasing_id().alias("game"), "file_no", "id", "name", tokens.alias("tokens")).write.parquet(f"{base}/games")
     stored = spark.read.parquet(f"{base}/games")
-    word_counts(stored, ["game"]).write.parquet(f"{base}/words")
+    word_counts(stored.repartition("game"), ["game"]).write.parquet(f"{base}/words")
     words = spark.read.parquet(f"{base}/words")
     vocabulary = words.select("word").distinct().count()
     groups = sorted(r.file_no for r in stored.select("file_no").where("file_no is not null").distinct().collect())

@@ -136,3 +136,15 @@ def test_regrouping_no_games(spark):
     games = spark.createDataFrame([], "file_no int, id bigint, name string, content string")
     genres = spark.createDataFrame([(1, 1, "G")], "genre_id int, file_no int, label string")
     assert regroup.regroup_by_review(games, genres, r"\w+").collect() == []
+
+
+def test_a_step_moves_one_row_per_game(spark, monkeypatch):
+    # Invented words: 40 games of 30 words each, in two groups.
+    words = spark.range(1200).selectExpr("id div 30 game", "concat('w', id % 30 + id div 600 * 10) word", "id % 3 + 1 n").repartition("game").cache()
+    games = spark.range(40).selectExpr("id game", "60L n_tokens", "cast(id % 2 as int) now").cache()
+    step = lambda: regroup._step(words, games, [1, 2], 40)
+    joins = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("__salt")
+    sent, few = step(), {tuple(r) for r in step().collect()}
+    monkeypatch.setattr(regroup, "SENT_WEIGHTS", 0)
+    assert joins(sent) == 0 and joins(step()) > 0
+    assert {tuple(r) for r in step().collect()} == few and len(few) == 40
