@@ -32,12 +32,22 @@ def _tokens(text_col: str) -> Column:
     return F.expr(f"regexp_extract_all(lower(coalesce(`{text_col}`, '')), '[\\\\p{{L}}\\\\p{{N}}]+', 0)")
 
 
+def draw(rows: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
+    """The ``n`` rows with the smallest hash of their id (under one id, of their text), and those equal to the last of them.
+
+    The hashes alone say where the sample ends, so that no text but those drawn ever moves."""
+    place = F.struct(F.xxhash64(F.col(id_col).cast("string")).alias("id"), F.xxhash64(text_col).alias("text"))
+    last = rows.select(place.alias("place")).orderBy("place").limit(n).agg(F.max("place").alias("last")).first()["last"]
+    if last is None:
+        return rows.limit(0)
+    return rows.where(place <= F.struct(F.lit(last["id"]).alias("id"), F.lit(last["text"]).alias("text")))
+
+
 def train_domains(labelled: DataFrame, max_documents: int = 2000, id_col: str = "doc_id", text_col: str = "text", domain_col: str = "domain") -> PipelineModel | None:
     """A classifier of domains from the rows of ``labelled`` whose domain is known, None without any.  It is
     fitted on at most ``max_documents`` rows, those with the smallest hash of their id."""
-    rows = labelled.where(F.col(domain_col).isNotNull()).select(
-        F.xxhash64(F.col(id_col).cast("string")).alias("h"), F.col(domain_col).alias("domain"), F.col(text_col).alias("text")
-    )
+    drawn = draw(labelled.where(F.col(domain_col).isNotNull()), max_documents, id_col, text_col)
+    rows = drawn.select(F.xxhash64(F.col(id_col).cast("string")).alias("h"), F.col(domain_col).alias("domain"), F.col(text_col).alias("text"))
     sample = rows.orderBy("h", "text").limit(max_documents).select("domain", _tokens("text").alias("tokens")).cache()
     try:
         if sample.isEmpty():

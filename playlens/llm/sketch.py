@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BITS = 16
+CELLS_AT_ONCE = 1_000_000  # that a task holds before it hands them on; sorting them takes about four times their memory
 
 
 def _cells(hashes: np.ndarray, bits: int, rows: int) -> np.ndarray:
@@ -75,7 +76,7 @@ def count_min(
                 cells = _cells(hashes(text), bits, rows).ravel()
                 pending.append(cells)
                 size += len(cells)
-                if size > 4_000_000:
+                if size > CELLS_AT_ONCE:
                     yield flush()
                     pending, size = [], 0
         if size:

@@ -78,6 +78,15 @@ def test_mix_drops_no_document_of_other_languages(spark, data_root, lang):
     assert out.select("doc_id").distinct().count() == docs.count()
 
 
+def test_a_sample_leaves_all_other_texts_where_they_are(documents):
+    ids = [*range(500), *[None] * 500]
+    docs = documents([f"text {i}" for i in range(1000)], ids)
+    drawn = {(r.doc_id, r.text) for r in mixing.draw(docs, 40, "doc_id", "text").collect()}
+    more = {(r.doc_id, r.text) for r in mixing.draw(docs.repartition(7), 700, "doc_id", "text").collect()}
+    assert len(drawn) == 40 and len(more) == 700 and drawn < more
+    assert mixing.draw(docs.limit(0), 40, "doc_id", "text").collect() == []
+
+
 def test_shards_are_even_and_stable(documents):
     names = {f"s{i}": 1 for i in range(10)}
     table = sharding.fill_table(names, 10_007)
