@@ -119,6 +119,16 @@ def test_mentions_at_word_ends_and_inside_other_titles(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 12
 
 
+def test_reviews_meet_only_titles_whose_heads_they_hold(spark):
+    # Invented titles and reviews that share every pair of characters, but no title of more than two is mentioned.
+    titles = spark.createDataFrame([(f"{a}火星{b}{c}",) for a in "天地" for b in "人山" for c in "水木金土"] + [("火星",), ("长" * 70,)], "title string")
+    reviews = spark.createDataFrame([(i, "天火 火星人 人水 人木 山水 星山 地火 天天" + "长" * 69) for i in range(50)], "id int, content string")
+    filed = mentions._filed(titles)
+    near = mentions.heads_in(reviews, filed, ["id"])
+    assert near.join(filed.withColumnRenamed("head", "__head"), "__head").count() <= 100  # "火星" and, at most, the longest title
+    assert {tuple(r) for r in mentions.find_mentions(reviews, titles, ["id"]).collect()} == {(i, "火星") for i in range(50)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_game_mentions_match_searching_every_title(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
