@@ -41,6 +41,18 @@ def test_related_titles(spark):
     assert related.related_titles(spark.createDataFrame([], "user_id string, title string")).collect() == []
 
 
+def test_pairs_are_counted_between_blocks(spark, monkeypatch):
+    monkeypatch.setattr(related, "PAIRS_AT_ONCE", 5)
+    # Invented accounts, of which one has every title.
+    accounts = {f"u{u}": {i for i in range(23) if (u * 7 + i * i) % 5 < 2} for u in range(40)} | {"all": set(range(23)), "one": {3}}
+    rows = spark.createDataFrame([(u, i) for u, ids in accounts.items() for i in ids], "user_id string, id bigint")
+    both = Counter((a, b) for ids in accounts.values() for a in ids for b in ids if a < b)
+    want = {(a, b, n) for (a, b), n in both.items() if n > 1}
+    for block in (4, 23, 100):
+        got = related.count_pairs(rows, block).collect()
+        assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_related_games_of_the_tables(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
