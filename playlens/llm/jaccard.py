@@ -5,8 +5,9 @@ and two sets above the threshold must share one of the first few.  Three relatio
 sets save most comparisons, and none of them loses a link:
 
 * A list is sorted by set size, so each set skips to the block of the list whose sizes allow a link.  Entries hold the
-  n-gram's position in its set; what comes before and after it bounds how much two sets can share.
-* A short bitmap bounds how far two sets differ, so most other pairs end without reading the sets.
+  n-gram's position in its set.  Two linked sets need to meet only in the list of the first n-gram that they share, and
+  there all that they share comes from this position on, which bounds how much it can be.
+* A bitmap bounds how far two sets differ, so most other pairs end without reading the sets.
 * Sets that are linked share their answers: a first pass compares each set with the few that its
   lists show as most alike, and what a group has found holds for all of its members.  Only pairs between different groups
   are left for the second pass, so a large group of near copies never costs all its pairs.
@@ -34,6 +35,7 @@ from playlens.session import scratch_path
 SKETCH_BITS = 27
 SMALL_WORDS, BITMAP_WORDS = 4, 16  # 64-bit words in the bitmaps of sets up to SMALL_SET shingles, and of larger ones
 SMALL_SET = 1024
+FINER = 4  # times as many words for the second pass, which has fewer sets and more pairs just below the threshold
 LIST_BLOCK = 2000
 MOST_ALIKE = 3
 ROWS_AT_ONCE = 1000  # sets that a task holds before it hands them on
@@ -52,17 +54,18 @@ class Shingler:
         return np.unique(self.hasher.windows(self.hasher.prefix(word_hashes(words)), min(self.n, len(words))))
 
 
-def _bitmap(shingles: np.ndarray) -> bytes:
+def _bitmap(shingles: np.ndarray, finer: int = 1) -> bytes:
     """For each bit, whether an odd number of shingles falls on it: two bitmaps differ in at most as
     many bits as their sets in shingles.  The parts of a large bitmap add up (by XOR) to the small one of the same set."""
-    bits = 64 * (SMALL_WORDS if len(shingles) <= SMALL_SET else BITMAP_WORDS)
+    bits = 64 * finer * (SMALL_WORDS if len(shingles) <= SMALL_SET else BITMAP_WORDS)
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str, sketch_bits: int) -> DataFrame:
-    """``(doc_id, n_shingles, set, packed, first, bitmap)``: ``set`` identifies the set of shingles, ``packed`` is the compressed
-    text, and ``first`` holds the rarest shingles, of which two linked sets share at least one.  All are null for an empty set.
+    """``(doc_id, n_shingles, set, packed, first, bitmap, finer)``: ``set`` identifies the set of shingles, ``packed`` is the compressed
+    text, and ``first`` holds the rarest shingles, of which two linked sets share at least one.  ``finer`` is a longer ``bitmap``.
+    All are null for an empty set.
 
     The sketch only says which shingles are rare, in one order for the whole corpus.  Whether another set has them is counted
     exactly later, so that the work per document stays the same however many n-grams share a cell."""
@@ -75,20 +78,21 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: s
             rows = []
             for text in texts:
                 s = shingler(text)
-                row = {"n_shingles": len(s), "set": None, "packed": None, "first": None, "bitmap": None}
+                row = {"n_shingles": len(s), "set": None, "packed": None, "first": None, "bitmap": None, "finer": None}
                 if len(s):
                     row["set"] = b"".join(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).tobytes() for k in (1, 2))
                     # A linked set lacks at most len(s) - ceil(share * len(s)) of these shingles.
                     n_first = len(s) - -(-percent * len(s) // 100) + 1
                     first = s[np.argsort(shared.value.level(s), kind="stable")[:n_first]]
-                    row |= {"packed": zstandard.compress(text), "first": first.view(np.int64), "bitmap": _bitmap(s)}
+                    row |= {"packed": zstandard.compress(text), "first": first.view(np.int64), "bitmap": _bitmap(s), "finer": _bitmap(s, FINER)}
                 rows.append(row)
             kinds = {"n_shingles": pa.int64(), "set": pa.binary(), "packed": pa.binary(), "first": pa.list_(pa.int64())}
-            kinds["bitmap"] = pa.binary()
+            kinds |= {"bitmap": pa.binary(), "finer": pa.binary()}
             yield {"doc_id": ids.slice(start, len(rows))} | {c: pa.array([r[c] for r in rows], k) for c, k in kinds.items()}
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, task, f"doc_id {kind}, n_shingles bigint, set binary, packed binary, first array<bigint>, bitmap binary", id_col, text_col)
+    schema = f"doc_id {kind}, n_shingles bigint, set binary, packed binary, first array<bigint>, bitmap binary, finer binary"
+    return map_texts(docs, task, schema, id_col, text_col)
 
 
 class _List:
@@ -105,12 +109,14 @@ class _List:
         maps = [np.frombuffer(b.as_buffer(), np.uint64) for b in rows["bitmap"].take(pa.array(order))]
         # Sizes ascend, so from the first large set on, all have large bitmaps; with sets before it they meet in small ones.
         self.large = int(np.searchsorted(self.size, SMALL_SET, side="right"))
-        self.small_bits = np.stack([np.bitwise_xor.reduce(m.reshape(-1, SMALL_WORDS)) for m in maps])
+        words = min(map(len, maps))
+        self.small_bits = np.stack([np.bitwise_xor.reduce(m.reshape(-1, words)) for m in maps])
         self.large_bits = np.stack(maps[self.large :]) if self.large < len(maps) else None
 
     def pairs(self, every: bool) -> Iterator[tuple[int, int, int]]:
-        """Pairs of different groups that the bitmaps do not rule out, with the number of bits in which
-        they differ: all of them, or one for each set."""
+        """Pairs of different groups that neither the bitmaps nor their positions rule out, with the number of bits in
+        which they differ: all of them, or one for each set.  Of the lists in which two linked sets meet, the one of the
+        first n-gram that they share has the pair for certain."""
         ends = np.searchsorted(self.size * self.percent, self.size * 100, side="right")
         two = self.block.min() != self.block.max()
         for i, end in enumerate(ends.tolist()):
@@ -122,7 +128,7 @@ class _List:
             both = self.size[rest] + self.size[i]
             may = differ * (100 + self.percent) <= (100 - self.percent) * both
             after = np.minimum(self.size[rest] - self.place[rest], self.size[i] - self.place[i])
-            may &= (np.minimum(self.place[rest], self.place[i]) + after) * (100 + self.percent) >= self.percent * both
+            may &= after * (100 + self.percent) >= self.percent * both
             may &= self.group[rest] != self.group[i]
             if two:  # pairs inside one block are found where that block is paired with itself
                 may &= self.block[rest] != self.block[i]
@@ -148,10 +154,10 @@ def _shared_lists(sets: DataFrame) -> DataFrame:
     return entries.join(spark.read.parquet(path), "token")
 
 
-def _described(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Entries with what is known of their sets, in place of the sets' names.  Should two sets have one name, each gets the
+def _described(lists: DataFrame, sets: DataFrame, bitmap: str = "bitmap") -> DataFrame:
+    """Entries with what is known of their sets, in place of the sets' names; ``bitmap`` is the column to take as such.  Should two sets have one name, each gets the
     other's entries too, which only costs comparisons."""
-    return lists.join(sets.select(_name().alias("name"), "set", "n_shingles", "bitmap"), "name").drop("name")
+    return lists.join(sets.select(_name().alias("name"), "set", "n_shingles", F.col(bitmap).alias("bitmap")), "name").drop("name")
 
 
 def _between_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
@@ -253,7 +259,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
     first = spark.read.parquet(f"{base}/first")
     components(first).write.parquet(f"{base}/groups")
     groups = spark.read.parquet(f"{base}/groups").select(F.col("node").alias("set"), F.col("component").alias("found"))
-    mixed = _described(_between_groups(lists, groups), sets).join(groups, "set", "left").withColumn("group", F.coalesce("found", "set"))
+    mixed = _described(_between_groups(lists, groups), sets, "finer").join(groups, "set", "left").withColumn("group", F.coalesce("found", "set"))
     _linked(_candidates(mixed, percent, True), whole, n, percent).write.parquet(f"{base}/second")
 
     components(first.union(spark.read.parquet(f"{base}/second"))).write.parquet(f"{base}/components")

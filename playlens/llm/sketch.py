@@ -10,9 +10,11 @@ gets looser estimates and never too low ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,19 @@ def _cells(hashes: np.ndarray, bits: int, rows: int) -> np.ndarray:
 
 
 class CountMin:
-    def __init__(self, levels: np.ndarray, bits: int, rows: int) -> None:
-        self.levels, self.bits, self.rows = levels, bits, rows
+    """``blocks``: numbers and compressed levels of the blocks in use.  They are unpacked where levels are first asked for, so
+    that a sketch that is only passed on stays small."""
+
+    def __init__(self, blocks: list[tuple[int, bytes]], bits: int, rows: int) -> None:
+        self.blocks, self.bits, self.rows = blocks, bits, rows
+
+    @cached_property
+    def levels(self) -> np.ndarray:
+        levels = np.zeros(self.rows << (self.bits - 1), np.uint8)
+        half = 1 << (BLOCK_BITS - 1)
+        for block, cells in self.blocks:
+            levels[block * half : (block + 1) * half] = np.frombuffer(zstandard.decompress(cells), np.uint8)
+        return levels
 
     def level(self, hashes: np.ndarray) -> np.ndarray:
         """An upper bound of log2 of each hash's count, rounded down: 0 means at most once."""
@@ -50,8 +63,8 @@ def count_min(
     """Count the hashes that ``hashes_of()`` gives for each row of ``texts`` (one binary column).
 
     Each partition counts into blocks of cells and sends its non-empty blocks; partitions that each
-    own some blocks add them up.  What reaches the Spark driver is the finished sketch, of half a
-    byte for each of its rows * 2 ** bits cells.
+    own some blocks add them up.  What reaches the Spark driver is the finished sketch, compressed: at most half a
+    byte for each of its rows * 2 ** bits cells, and far less where most cells are equal.
 
     With ``above_mean``, a cell's level says by how much it exceeds the mean of the cells around it (once that is above 1).  This
     ranks hashes from rare to common on corpora of any size, but no longer bounds their counts.
@@ -72,8 +85,8 @@ def count_min(
             )
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                cells = _cells(hashes(text), bits, rows).ravel()
+            for text in batch.column(0):  # one by one, since a second copy of a whole batch of texts is large
+                cells = _cells(hashes(text.as_py()), bits, rows).ravel()
                 pending.append(cells)
                 size += len(cells)
                 if size > CELLS_AT_ONCE:
@@ -85,9 +98,8 @@ def count_min(
     def finished(block: int, total: np.ndarray) -> pa.RecordBatch:
         usual = max(1.0, total.mean()) if above_mean else 1.0
         level = np.minimum(np.frexp(np.maximum(total / usual, 1))[1] - 1, 15).astype(np.uint8)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int32()), pa.array([(level[::2] | level[1::2] << 4).tobytes()], pa.binary())], names=["block", "cells"]
-        )
+        packed = zstandard.compress((level[::2] | level[1::2] << 4).tobytes())
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([packed], pa.binary())], names=["block", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, total = None, np.zeros(0, np.int64)  # rows come in order of blocks, so one block is held at a time
@@ -103,11 +115,7 @@ def count_min(
 
     schema = "block int, cells binary"
     merged = texts.mapInArrow(sketch, schema).repartition("block").sortWithinPartitions("block").mapInArrow(merge, schema)
-    levels = np.zeros(rows << (bits - 1), np.uint8)
-    half = 1 << (BLOCK_BITS - 1)
-    for row in merged.collect():
-        levels[row.block * half : (row.block + 1) * half] = np.frombuffer(row.cells, np.uint8)
-    return CountMin(levels, bits, rows)
+    return CountMin([(row.block, bytes(row.cells)) for row in merged.collect()], bits, rows)
 
 
 def as_bytes(docs: DataFrame, text_col: str) -> DataFrame:

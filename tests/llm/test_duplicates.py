@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 import zlib
@@ -105,6 +106,22 @@ def test_near_duplicates_of_the_tables(spark, data_root, sample):
         assert {tuple(r) for r in jobs.near_duplicates(spark, f"{data_root}/{folder}").collect()} == _near(rows, 3, 90)
 
 
+def test_versions_of_a_text_below_the_threshold_are_hardly_compared(documents, monkeypatch):
+    rng = random.Random(5)
+    base = [str(rng.randrange(10**6)) for _ in range(400)]
+    texts = []
+    for _ in range(80):
+        words = list(base)
+        for k in rng.sample(range(400), 14):
+            words[k] = str(rng.randrange(10**6))
+        texts.append(" ".join(words))
+    compared, linked = [], jaccard._linked
+    monkeypatch.setattr(jaccard, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    got = jaccard.similar_groups(documents(texts), n=5, percent=80, sketch_bits=20).collect()
+    assert {tuple(r) for r in got} == _near(enumerate(texts), 5, 80)
+    assert sum(compared) < 4 * len(texts)  # of 3160 pairs
+
+
 def test_near_copies_without_rows_or_with_equal_ids(documents):
     assert jaccard.similar_groups(documents([]), sketch_bits=16).collect() == []
     got = jaccard.similar_groups(documents(["a b c d e f", "a b c d e f", "z"], [4, 4, 4]), sketch_bits=16).collect()
@@ -188,3 +205,12 @@ def test_common_hashes_stand_out_in_a_sketch_with_far_fewer_cells(spark):
     rare = counts.level(word_hashes(words.encode().split()))
     assert counts.level(word_hashes([b"common"]))[0] >= 8
     assert (rare <= 2).mean() > 0.99
+
+
+def test_a_sketch_of_few_hashes_is_small_to_pass_on(spark):
+    texts = spark.createDataFrame([(" ".join(map(str, range(k, k + 2000))).encode(),) for k in (0, 1000)], "text binary")
+    counts = sketch.count_min(texts, lambda: lambda text: word_hashes(text.split()), bits=24)
+    passed = pickle.dumps(counts)
+    assert len(passed) < 1_000_000  # of 16 MB
+    level = pickle.loads(passed).level(word_hashes([str(k).encode() for k in range(3000)]))
+    assert (level[1000:2000] == 1).all() and (level == 0).sum() > 1900
